@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,19 +18,20 @@ from wattspan.operators.components import (
 )
 from wattspan.operators.daily import DailyUsage
 from wattspan.operators.profiling import level_and_volatility
+from wattspan.session import concurrently
 from wattspan.sources.scratch import materialize
 
 INACTIVE_CLUSTER = -1
 SEED = 42
+N_STARTS = 5
 _METERS_PER_TASK = 100_000
-_MAX_STARTS = 10
 
 
 def kmeans(points: DataFrame, coordinates: str, n_clusters: int, seed: int = SEED) -> DataFrame:
     """Add ``cluster`` to one row per ``meter``, numbered from 0 along the first coordinate.
 
-    There are fewer clusters only if there are fewer distinct points. MLlib's random start depends
-    on the order of rows, so they are laid out by name, which makes the result repeatable.
+    There are fewer clusters only if there are fewer distinct points. The best of several random
+    starts is kept. They depend on the order of rows, which is therefore fixed by name.
     """
     points = materialize(points, "points")
     n_points, n_distinct = points.agg(F.count("*"), F.count_distinct(coordinates)).first()
@@ -39,13 +42,15 @@ def kmeans(points: DataFrame, coordinates: str, n_clusters: int, seed: int = SEE
     vectors = points.withColumn("features", array_to_vector(F.col(coordinates)))
     laid_out = vectors.repartition(1 + n_points // _METERS_PER_TASK, "meter")
     laid_out = laid_out.sortWithinPartitions("meter").select("features")
-    for attempt in range(_MAX_STARTS):
+
+    def fit(start: int) -> KMeansModel:
         # A few very large meters take all of one seeding step's draws, hence k steps.
-        model = KMeans(k=k, seed=seed + attempt, initSteps=k, maxIter=300, tol=0).fit(laid_out)
-        filled = [number for number, size in enumerate(model.summary.clusterSizes) if size]
-        if len(filled) == k:
-            break
+        return KMeans(k=k, seed=seed + start, initSteps=k, maxIter=300, tol=0).fit(laid_out)
+
+    fits = concurrently(points.sparkSession, (partial(fit, start) for start in range(N_STARTS)))
+    model = min(fits, key=lambda fitted: float(f"{fitted.summary.trainingCost:.9e}"))
     centers = model.clusterCenters()
+    filled = [number for number, size in enumerate(model.summary.clusterSizes) if size]
     in_order = sorted(filled, key=lambda number: tuple(centers[number]))
     cluster = (F.array_position(F.lit(in_order), F.col("prediction")) - 1).cast("int")
     return model.transform(vectors).select(*points.columns, cluster.alias("cluster"))
@@ -58,7 +63,9 @@ def cluster_by_level(usage: DailyUsage, n_clusters: int = 4, seed: int = SEED) -
 
 
 def cluster_levels(levels: DataFrame, level: str, n_clusters: int, seed: int = SEED) -> DataFrame:
-    return kmeans(levels.withColumn("point", F.array(level)), "point", n_clusters, seed).drop("point")
+    return kmeans(
+        levels.withColumn("point", F.array(level)), "point", n_clusters, seed
+    ).drop("point")
 
 
 def profile_components(usage: DailyUsage, n_components: int) -> Components:

@@ -66,7 +66,7 @@ class DailyUsage:
 
 
 def daily_totals(reads: DataFrame, value: str = "kwh", time: str = "ts") -> DataFrame:
-    """Energy per meter and date with reads. Partial sums absorb a heavy meter before the shuffle."""
+    """Energy per meter and date with reads. Partial sums absorb a heavy meter."""
     return reads.groupBy("meter", F.col(time).cast("date").alias("day")).agg(
         F.coalesce(F.sum(value), F.lit(0.0)).alias("kwh")
     )

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from wattspan.functions.calendar import CALENDAR_FEATURES, calendar_columns
 from wattspan.functions.periods import Days, Frequency
-
-ROLLING_STATISTICS = {"mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+from wattspan.operators.rolling import rolling_names, with_rolling
 
 
 @dataclass(frozen=True)
@@ -41,7 +40,7 @@ class FeatureSpec:
 
     @property
     def rolling_names(self) -> list[str]:
-        return [f"roll_{name}_{n}" for n in self.frames for name in ROLLING_STATISTICS]
+        return rolling_names(self.frames)
 
     @property
     def diff_names(self) -> list[str]:
@@ -72,18 +71,10 @@ def with_features(
     def back(rows: int) -> Column:
         return F.lag("target", rows).over(by_time) if rows else F.col("target")
 
-    columns = calendar_columns(F.col(time))
-    columns |= {f"lag_{k}": back(k) for k in spec.lags}
-    for n in spec.frames:
-        frame = by_time.rowsBetween(1 - n - shift, -shift)
-        columns |= _rolling(n, {name: f("target").over(frame) for name, f in ROLLING_STATISTICS.items()})
-    columns |= {f"diff_{d}": back(shift) - back(d + shift) for d in spec.diffs}
-    return series.withColumns(columns)
-
-
-def _rolling(n: int, statistics: dict[str, Column]) -> dict[str, Column]:
-    statistics["std"] = F.coalesce(statistics["std"], F.lit(0.0))
-    return {f"roll_{name}_{n}": column for name, column in statistics.items()}
+    offsets = {f"lag_{k}": back(k) for k in spec.lags}
+    offsets |= {f"diff_{d}": back(shift) - back(d + shift) for d in spec.diffs}
+    rows = with_rolling(series, "target", by_time, spec.frames, shift).withColumns(offsets)
+    return rows.withColumns(calendar_columns(F.col(time))).select(*series.columns, *spec.names)
 
 
 def feature_table(
@@ -145,7 +136,8 @@ def next_step_features(
     columns = {f"lag_{k}": F.coalesce(aged(k), aged(1)) for k in spec.lags}
     for n in spec.frames:
         recent = F.when(F.col("age") <= n, F.col("target"))
-        columns |= _rolling(n, {name: f(recent) for name, f in ROLLING_STATISTICS.items()})
+        deviation = F.coalesce(F.stddev_samp(recent), F.lit(0.0))
+        columns |= zip(rolling_names([n]), (F.avg(recent), deviation, F.min(recent), F.max(recent)))
     columns |= {f"diff_{d}": F.coalesce(aged(1) - aged(d + 1), F.lit(0.0)) for d in spec.diffs}
     tails = series.withColumn("age", age).where(F.col("age") <= spec.reach + 1).groupBy(key)
     rows = tails.agg(

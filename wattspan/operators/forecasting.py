@@ -134,7 +134,8 @@ def forecast_from(
         for batch in batches:
             for row in range(len(batch)):
                 history, origins, days = (
-                    batch[name][row].values.to_numpy() for name in ("history", "origins", "calendar")
+                    batch[name][row].values.to_numpy()
+                    for name in ("history", "origins", "calendar")
                 )
                 positions = origins[:, None] + np.arange(horizon)
                 days = days.reshape(-1, len(CALENDAR_FEATURES))[positions - origins.min()]
@@ -144,7 +145,9 @@ def forecast_from(
                 for name, values in {
                     "position": positions,
                     "step": np.tile(np.arange(1, horizon + 1, dtype=np.int32), len(origins)),
-                    "actual": np.ma.array(history.take(positions, mode="clip"), mask=positions >= len(history)),
+                    "actual": np.ma.array(
+                        history.take(positions, mode="clip"), mask=positions >= len(history)
+                    ),
                     "forecast": paths.ravel(),
                 }.items():
                     result = result.append_column(name, pa.array(values))
@@ -154,7 +157,9 @@ def forecast_from(
     return tasks.mapInArrow(run, schema).withColumn("period", period).drop("first_slot", "position")
 
 
-def _recurse(model: Model, history: np.ndarray, origins: np.ndarray, days: np.ndarray) -> np.ndarray:
+def _recurse(
+    model: Model, history: np.ndarray, origins: np.ndarray, days: np.ndarray
+) -> np.ndarray:
     """Forecasts by origin and step. Histories are aligned at their ends, with NaN before them."""
     horizon, longest = days.shape[1], origins.max()
     paths = np.full((len(origins), longest + horizon), np.nan)
@@ -168,7 +173,9 @@ def _recurse(model: Model, history: np.ndarray, origins: np.ndarray, days: np.nd
             if kind == "calendar":
                 inputs[:, column] = days[:, step, size]
             elif kind:
-                inputs[:, column] = _from_history(kind, min(size, longest + step + 1), past, n_known)
+                inputs[:, column] = _from_history(
+                    kind, min(size, longest + step + 1), past, n_known
+                )
         paths[:, longest + step] = np.expm1(model.score(inputs))
     return paths[:, longest:]
 

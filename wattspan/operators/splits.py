@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattspan.functions.clock import whole_div
-from wattspan.functions.values import in_order, varies
+from wattspan.functions.values import in_order
 
 TEST_SHARE = 0.2
 N_FOLDS = 3
 
+# A rolling deviation of a strictly periodic series is constant, yet differs in its last digits from
+# row to row. Scaling must not blow such noise up to a variance of 1.
+ROUNDING_NOISE = 1e-12
+
 
 def chronological_split(
     rows: DataFrame, test_share: float = TEST_SHARE, key: str = "meter", time: str = "day"
@@ -55,7 +59,7 @@ def learn_scalers(split_rows: DataFrame, names: Sequence[str], key: str = "meter
     """
     values = F.posexplode(F.array(*(F.col(name).cast("double") for name in names)))
     long = split_rows.where(F.col("split") == "train").select(key, values.alias("position", "x"))
-    changes = varies(F.col("x"))
+    changes = F.max("x") - F.min("x") > ROUNDING_NOISE * F.abs(F.max("x"))
     scaler = F.struct(
         F.get(F.lit(list(names)), "position").alias("feature_name"),
         F.when(changes, F.avg("x")).otherwise(F.min("x")).alias("center"),
@@ -69,9 +73,10 @@ def apply_scalers(
     rows: DataFrame, scalers: DataFrame, names: Sequence[str], key: str = "meter"
 ) -> DataFrame:
     """Standardize the feature columns of past or future rows. Series without a scaler drop out."""
-    scaler = F.col("features")
-    scaled = {
-        name: (F.col(name) - scaler[position]["center"]) / scaler[position]["spread"]
-        for position, name in enumerate(names)
-    }
-    return rows.join(scalers, key).withColumns(scaled).select(rows.columns)
+    flat, scaled = [], {}
+    for position, name in enumerate(names):
+        flat += [
+            f"features[{position}].{part} AS {part}_{position}" for part in ("center", "spread")
+        ]
+        scaled[name] = F.expr(f"(`{name}` - center_{position}) / spread_{position}")
+    return rows.join(scalers.selectExpr(key, *flat), key).withColumns(scaled).select(rows.columns)

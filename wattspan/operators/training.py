@@ -78,7 +78,9 @@ class TrainingSet:
         summary = materialize(summary.withColumn("status", status).drop("learnable"), "summary")
         trainable = summary.where(F.col("status") == TRAINED)
         n_rows = trainable.agg(F.sum(F.col("n_train") + F.col("n_test"))).first()[0]
-        return cls(split(series.join(trainable, NAME, "left_semi")), summary, spec.names, n_rows or 0)
+        return cls(
+            split(series.join(trainable, NAME, "left_semi")), summary, spec.names, n_rows or 0
+        )
 
     def fit(self, learners: Sequence[Learner], keep_models: bool = True) -> DataFrame:
         """Fit every trainable series once with each learner."""
@@ -93,7 +95,7 @@ class TrainingSet:
         return scored.select(NAME, "learner", "period", actual, "baseline", forecast)
 
     def evaluate(self, forecasts: DataFrame) -> DataFrame:
-        """The summary with test errors. Of a series that wasn't trained only the status is given."""
+        """The summary with test errors. A series that wasn't trained has only its status."""
         baseline_mae = mae(F.col("actual"), F.col("baseline")).alias("baseline_mae")
         errors = forecasts.groupBy(NAME).agg(*standard_errors(), baseline_mae)
         trained = self.summary.drop("status").join(errors, NAME)

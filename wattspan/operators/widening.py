@@ -13,7 +13,9 @@ from wattspan.sources.scratch import materialize
 METERS_PER_FILE = 370
 
 
-def widen(cells: DataFrame, value: str, width: int = METERS_PER_FILE) -> tuple[DataFrame, DataFrame]:
+def widen(
+    cells: DataFrame, value: str, width: int = METERS_PER_FILE
+) -> tuple[DataFrame, DataFrame]:
     """Rows and headers of files that take the meters in name order, ``width`` at a time.
 
     ``cells`` has at most one row per meter and time. Files are named by their number from 1, and

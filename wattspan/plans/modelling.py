@@ -20,10 +20,10 @@ from wattspan.operators.splits import N_FOLDS, TEST_SHARE
 from wattspan.operators.training import NAME, TRAINED, TrainingSet, as_series
 from wattspan.operators.trees import TreeSettings
 from wattspan.plans.exports import aggregate_panels
+from wattspan.sources.inputs import read_input
 from wattspan.sources.model_store import ModelStore
 from wattspan.sources.outputs import Outputs
 from wattspan.sources.scratch import materialize
-from wattspan.sources.text_lines import is_parquet, read_lines
 
 Meters = DataFrame | Collection[str] | None
 HISTORIES = ("holdout", "full")
@@ -61,9 +61,10 @@ def load_series(
     meters: Meters = None,
 ) -> DataFrame:
     """Series from wide comma files, an archive of their lines, or a long table of reads."""
-    if is_parquet(path) and "meter" in (reads := out.spark.read.parquet(path)).columns:
-        return meter_series(reads, meters, freq, method, time_column or "ts")
-    panels = aggregate_panels(read_lines(out.spark, path), out, time_column, freq, [method])
+    rows = read_input(out.spark, path)
+    if "meter" in rows.columns:
+        return meter_series(rows, meters, freq, method, time_column or "ts")
+    panels = aggregate_panels(rows, out, time_column, freq, [method])
     return as_series(select_meters(panels, meters), "meter", "period", f"kwh_{method}")
 
 
@@ -102,7 +103,9 @@ def train_models(
     data = TrainingSet.of(series, options.features, options.test_share, min_train_rows)
     if options.n_candidates:
         candidates = training.draw_candidates(options.n_candidates, options.trees.seed)
-        scores = out.write("tuning_scores", training.cross_validate(data, candidates, options.trees))
+        scores = out.write(
+            "tuning_scores", training.cross_validate(data, candidates, options.trees)
+        )
         fits = training.refit_best(data, scores, candidates, options.trees)
         choices = scores.where("is_best").select(
             NAME, F.struct(*candidates[0]).alias("settings"), "cv_mse"
@@ -116,7 +119,9 @@ def train_models(
     fits = materialize(fits, "fits")
     forecasts = data.forecasts(fits)
     test_rows = data.rows.where(~F.col("is_train")).join(forecasts, [NAME, "period"])
-    out.write("test_forecasts", test_rows.select(NAME, "period", "target", *data.features, "forecast"))
+    out.write(
+        "test_forecasts", test_rows.select(NAME, "period", "target", *data.features, "forecast")
+    )
     report = out.report("training_report", data.evaluate(forecasts).join(choices, NAME, "left"))
     metadata = report.select(NAME, F.to_json(F.struct("*")).alias("metadata"))
     model_store(out).save(fits.join(metadata, NAME))

@@ -71,7 +71,9 @@ def last_week_errors(usage: DailyUsage, test_share: float = TEST_SHARE) -> DataF
 
 def report_errors_by_band(errors: DataFrame, activity: DataFrame, out: Outputs) -> DataFrame:
     """Write ``meter_errors`` with each meter's band of zero days, and average them per band."""
-    meters = errors.join(activity, "meter").select("meter", "band", "band_label", *evaluation.METRICS)
+    meters = errors.join(activity, "meter").select(
+        "meter", "band", "band_label", *evaluation.METRICS
+    )
     return evaluation.mean_errors_by_band(out.write("meter_errors", meters))
 
 

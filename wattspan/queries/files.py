@@ -16,7 +16,7 @@ from wattspan.sources.wide_files import WideFiles
 def convert_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite semicolon exports as comma files, and return the cells of the written files."""
     converted = exports.convert_exports(read_table(spark, data_dir, "export_lines"), Outputs(spark))
-    return converted.read("kw").drop("column_no")
+    return converted.read().drop("column_no")
 
 
 def export_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +53,6 @@ def panel_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_panel_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feed as wide files, and return the cells of the written files."""
-    cells = exports.export_feed(read_feed(spark, data_dir), Outputs(spark)).read("kw")
+    cells = exports.export_feed(read_feed(spark, data_dir), Outputs(spark)).read()
     file_no = F.col("file_name").cast("int").alias("file_no")
     return cells.select("meter", "ts", file_no, "column_no", "kw")

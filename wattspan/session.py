@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -10,6 +14,13 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A megabyte of readings is seconds of work once features are built, so small pieces of input
+    # and of shuffles are worth their own tasks.
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Sketches and short lists of this many groups stay in memory before Spark resorts to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -20,3 +31,10 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run a few independent Spark actions side by side, so that their small stages overlap."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -36,6 +36,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.read.schema(schema).parquet().where(F.lit(False))
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw quarter-hour feed, with NaN read as a missing value."""
     return without_nan(read_table(spark, data_dir, "readings"))

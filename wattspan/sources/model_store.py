@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattspan.sources.dataset import SCHEMAS
+from wattspan.sources.dataset import SCHEMAS, no_rows
 from wattspan.sources.versioned import VersionedTable
 
 _SCHEMA = f"{SCHEMAS['saved_models']}, metadata string"
@@ -39,7 +39,7 @@ class ModelStore:
     def __init__(self, spark: SparkSession, path: str):
         self._saves = VersionedTable(spark, f"{path}/saves")
         self._broken = VersionedTable(spark, f"{path}/broken_saves")
-        self._nothing = spark.read.schema(_SCHEMA).parquet()
+        self._nothing = no_rows(spark, _SCHEMA)
 
     def models(self) -> DataFrame:
         return self._all_saves().join(self.ids(), _VERSION, "left_semi")
@@ -64,9 +64,8 @@ class ModelStore:
         self._saves.append(saves.join(newer, _VERSION, "left_semi"))
 
     def save(self, models: DataFrame) -> int:
-        """Store newly fitted models, one per name, under a new id that is above all earlier ones."""
-        highest = self._all_saves().agg(F.max("model_id")).first()[0] if self._saves.exists() else 0
-        model_id = (highest or 0) + 1
+        """Store newly fitted models, one per name, under an id above all earlier ones."""
+        model_id = (self._all_saves().agg(F.max("model_id")).first()[0] or 0) + 1
         stamps = {"model_id": F.lit(model_id).cast("long"), "saved_at": F.localtimestamp()}
         self._saves.append(models.withColumns(stamps).select(self._nothing.columns))
         return model_id

@@ -11,7 +11,7 @@ import json
 import uuid
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -133,8 +133,10 @@ class VersionedTable:
         facts: dict | None = None,
     ) -> None:
         """Insert ``rows``, replacing the stored rows with equal keys, all within ``partitions``."""
-        unchanged = self.read(partitions, like=rows).join(rows, list(keys), "left_anti")
-        self.replace(rows.unionByName(unchanged), partitions, batch, facts)
+        stored = self.read(partitions, like=rows).withColumn("age", F.lit(1))
+        newest = F.row_number().over(Window.partitionBy(*keys).orderBy("age"))
+        merged = rows.withColumn("age", F.lit(0)).unionByName(stored).withColumn("age", newest)
+        self.replace(merged.where(F.col("age") == 1).drop("age"), partitions, batch, facts)
 
     def retired_folders(self) -> list[str]:
         """The version folders that the table no longer uses, for a retention job to clear."""

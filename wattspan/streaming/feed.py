@@ -14,7 +14,7 @@ from wattspan.functions.fields import RAW_EXPORT
 from wattspan.functions.periods import period_of
 from wattspan.functions.values import kw_to_kwh, varies
 from wattspan.plans.deliveries import current_readings_table, merge_readings
-from wattspan.sources.dataset import SCHEMAS, without_nan
+from wattspan.sources.dataset import LINE_SCHEMA, SCHEMAS, no_rows, without_nan
 from wattspan.sources.outputs import Outputs
 from wattspan.sources.scratch import cached
 from wattspan.sources.text_lines import number_lines, scan_text
@@ -30,18 +30,23 @@ def ingest_exports(landing: str, out: Outputs, every: str | None = None) -> Stre
     """Append new export files to ``export_readings`` in kWh, and bad lines to ``quarantine``."""
     readings, quarantine = out.table("export_readings"), out.table("quarantine")
 
+    def append(lines: DataFrame, batch: int | None) -> None:
+        files = WideFiles(lines, RAW_EXPORT)
+        quarantine.append(files.rejected_lines(), batch)
+        cells = files.cells("kw").withColumn("kwh", kw_to_kwh(F.col("kw"))).drop("kw")
+        readings.append(cells, batch)
+
     def apply_batch(text: DataFrame, batch: int) -> None:
         with cached(number_lines(text)) as lines:
-            files = WideFiles(lines, RAW_EXPORT)
-            quarantine.append(files.rejected_lines(), batch)
-            cells = files.cells("kw").withColumn("kwh", kw_to_kwh(F.col("kw"))).drop("kw")
-            readings.append(cells, batch)
+            append(lines, batch)
 
+    if not readings.exists():
+        append(no_rows(out.spark, LINE_SCHEMA), None)
     return start(scan_text(out.spark.readStream, landing), apply_batch, out, every)
 
 
 def track_daily_energy(landing: str, out: Outputs, every: str | None = None) -> StreamingQuery:
-    """Keep ``daily_energy`` current. A correction replaces a value, so changed days are re-added."""
+    """Keep ``daily_energy`` current. Corrections replace values, so changed days are redone."""
     current, daily = current_readings_table(out), out.table("daily_energy", F.col("day"))
 
     def apply_batch(readings: DataFrame, batch: int) -> None:
@@ -73,8 +78,7 @@ def track_meter_stats(landing: str, out: Outputs, every: str | None = None) -> S
 
     def apply_batch(changed: DataFrame, batch: int) -> None:
         # Applied even if repeated: Spark advances its state only when the batch is computed.
-        with cached(changed):
-            table.upsert(changed, ["meter"])
+        table.upsert(changed, ["meter"])
 
     return start(stats, apply_batch, out, every)
 

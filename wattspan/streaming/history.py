@@ -76,7 +76,9 @@ def track_next_day_forecasts(
             usage = recent_usage(due.distinct(), span) if span.n_days else DailyUsage(amounts, span)
             renewed = forecast_meters(usage, models, horizon=1).drop("step")
             others = forecasts.read(like=renewed).join(due, "meter", "left_anti")
-            forecasts.replace(renewed.unionByName(others), batch=batch, facts={"span": span.as_text()})
+            forecasts.replace(
+                renewed.unionByName(others), batch=batch, facts={"span": span.as_text()}
+            )
 
     def recent_usage(meters: DataFrame, span: Span) -> DailyUsage:
         first_day = span.last_day - timedelta(min(reach, span.n_days) - 1)
