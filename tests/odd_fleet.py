@@ -103,7 +103,7 @@ def numbered(files: dict[str, list[str]]) -> list[tuple]:
 # Deliberately corrupted export text.
 EXPORT_FILES = {
     "week 13+ä%.txt": [
-        '﻿"";"north, 1";" south ";"dead";"stuck"\r',
+        '\N{BYTE ORDER MARK}"";"north, 1";" south ";"dead";"stuck"\r',
         '"2024-03-31 00:45:00";;1,5;0;7\r',
         '"2024-03-31 01:00:00";2,50;-0;0;7\r',
         "  \r",

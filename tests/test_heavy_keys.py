@@ -7,8 +7,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same
+from wattspan.operators import skew
 from wattspan.operators.blocks import BLOCK, cut_into_blocks, with_neighbours, with_running_count
-from wattspan.operators.skew import join_per_key
 from wattspan.queries import features, feed, stored_models, usage
 
 N_ROWS = 60_000
@@ -25,7 +25,8 @@ def rows(spark):
 
 
 @pytest.fixture
-def as_if_large(spark):
+def as_if_large(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -75,7 +76,7 @@ def test_blockwise_windows_equal_whole_windows(rows, as_if_large):
 
 def test_salted_join_spreads_the_heavy_key(rows, as_if_large):
     facts = rows.groupBy("key").agg(F.max("id").alias("last_id"))
-    joined = join_per_key(rows, facts, "key")
+    joined = skew.join_per_key(rows, facts, "key")
     assert_same(joined, rows.join(facts, "key"))
     assert largest_share_of_heavy_key(joined, F.spark_partition_id()) <= 0.5
 

@@ -75,7 +75,9 @@ def test_text_files_are_numbered_across_splits(spark, tmp_path):
         lines = tuples(read_input(spark, folder))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert lines == sorted((name, n, text.lstrip("﻿")) for name, n, text in numbered(texts))
+    assert lines == sorted(
+        (name, n, text.lstrip("\N{BYTE ORDER MARK}")) for name, n, text in numbered(texts)
+    )
 
 
 @pytest.mark.parametrize("name", ["convert_export", "inspect_export", "clean_export"])

@@ -28,21 +28,24 @@ def cut_into_blocks(rows: DataFrame, key: str | None, order: Sequence[str]) -> D
     """
     spark = rows.sparkSession
     wanted = min(MAX_CUTS // 2, _CUTS_PER_PARTITION * shuffle_partitions(spark))
-    group, position = F.col(key) if key else F.lit(0), F.struct(*order)
-    drawn = rows.select(group.alias("_group"), position.alias("_cut"))
-    drawn = drawn.sample(min(1.0, wanted / max(rows.count(), 1)), seed=1).limit(2 * wanted)
-    cuts = drawn.groupBy("_group").agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
+    keys, position = [key] if key else [], F.struct(*order)
+    drawn = rows.sample(min(1.0, wanted / max(rows.count(), 1)), seed=1).limit(2 * wanted)
+    cuts = drawn.groupBy(*keys).agg(F.sort_array(F.collect_set(position)).alias("_cuts"))
     # Fetched once, so that every use and every retried task sees the same cuts.
     cuts = spark.createDataFrame(cuts.toArrow(), cuts.schema)
+    if key:
+        rows = rows.join(F.broadcast(cuts), key, "left")
+    else:
+        rows = rows.withColumn("_cuts", cuts.scalar())
 
     def bisect(n_passed: Column, stride: Column) -> Column:
         passed = F.get("_cuts", n_passed + stride - 1) <= position
         return F.when(passed, n_passed + stride).otherwise(n_passed)
 
     strides = F.lit([1 << bit for bit in reversed(range((2 * wanted).bit_length()))])
-    block = F.when(F.col("_cuts").isNotNull(), F.aggregate(strides, F.lit(0), bisect))
-    rows = rows.join(F.broadcast(cuts), group == F.col("_group"), "left")
-    return rows.withColumn(BLOCK, block).drop("_group", "_cuts")
+    # Shown to be never null, so that a filter for the cut groups needn't run the search.
+    n_passed = F.coalesce(F.aggregate(strides, F.lit(0), bisect), F.lit(0))
+    return rows.withColumn(BLOCK, F.when(F.col("_cuts").isNotNull(), n_passed)).drop("_cuts")
 
 
 def with_running_count(

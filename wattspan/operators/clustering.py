@@ -34,7 +34,9 @@ def kmeans(points: DataFrame, coordinates: str, n_clusters: int, seed: int = SEE
     starts is kept. They depend on the order of rows, which is therefore fixed by name.
     """
     points = materialize(points, "points")
-    n_points, n_distinct = points.agg(F.count("*"), F.count_distinct(coordinates)).first()
+    n_points, n_distinct, spread = points.agg(
+        F.count("*"), F.count_distinct(coordinates), F.stddev_pop(F.get(coordinates, 0))
+    ).first()
     k = min(n_clusters, n_distinct)
     if k < 2:
         return points.withColumn("cluster", F.lit(0))
@@ -45,7 +47,8 @@ def kmeans(points: DataFrame, coordinates: str, n_clusters: int, seed: int = SEE
 
     def fit(start: int) -> KMeansModel:
         # A few very large meters take all of one seeding step's draws, hence k steps.
-        return KMeans(k=k, seed=seed + start, initSteps=k, maxIter=300, tol=0).fit(laid_out)
+        estimator = KMeans(k=k, seed=seed + start, initSteps=k, maxIter=300, tol=1e-7 * spread)
+        return estimator.fit(laid_out)
 
     fits = concurrently(points.sparkSession, (partial(fit, start) for start in range(N_STARTS)))
     model = min(fits, key=lambda fitted: float(f"{fitted.summary.trainingCost:.9e}"))

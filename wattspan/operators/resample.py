@@ -6,7 +6,7 @@ meter has, its window is no longer than the calendar.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import reduce
@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattspan.functions.periods import Frequency, Seconds, frequency
+from wattspan.functions.periods import Days, Frequency, Seconds, frequency
 
 SLOT = "slot"
 METHODS = ("sum", "mean")
@@ -122,21 +122,32 @@ def roll_up(
     freqs: Sequence[str],
     span: Span | None,
     keys: Sequence[str] = ("meter",),
-) -> dict[str, DataFrame]:
-    """Sum ``day`` and ``kwh`` rows to gap-free periods of each frequency, sharing one shuffle."""
-    if not freqs or any(isinstance(frequency(freq), Seconds) for freq in freqs):
+) -> DataFrame:
+    """Sum one ``kwh`` per series and ``day`` to gap-free periods of each ``freq``, in one shuffle.
+
+    Once the days have no gaps, neither have the periods that they fall into.
+    """
+    calendars = {freq: frequency(freq, span and span.first_day) for freq in freqs}
+    if not freqs or any(isinstance(periods, Seconds) for periods in calendars.values()):
         raise ValueError("rollups need one or more frequencies of whole days")
-    by_series = daily.repartition(*keys)
-    return {
-        freq: resample(by_series, freq, "kwh", span, keys, time="day").select(
-            *keys, F.lit(freq).alias("freq"), "period", F.col("sum").alias("kwh")
-        )
-        for freq in freqs
-    }
+
+    def by_freq(column: Callable[[Frequency], Column]) -> Column:
+        choices = (F.when(F.col("freq") == freq, column(own)) for freq, own in calendars.items())
+        return F.coalesce(*choices)
+
+    buckets = daily.select(*keys, Days().slot(F.col("day")).alias(SLOT), "kwh")
+    sums = (
+        fill_calendar(buckets, keys, Days(), span, "day")
+        .withColumn("freq", F.explode(F.lit(list(calendars))))
+        .groupBy(*keys, "freq", by_freq(lambda own: own.slot(F.col("day"))).alias(SLOT))
+        .agg(F.coalesce(F.sum("kwh"), F.lit(0.0)).alias("kwh"))
+    )
+    period = by_freq(lambda own: own.label(F.col(SLOT))).alias("period")
+    return sums.select(*keys, "freq", period, "kwh")
 
 
-def stack(tables) -> DataFrame:
-    return reduce(DataFrame.unionByName, tables)
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda top, bottom: top.unionByName(bottom), tables)
 
 
 def rollup_shapes(rollups: DataFrame) -> DataFrame:

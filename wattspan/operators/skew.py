@@ -6,23 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattspan.session import shuffle_partitions
+from wattspan.sources.scratch import materialize
 
+MAX_BROADCAST_KEYS = 250_000
 MAX_HOT_KEYS = 1000
 
 
 def join_per_key(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` with a table of one row per key, spreading heavy keys over many tasks.
+    """Join ``rows`` with a narrow table of one row per key, without piling a key onto one task.
 
-    A frequent-items pass names at most ``MAX_HOT_KEYS`` keys. Their rows are salted by input
-    partition, which a retried task reproduces, and their facts are repeated for every salt.
+    Few enough facts are broadcast. Otherwise a frequent-items pass names at most ``MAX_HOT_KEYS``
+    keys. Their rows are salted by input partition, which a retried task reproduces, and their
+    facts are repeated for every salt.
     """
+    facts = materialize(facts, "facts")
+    if facts.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(facts), key, how)
+
     n_salts = shuffle_partitions(rows.sparkSession)
     frequent = rows.stat.freqItems([key], 1 / min(2 * n_salts, MAX_HOT_KEYS)).first()[0]
     is_hot = F.col(key).isin([value for value in frequent if value is not None])
     salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(n_salts))).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
-    return (
-        rows.withColumn("_salt", salt)
-        .join(facts.withColumn("_salt", F.explode(salts)), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    repeated = facts.withColumn("_salt", F.explode(salts)).hint("shuffle_hash")
+    return rows.withColumn("_salt", salt).join(repeated, [key, "_salt"], how).drop("_salt")

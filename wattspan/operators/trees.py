@@ -53,6 +53,10 @@ class Trees(NamedTuple):
 
 def fit_trees(inputs: list[np.ndarray], labels: list[np.ndarray], settings: TreeSettings):
     """Fit one squared-error model to each pair of feature matrix and label vector."""
+    # Once it has freed a block this large, the allocator keeps scratch memory instead of returning
+    # it to the system after every level of every tree.
+    np.empty(30 << 20, np.uint8)
+
     edges = np.array([[_bin_edges(column, settings.n_bins) for column in x.T] for x in inputs])
     bins = np.vstack(
         [np.column_stack(list(map(np.searchsorted, e, x.T))) for e, x in zip(edges, inputs)]
@@ -63,6 +67,8 @@ def fit_trees(inputs: list[np.ndarray], labels: list[np.ndarray], settings: Tree
     residual = np.concatenate(labels) - base_scores[series]
 
     n_features = bins.shape[1]
+    narrow = np.min_scalar_type(n_features * settings.n_bins)
+    bins = bins.astype(narrow)
     n_used = max(1, round(settings.feature_share * n_features))
     feature_draws = np.random.default_rng(settings.seed)
     row_draws = [np.random.default_rng(settings.seed) for _ in sizes]
@@ -71,7 +77,7 @@ def fit_trees(inputs: list[np.ndarray], labels: list[np.ndarray], settings: Tree
     for tree_no in range(settings.n_trees):
         if tree_no == 0 or n_used < n_features:
             used = np.sort(feature_draws.permutation(n_features)[:n_used])
-            cells = bins.take(used, axis=1) + np.arange(n_used) * settings.n_bins
+            cells = bins.take(used, axis=1) + np.arange(n_used, dtype=narrow) * settings.n_bins
         if settings.bagged:
             drawn = [draws.integers(n, size=n) for draws, n in zip(row_draws, sizes)]
             rows = first_row + np.concatenate(drawn)
@@ -128,7 +134,7 @@ def _grow(cells, series, residual, settings):
     width = n_features * settings.n_bins
 
     def left_sums(rows, slot, n_slots):
-        index = cells.take(rows, axis=0)
+        index = cells.take(rows, axis=0).astype(np.intp)
         index += (slot * width)[:, None]
         sums = np.bincount(index.ravel(), weight[rows].repeat(n_features), n_slots * width)
         return sums.reshape(-1, settings.n_bins).cumsum(axis=1).reshape(n_slots, width)
@@ -145,7 +151,8 @@ def _grow(cells, series, residual, settings):
         born = slice(n_nodes, n_nodes := n_nodes + 2 * len(parents))
         parent[born], owner[born] = parents.repeat(2), owner[parents].repeat(2)
 
-        side = 2 * slot + (cells[rows, (best // settings.n_bins)[slot]] > best[slot])
+        tested = cells.take(rows * n_features + (best // settings.n_bins)[slot])
+        side = 2 * slot + (tested > best[slot])
         reached = np.where(splits[:, None], child[nodes, None] + (0, 1), nodes[:, None]).ravel()
         node_of_row[rows] = reached[side]
         is_open = splits[:, None] & (sizes >= 2 * settings.min_leaf_rows)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattspan.functions.clock import whole_div
 from wattspan.functions.values import in_order
-from wattspan.operators.blocks import cut_into_blocks, with_running_count
+from wattspan.operators.blocks import BLOCK, cut_into_blocks, with_running_count
 from wattspan.sources.scratch import materialize
 
 METERS_PER_FILE = 370
@@ -31,21 +31,32 @@ def widen(
     )
     columns = materialize(columns, "columns")
 
-    times = cells.select("ts").distinct().withColumn("block", F.col("ts").cast("date"))
-    timeline = materialize(with_running_count(times, [], ["ts"], "row_no").drop("block"), "times")
+    times = cells.select("ts").distinct().withColumn(BLOCK, F.col("ts").cast("date"))
+    timeline = materialize(with_running_count(times, [], ["ts"], "row_no").drop(BLOCK), "times")
     n_rows = timeline.count()
     headers = columns.groupBy("file_name").agg(
         in_order("column_no", "meter").alias("meters"), F.lit(n_rows).cast("long").alias("n_rows")
     )
 
     known = cells.where(F.col(value).isNotNull()).join(columns, "meter")
-    values = known.groupBy("file_name", "ts").agg(
-        F.map_from_entries(F.collect_list(F.struct("column_no", value))).alias("values")
+    entries = known.groupBy("file_name", "ts").agg(
+        F.sort_array(F.collect_list(F.struct("column_no", value))).alias("entries")
     )
     every_row = F.explode(F.sequence(F.lit(1).cast("long"), "n_rows")).alias("row_no")
     lines = headers.select("file_name", F.size("meters").alias("width"), every_row)
-    in_columns = F.transform(
-        F.sequence(F.lit(0), F.col("width") - 1), lambda number: F.try_element_at("values", number)
-    )
-    rows = lines.join(timeline, "row_no").join(values, ["file_name", "ts"], "left")
-    return rows.select("file_name", "row_no", "ts", in_columns.alias("cells")), headers
+    rows = lines.join(timeline, "row_no").join(entries, ["file_name", "ts"], "left")
+    return rows.select("file_name", "row_no", "ts", _in_columns(value).alias("cells")), headers
+
+
+def _in_columns(value: str) -> Column:
+    """A line's ``width`` cells from its sorted ``entries``, with nulls in between and after."""
+
+    def nulls(n: Column) -> Column:
+        return F.array_repeat(F.lit(None).cast("double"), n)
+
+    def after_gap(entry: Column, index: Column) -> Column:
+        n_filled = F.coalesce(F.get("entries", index - 1)["column_no"] + 1, F.lit(0))
+        return F.concat(nulls(entry["column_no"] - n_filled), F.array(entry[value]))
+
+    spread = F.coalesce(F.flatten(F.transform("entries", after_gap)), F.array())
+    return F.slice(F.concat(spread, nulls(F.col("width"))), 1, F.col("width"))

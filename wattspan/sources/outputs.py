@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from wattspan.session import concurrently
 from wattspan.sources.files import Folder
 from wattspan.sources.scratch import scratch_folder
 from wattspan.sources.versioned import VersionedTable
@@ -42,6 +44,10 @@ class Outputs:
         log.info("wrote %s", table.path)
         return table.read()
 
+    def write_all(self, tables: dict[str, DataFrame]) -> list[DataFrame]:
+        """``write`` for a few tables that don't depend on each other, side by side."""
+        return concurrently(self.spark, (partial(self.write, *table) for table in tables.items()))
+
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table that people read, and show its start in the log."""
         stored = self.write(name, rows)

@@ -66,6 +66,9 @@ class VersionedTable:
     def holds(self, batch: str | int | None) -> bool:
         return _holds(self._versions.latest(), batch)
 
+    def deliveries(self) -> list[str]:
+        return self._versions.latest().get("deliveries", [])
+
     def partitions(self) -> list[str]:
         return sorted(self._versions.latest().get("folders", ()))
 
@@ -133,10 +136,12 @@ class VersionedTable:
         facts: dict | None = None,
     ) -> None:
         """Insert ``rows``, replacing the stored rows with equal keys, all within ``partitions``."""
-        stored = self.read(partitions, like=rows).withColumn("age", F.lit(1))
-        newest = F.row_number().over(Window.partitionBy(*keys).orderBy("age"))
-        merged = rows.withColumn("age", F.lit(0)).unionByName(stored).withColumn("age", newest)
-        self.replace(merged.where(F.col("age") == 1).drop("age"), partitions, batch, facts)
+        if self.exists():
+            stored = self.read(partitions).withColumn("_age", F.lit(1))
+            place = F.row_number().over(Window.partitionBy(*keys).orderBy("_age"))
+            both = rows.withColumn("_age", F.lit(0)).unionByName(stored).withColumn("_place", place)
+            rows = both.where(F.col("_place") == 1).drop("_age", "_place")
+        self.replace(rows, partitions, batch, facts)
 
     def retired_folders(self) -> list[str]:
         """The version folders that the table no longer uses, for a retention job to clear."""

@@ -50,8 +50,7 @@ def track_daily_energy(landing: str, out: Outputs, every: str | None = None) ->
     current, daily = current_readings_table(out), out.table("daily_energy", F.col("day"))
 
     def apply_batch(readings: DataFrame, batch: int) -> None:
-        days = current.partitions_of(readings)
-        merge_readings(current, readings, days, batch)
+        days = merge_readings(current, readings, batch)
         by_day = current.read(days).groupBy("meter", F.col("ts").cast("date").alias("day"))
         energy = F.coalesce(kw_to_kwh(F.sum("kw")), F.lit(0.0))
         daily.replace(by_day.agg(F.count("kw").alias("n_values"), energy.alias("kwh")), days, batch)

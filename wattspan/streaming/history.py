@@ -73,18 +73,16 @@ def track_next_day_forecasts(
             due = amounts.select("meter")
             if span != before:
                 due = due.union(forecasts.read(like=due).select("meter"))
-            usage = recent_usage(due.distinct(), span) if span.n_days else DailyUsage(amounts, span)
-            renewed = forecast_meters(usage, models, horizon=1).drop("step")
-            others = forecasts.read(like=renewed).join(due, "meter", "left_anti")
-            forecasts.replace(
-                renewed.unionByName(others), batch=batch, facts={"span": span.as_text()}
-            )
+            due = due.distinct()
+            renewed = forecast_meters(recent_usage(due, span), models, horizon=1).drop("step")
+            forecasts.upsert(renewed, ["meter"], batch=batch, facts={"span": span.as_text()})
 
     def recent_usage(meters: DataFrame, span: Span) -> DailyUsage:
+        if not span.n_days:
+            return DailyUsage(daily.read(), span)
         first_day = span.last_day - timedelta(min(reach, span.n_days) - 1)
-        recent = daily.read(months_from(daily, first_day)).where(F.col("day") >= first_day)
-        totals = meters.join(recent, "meter", "left")
-        totals = totals.withColumn("day", F.coalesce("day", F.lit(span.last_day)))
-        return DailyUsage(totals, span.since(first_day))
+        recent = daily.read(months_from(daily, first_day)).join(meters, "meter", "left_semi")
+        roll_call = meters.withColumns({"day": F.lit(first_day), "kwh": F.lit(0.0)})
+        return DailyUsage(recent.unionByName(roll_call), span).since(first_day)
 
     return start(_reads(landing, out), apply_batch, out, every)
