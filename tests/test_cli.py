@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.support import days_from, tuples, write_files
+from tests.support import assert_same, days_from, tuples, write_files
 from wattspan.cli import main
+from wattspan.sources.dataset import read_table, table_path
 from wattspan.sources.outputs import Outputs, log
 
 
@@ -29,6 +30,34 @@ def test_clean_then_forecast_then_show(spark, tmp_path, capsys):
     assert capsys.readouterr().out.split() == ["forecasts", "test_forecasts", "training_report"]
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("inspect export_lines", "export_overview"),
+        ("convert export_lines", "rejected_lines"),
+        ("rollup export_lines --freqs W --keep-snapshots", "rollup_W"),
+        ("clean-feed readings --keep-kw --keep-snapshots", "cleaned_readings"),
+        ("merge readings", "current_readings"),
+        ("refresh usage_history --initial-before 2025-01-01", "features"),
+        ("profile usage_history", "month_profile"),
+        ("segment usage_history --clusters 2 --components 3", "segment_means"),
+    ],
+)
+def test_jobs_write_their_tables(odd_dir, out, command, table):
+    job, source, *options = command.split()
+    main([job, table_path(odd_dir, source), out.folder, *options])
+    assert not out.read(table).isEmpty()
+
+
+def test_trained_models_serve_batch_and_stream_alike(spark, odd_dir, out, tmp_path):
+    reads, live = str(tmp_path / "reads"), out.within("live")
+    read_table(spark, odd_dir, "usage_history").where("meter = 'shop'").write.parquet(reads)
+    main(["train", reads, out.folder, "--causal"])
+    main(["predict", reads, out.folder, "--horizon", "1"])
+    main(["stream", reads, live.folder, "--kind", "next-day", "--lookup", out.folder])
+    assert_same(live.read("next_day_forecasts"), out.read("meter_forecasts").drop("step"))
+
+
 def test_a_stream_that_needs_a_lookup_says_so(capsys):
     with pytest.raises(SystemExit):
         main(["stream", "in", "out", "--kind", "group-load"])

@@ -107,3 +107,15 @@ def test_backtest_blocks_see_only_their_past(spark, fleet):
         )
         for key, miss in misses.items()
     ]
+
+
+def test_examples_repeat_their_meters_forecasts(spark, odd_dir):
+    examples = stored_models.cluster_example_forecasts(spark, odd_dir)
+    chosen = examples.select("cluster", "meter").distinct()
+    assert tuples(chosen) == [(-1, "closed"), (0, "plant")]
+    for phase, query in (
+        ("test", stored_models.holdout_forecast), ("ahead", stored_models.recursive_forecast)
+    ):
+        expected = query(spark, odd_dir).where("meter IN ('closed', 'plant')")
+        columns = ("meter", "day", "forecast")
+        assert tuples(examples.where(f"phase = '{phase}'"), *columns) == tuples(expected, *columns)

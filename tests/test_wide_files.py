@@ -6,7 +6,6 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 
 from tests.odd_fleet import AWKWARD_NAME, EXPORT_FILES, PANEL_FILES, numbered
 from tests.support import assert_same, at, frame, sql_result, tuples, write_files
@@ -63,8 +62,8 @@ def test_time_column_by_name(spark):
         (2, 3, "bad_number", "m2"),
         (3, 2, "bad_time", None),
     ]
-    with pytest.raises(PySparkException, match="has no column named 'moment'"):
-        WideFiles(lines, replace(COMMA_CSV, time_column="moment")).cells("kwh").collect()
+    with pytest.raises(ValueError, match="has no column named 'moment'"):
+        WideFiles(lines, replace(COMMA_CSV, time_column="moment"))
 
 
 def test_text_files_are_numbered_across_splits(spark, tmp_path):
@@ -127,6 +126,12 @@ def test_cleaning_applies_its_rules_in_order(spark, out):
     }
 
 
+def test_cleaning_can_keep_equal_values_at_other_times(spark, out):
+    lines, rules = lines_of(spark, {"f": DIRTY + DIRTY[-1:]}), CleaningRules(drop_snapshots=False)
+    cleaned = exports.clean_exports(lines, out, rules, wide_copy=False)
+    assert tuples(cleaned.where("meter = 'good'"), "kwh") == [(1,), (2,), (2,), (3,), (4,), (5,)]
+
+
 def test_cleaning_can_keep_kw(spark, out):
     rules = CleaningRules(to_kwh=False)
     cleaned = exports.clean_exports(lines_of(spark, {"f": DIRTY}), out, rules, wide_copy=False)

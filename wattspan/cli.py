@@ -19,7 +19,7 @@ from wattspan.operators.forecasting import HORIZON
 from wattspan.operators.resample import METHODS
 from wattspan.operators.screening import STUCK_SHARE
 from wattspan.operators.splits import TEST_SHARE
-from wattspan.plans import deliveries, exports, fleet_reports, modelling, study
+from wattspan.plans import deliveries, exports, fleet_reports, modelling, scoring, study
 from wattspan.session import build_session
 from wattspan.sources.dataset import without_nan
 from wattspan.sources.inputs import read_input
@@ -34,6 +34,10 @@ def _input(args: argparse.Namespace, out: Outputs) -> DataFrame:
     return read_input(out.spark, args.input)
 
 
+def _rules(args: argparse.Namespace) -> CleaningRules:
+    return CleaningRules(args.stuck_share, not args.keep_kw, drop_snapshots=not args.keep_snapshots)
+
+
 def inspect(args: argparse.Namespace, out: Outputs) -> None:
     """Describe raw exports and list the lines and cells that can't be read."""
     lines = _input(args, out)
@@ -48,20 +52,17 @@ def convert(args: argparse.Namespace, out: Outputs) -> None:
 
 def clean(args: argparse.Namespace, out: Outputs) -> None:
     """Clean raw exports into a long table and wide comma files."""
-    rules = CleaningRules(args.stuck_share, to_kwh=not args.keep_kw)
-    exports.clean_exports(_input(args, out), out, rules)
+    exports.clean_exports(_input(args, out), out, _rules(args))
 
 
 def rollup(args: argparse.Namespace, out: Outputs) -> None:
     """Clean raw exports and sum their energy by calendar period."""
-    rules = CleaningRules(args.stuck_share)
-    exports.exports_to_rollups(out.spark, args.input, out.folder, args.freqs, rules)
+    exports.exports_to_rollups(out.spark, args.input, out.folder, args.freqs, _rules(args))
 
 
 def clean_feed(args: argparse.Namespace, out: Outputs) -> None:
     """Clean the long feed into a complete panel."""
-    rules = CleaningRules(args.stuck_share, to_kwh=not args.keep_kw)
-    fleet_reports.clean_feed(without_nan(_input(args, out)), out, rules)
+    fleet_reports.clean_feed(without_nan(_input(args, out)), out, _rules(args))
 
 
 def merge(args: argparse.Namespace, out: Outputs) -> None:
@@ -109,6 +110,19 @@ def forecast(args: argparse.Namespace, out: Outputs) -> None:
     )
 
 
+def train(args: argparse.Namespace, out: Outputs) -> None:
+    """Train the meters that have no stored model yet. Safe to stop and start again."""
+    features = FeatureSpec(causal=args.causal)
+    options = modelling.TrainingOptions(features, args.test_share, n_candidates=args.candidates)
+    out.report("training_status", modelling.train_missing(_input(args, out), out, options))
+
+
+def predict(args: argparse.Namespace, out: Outputs) -> None:
+    """Forecast from the latest reads with the daily models stored in the output folder."""
+    usage, models = DailyUsage.of(_input(args, out)), modelling.model_store(out).models()
+    out.report("meter_forecasts", scoring.forecast_meters(usage, models, args.horizon))
+
+
 def full_study(args: argparse.Namespace, out: Outputs) -> None:
     """Run every stage from cleaning to forecasting, resuming after the last finished one."""
     options = modelling.TrainingOptions(n_candidates=args.candidates)
@@ -160,13 +174,17 @@ def build_parser() -> argparse.ArgumentParser:
     readings, reads = "the Parquet feed", "Parquet energy reads: meter, ts and kwh"
     add(inspect, raw)
     add(convert, raw)
-    for command in (add(clean, raw), add(clean_feed, readings)):
-        command.add_argument("--stuck-share", type=float, default=STUCK_SHARE)
+    cleaners = [add(clean, raw), add(clean_feed, readings)]
+    for command in cleaners:
         command.add_argument("--keep-kw", action="store_true", help="don't convert to kWh")
-
-    command = add(rollup, raw)
-    command.add_argument("--stuck-share", type=float, default=STUCK_SHARE)
-    command.add_argument("--freqs", nargs="+", default=["D", "M"])
+    summing = add(rollup, raw)
+    summing.add_argument("--freqs", nargs="+", default=["D", "M"])
+    summing.set_defaults(keep_kw=False)
+    for command in (*cleaners, summing):
+        command.add_argument("--stuck-share", type=float, default=STUCK_SHARE)
+        command.add_argument(
+            "--keep-snapshots", action="store_true", help="keep equal values at different times"
+        )
 
     add(merge, readings)
     command = add(refresh, f"{reads}, with loaded_on")
@@ -192,6 +210,13 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--frames", type=int, nargs="+", default=FeatureSpec.frames)
     command.add_argument("--causal", action="store_true", help="use earlier periods only")
 
+    command = add(train, reads)
+    command.add_argument("--test-share", type=float, default=TEST_SHARE)
+    command.add_argument("--candidates", type=int, default=0, help="settings to try")
+    command.add_argument("--causal", action="store_true", help="use earlier days only")
+
+    add(predict, reads).add_argument("--horizon", type=int, default=HORIZON)
+
     command = add(full_study, raw)
     command.add_argument("--reads", required=True, help=reads)
     command.add_argument("--panels", required=True, help="the wide comma files to model")

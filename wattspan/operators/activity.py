@@ -87,6 +87,25 @@ def readings_of(
     return join_per_key(readings, meters.select("meter"), "meter", "left_semi")
 
 
+def lifetimes(usage: DailyUsage) -> DataFrame:
+    """Each meter's zero days, split into those before its first use, after its last, and between.
+
+    A meter that isn't connected yet reads 0, so it can look mostly inactive without ever having
+    been idle. ``idle_share`` counts only the days between. It is null for a meter never used.
+    """
+    used_on = F.when(F.col("kwh") != 0, F.col("day"))
+    first, last = F.min(used_on), F.max(used_on)
+    in_service = F.datediff(last, first) + 1
+    return usage.totals.groupBy("meter").agg(
+        first.alias("first_use"),
+        last.alias("last_use"),
+        F.datediff(first, F.lit(usage.span.first_day)).alias("days_before"),
+        F.datediff(F.lit(usage.span.last_day), last).alias("days_after"),
+        (in_service - F.count(used_on)).cast("int").alias("idle_days"),
+        (1 - F.count(used_on) / in_service).alias("idle_share"),
+    )
+
+
 def spikes(usage: DailyUsage) -> DataFrame:
     """How much of each meter's energy falls on its active days and on its single highest day."""
     peak = F.min(F.struct((-F.col("kwh")).alias("rank"), "day", "kwh"))

@@ -51,6 +51,7 @@ def kmeans(points: DataFrame, coordinates: str, n_clusters: int, seed: int = SEE
         return estimator.fit(laid_out)
 
     fits = concurrently(points.sparkSession, (partial(fit, start) for start in range(N_STARTS)))
+    # Costs that differ only by the order of summation tie, and the earlier start wins.
     model = min(fits, key=lambda fitted: float(f"{fitted.summary.trainingCost:.9e}"))
     centers = model.clusterCenters()
     filled = [number for number, size in enumerate(model.summary.clusterSizes) if size]
@@ -66,9 +67,8 @@ def cluster_by_level(usage: DailyUsage, n_clusters: int = 4, seed: int = SEED) -
 
 
 def cluster_levels(levels: DataFrame, level: str, n_clusters: int, seed: int = SEED) -> DataFrame:
-    return kmeans(
-        levels.withColumn("point", F.array(level)), "point", n_clusters, seed
-    ).drop("point")
+    points = levels.withColumn("point", F.array(level))
+    return kmeans(points, "point", n_clusters, seed).drop("point")
 
 
 def profile_components(usage: DailyUsage, n_components: int) -> Components:

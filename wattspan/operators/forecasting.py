@@ -37,7 +37,7 @@ def history_needed() -> Column:
     """How many of the latest values a model's features can depend on."""
 
     def size(name: Column) -> Column:
-        return F.regexp_extract(name, _SIZED_FEATURE, 2).try_cast("int").cast("long")
+        return F.regexp_extract(name, _SIZED_FEATURE, 2).try_cast("double")
 
     return F.coalesce(F.array_max(F.transform("features.feature_name", size)), F.lit(0)) + 1
 
@@ -133,30 +133,30 @@ def forecast_from(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                history, origins, days = (
-                    batch[name][row].values.to_numpy()
-                    for name in ("history", "origins", "calendar")
-                )
-                positions = origins[:, None] + np.arange(horizon)
-                days = days.reshape(-1, len(CALENDAR_FEATURES))[positions - origins.min()]
-                paths = _recurse(Model.from_row(batch, row), history, origins, days)
-                positions = positions.ravel()
-                result = batch.select(carried).take(np.full(paths.size, row))
-                for name, values in {
-                    "position": positions,
-                    "step": np.tile(np.arange(1, horizon + 1, dtype=np.int32), len(origins)),
-                    "actual": np.ma.array(
-                        history.take(positions, mode="clip"), mask=positions >= len(history)
-                    ),
-                    "forecast": paths.ravel(),
-                }.items():
-                    result = result.append_column(name, pa.array(values))
-                yield result
+                steps = _forecast_row(batch, row, horizon)
+                n_steps = len(steps["step"])
+                owner = {name: pa.repeat(batch[name][row], n_steps) for name in carried}
+                yield pa.record_batch(owner | steps)
 
     period = periods.label(F.col("first_slot") + F.col("position"))
     return tasks.mapInArrow(run, schema).withColumn("period", period).drop("first_slot", "position")
 
 
+def _forecast_row(batch: pa.RecordBatch, row: int, horizon: int) -> dict:
+    history, origins, calendar = (
+        batch[name][row].values.to_numpy() for name in ("history", "origins", "calendar")
+    )
+    positions = origins[:, None] + np.arange(horizon)
+    days = calendar.reshape(-1, len(CALENDAR_FEATURES))[positions - origins.min()]
+    positions = positions.ravel()
+    return {
+        "position": positions,
+        "step": np.tile(np.arange(1, horizon + 1, dtype=np.int32), len(origins)),
+        "actual": pa.array(history.take(positions, mode="clip"), mask=positions >= len(history)),
+        "forecast": _recurse(Model.from_row(batch, row), history, origins, days).ravel(),
+    }
+
+
 def _recurse(
     model: Model, history: np.ndarray, origins: np.ndarray, days: np.ndarray
 ) -> np.ndarray:
@@ -173,9 +173,7 @@ def _recurse(
             if kind == "calendar":
                 inputs[:, column] = days[:, step, size]
             elif kind:
-                inputs[:, column] = _from_history(
-                    kind, min(size, longest + step + 1), past, n_known
-                )
+                inputs[:, column] = _from_history(kind, size, past, n_known)
         paths[:, longest + step] = np.expm1(model.score(inputs))
     return paths[:, longest:]
 
@@ -190,6 +188,7 @@ def _recipe(name: str) -> tuple[str | None, int]:
 
 def _from_history(kind: str, size: int, past: np.ndarray, n_known: np.ndarray) -> np.ndarray:
     """One feature by the rules of ``next_step_features``, for all origins at once."""
+    size = min(size, past.shape[1] + 1)
     if kind in ("lag", "diff"):
         back = size if kind == "lag" else size + 1
         earlier = past[np.arange(len(past)), np.where(n_known >= back, -back, -1)]

@@ -78,9 +78,8 @@ class TrainingSet:
         summary = materialize(summary.withColumn("status", status).drop("learnable"), "summary")
         trainable = summary.where(F.col("status") == TRAINED)
         n_rows = trainable.agg(F.sum(F.col("n_train") + F.col("n_test"))).first()[0]
-        return cls(
-            split(series.join(trainable, NAME, "left_semi")), summary, spec.names, n_rows or 0
-        )
+        rows = split(series.join(trainable, NAME, "left_semi"))
+        return cls(rows, summary, spec.names, n_rows or 0)
 
     def fit(self, learners: Sequence[Learner], keep_models: bool = True) -> DataFrame:
         """Fit every trainable series once with each learner."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from wattspan.operators.clustering import cluster_levels
 from wattspan.operators.features import FeatureSpec, carried_forward
 from wattspan.operators.fitting import Learner
 from wattspan.operators.forecasting import HORIZON, forecast_ahead
-from wattspan.operators.resample import Span, method_column, resample
+from wattspan.operators.resample import Span, method_column, resample, stack
 from wattspan.operators.selection import select_meters
 from wattspan.operators.splits import N_FOLDS, TEST_SHARE
 from wattspan.operators.training import NAME, TRAINED, TrainingSet, as_series
@@ -24,6 +25,7 @@ from wattspan.sources.inputs import read_input
 from wattspan.sources.model_store import ModelStore
 from wattspan.sources.outputs import Outputs
 from wattspan.sources.scratch import materialize
+from wattspan.sources.versioned import set_apart
 
 Meters = DataFrame | Collection[str] | None
 HISTORIES = ("holdout", "full")
@@ -91,7 +93,10 @@ def cluster_series(
 
 
 def train_models(
-    series: DataFrame, out: Outputs, options: TrainingOptions = TrainingOptions()
+    series: DataFrame,
+    out: Outputs,
+    options: TrainingOptions = TrainingOptions(),
+    store: ModelStore | None = None,
 ) -> DataFrame:
     """Fit, evaluate and store a model per series, and return ``training_report``.
 
@@ -101,33 +106,35 @@ def train_models(
     """
     min_train_rows = N_FOLDS + 1 if options.n_candidates else 1
     data = TrainingSet.of(series, options.features, options.test_share, min_train_rows)
-    if options.n_candidates:
-        candidates = training.draw_candidates(options.n_candidates, options.trees.seed)
-        scores = out.write(
-            "tuning_scores", training.cross_validate(data, candidates, options.trees)
-        )
-        fits = training.refit_best(data, scores, candidates, options.trees)
-        choices = scores.where("is_best").select(
-            NAME, F.struct(*candidates[0]).alias("settings"), "cv_mse"
-        )
-    else:
-        fits = data.fit([Learner(data.features, options.trees)])
-        settings = (F.lit(value).alias(name) for name, value in options.trees._asdict().items())
-        trained = data.summary.where(F.col("status") == TRAINED)
-        choices = trained.select(NAME, F.struct(*settings).alias("settings"))
-
+    fits, settings = _tune(data, options, out) if options.n_candidates else _fit(
+        data, options.trees
+    )
     fits = materialize(fits, "fits")
+
     forecasts = data.forecasts(fits)
     test_rows = data.rows.where(~F.col("is_train")).join(forecasts, [NAME, "period"])
-    out.write(
-        "test_forecasts", test_rows.select(NAME, "period", "target", *data.features, "forecast")
-    )
-    report = out.report("training_report", data.evaluate(forecasts).join(choices, NAME, "left"))
+    test_rows = test_rows.select(NAME, "period", "target", *data.features, "forecast")
+    out.write("test_forecasts", test_rows)
+    report = out.report("training_report", data.evaluate(forecasts).join(settings, NAME, "left"))
     metadata = report.select(NAME, F.to_json(F.struct("*")).alias("metadata"))
-    model_store(out).save(fits.join(metadata, NAME))
+    (store or model_store(out)).save(fits.join(metadata, NAME, "left"))
     return report
 
 
+def _fit(data: TrainingSet, trees: TreeSettings) -> tuple[DataFrame, DataFrame]:
+    settings = F.struct(*(F.lit(value).alias(name) for name, value in trees._asdict().items()))
+    trained = data.summary.where(F.col("status") == TRAINED).select(NAME)
+    return data.fit([Learner(data.features, trees)]), trained.withColumn("settings", settings)
+
+
+def _tune(data: TrainingSet, options: TrainingOptions, out: Outputs) -> tuple[DataFrame, DataFrame]:
+    candidates = training.draw_candidates(options.n_candidates, options.trees.seed)
+    scores = out.write("tuning_scores", training.cross_validate(data, candidates, options.trees))
+    best = scores.where("is_best").withColumn("settings", F.struct(*candidates[0]))
+    fits = training.refit_best(data, scores, candidates, options.trees)
+    return fits, best.select(NAME, "settings", "cv_mse")
+
+
 def train_meters(
     reads: DataFrame,
     output_dir: str | None = None,
@@ -142,18 +149,30 @@ def train_meters(
 
 
 def train_missing(
-    reads: DataFrame, out: Outputs, options: TrainingOptions = TrainingOptions()
+    reads: DataFrame,
+    out: Outputs,
+    options: TrainingOptions = TrainingOptions(),
+    meters_per_wave: int = 1_000_000,
 ) -> DataFrame:
     """Train only the meters that the store has no model for, as after a stopped run.
 
-    Every meter gets a row: status ``kept`` with its ``kept_model_id``, or its training report.
+    Models are saved wave by wave, so another stop costs one wave at most. Every meter gets a row:
+    status ``kept`` with its ``kept_model_id``, or its line of a wave's training report.
     """
-    stored = model_store(out).ids().toDF("meter", "kept_model_id")
+    store = model_store(out)
+    stored = store.ids().toDF("meter", "kept_model_id")
     meters = materialize(reads.select("meter").distinct().join(stored, "meter", "left"), "meters")
     missing = meters.where(F.col("kept_model_id").isNull())
-    report = train_models(meter_series(reads, missing), out, options)
+    series, n_waves = meter_series(reads, missing), math.ceil(missing.count() / meters_per_wave)
+    waves = {"0": series}
+    if n_waves > 1:
+        waves = set_apart(series, F.pmod(F.crc32(F.col(NAME).cast("binary")), F.lit(n_waves)))
+    reports = stack(
+        train_models(wave, out.within(f"wave_{name}"), options, store)
+        for name, wave in waves.items()
+    )
     kept = meters.dropna().withColumnRenamed("meter", NAME).withColumn("status", F.lit("kept"))
-    return kept.unionByName(report, allowMissingColumns=True)
+    return kept.unionByName(reports, allowMissingColumns=True)
 
 
 def forecast_trained(

@@ -13,9 +13,11 @@ from wattspan.operators import evaluation
 from wattspan.operators.daily import DailyUsage
 from wattspan.operators.features import FeatureSpec, feature_table
 from wattspan.operators.forecasting import HORIZON, backtest, forecast_ahead, score_rows, uses_only
+from wattspan.operators.segments import representatives
 from wattspan.operators.splits import TEST_SHARE, apply_scalers, chronological_split, learn_scalers
 from wattspan.operators.training import NAME, as_series
 from wattspan.sources.outputs import Outputs
+from wattspan.sources.scratch import materialize
 
 AS_METER_DAYS = {NAME: "meter", "period": "day"}
 
@@ -83,6 +85,22 @@ def forecast_meters(usage: DailyUsage, models: DataFrame, horizon: int = HORIZON
     return forecast_ahead(series, models, horizon).withColumnsRenamed(AS_METER_DAYS)
 
 
+def example_forecasts(usage: DailyUsage, models: DataFrame, assignments: DataFrame) -> DataFrame:
+    """The test days and the days ahead of one example meter per cluster, for charts.
+
+    The example is the most typical of the cluster's meters whose model can be scored.
+    """
+    scorable = models.where(uses_only(FeatureSpec().names)).select(F.col(NAME).alias("meter"))
+    examples = representatives(usage, assignments.join(scorable, "meter", "left_semi"))
+    examples = materialize(examples.select("cluster", "meter"), "examples")
+    chosen = usage.only(examples).stored()
+    models = models.join(examples.select(F.col("meter").alias(NAME)), NAME, "left_semi")
+    tested = holdout_forecasts(chosen, models).withColumn("phase", F.lit("test"))
+    ahead = forecast_meters(chosen, models).withColumn("phase", F.lit("ahead"))
+    days = tested.unionByName(ahead, allowMissingColumns=True).join(examples, "meter")
+    return days.select("cluster", "meter", "day", "phase", "actual", "forecast")
+
+
 def backtest_errors(
     usage: DailyUsage, models: DataFrame, horizon: int = HORIZON, test_share: float = TEST_SHARE
 ) -> DataFrame:

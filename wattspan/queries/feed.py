@@ -35,6 +35,11 @@ def screen_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.screen(read_feed(spark, data_dir)).drop("n_null")
 
 
+def drop_dead_meters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed without the meters that only ever read 0, and otherwise untouched."""
+    return screening.drop_meters(read_feed(spark, data_dir), ["all_zero"])
+
+
 def approx_screen_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheaper screen for stuck meters, from sketches."""
     return screening.approx_screen(read_feed(spark, data_dir))

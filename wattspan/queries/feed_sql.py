@@ -62,6 +62,10 @@ DROP_DUPLICATE_SNAPSHOTS = f"WITH {SNAPSHOTS} SELECT * FROM snapshots"
 
 SCREEN_METERS = f"WITH {FEED} {verdicts('feed')}"
 
+DROP_DEAD_METERS = f"""
+WITH {FEED} SELECT * FROM feed WHERE meter IN (SELECT meter FROM feed WHERE kw IS DISTINCT FROM 0)
+"""
+
 FILL_GAPS = f"""
 WITH {FEED}
 SELECT reading_id, meter, ts,

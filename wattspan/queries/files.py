@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattspan.functions.fields import RAW_EXPORT
-from wattspan.operators.export_cleaning import inspect_files
+from wattspan.operators.export_cleaning import clock_changes, inspect_files
 from wattspan.plans import exports
 from wattspan.sources.dataset import read_feed, read_table, table_path
 from wattspan.sources.outputs import Outputs
@@ -29,6 +29,12 @@ def inspect_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspect_files(WideFiles(read_table(spark, data_dir, "export_lines"), RAW_EXPORT))
 
 
+def clock_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each export shows the skipped March hour as zeros and doubles the October one."""
+    files = WideFiles(read_table(spark, data_dir, "export_lines"), RAW_EXPORT)
+    return clock_changes(files.cells("kw"))
+
+
 def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports in kWh, without repeated snapshots, dead or stuck meters, or gaps."""
     return exports.clean_exports(read_table(spark, data_dir, "export_lines"), Outputs(spark))

@@ -66,6 +66,15 @@ FROM heads LEFT JOIN cells USING (file_name) LEFT JOIN top_gap USING (file_name)
 GROUP BY file_name
 """
 
+CLOCK_CHANGE_REPORT = f"""
+WITH {EXPORT_CELLS}
+SELECT file_name, ts::DATE AS day, count(value) FILTER (hour(ts) = 1) AS n_values,
+       count(*) FILTER (hour(ts) = 1 AND value = 0) AS n_zero,
+       avg(value) FILTER (hour(ts) = 1) / nullif(avg(value) FILTER (hour(ts) <> 1), 0) AS load_ratio
+FROM cells WHERE month(ts) IN (3, 10) AND dayofmonth(ts) >= 25 AND isodow(ts) = 7 AND hour(ts) <= 2
+GROUP BY ALL
+"""
+
 CLEAN_EXPORT = f"""
 WITH {EXPORT_CELLS},
 snapshots AS (

@@ -9,7 +9,7 @@ from wattspan.operators.activity import meter_activity
 from wattspan.operators.forecasting import HORIZON
 from wattspan.operators.profiling import level_and_volatility
 from wattspan.plans import deliveries, modelling, scoring
-from wattspan.queries.usage import daily_usage
+from wattspan.queries.usage import daily_usage, register_clusters
 from wattspan.sources.dataset import read_table
 from wattspan.sources.model_store import current_models, describe_models
 from wattspan.sources.outputs import Outputs
@@ -76,3 +76,9 @@ def recursive_forecast(spark: SparkSession, data_dir: str, horizon: int = HORIZO
 def recursive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each stored model's error grows over 30 days of feeding on its own forecasts."""
     return scoring.backtest_errors(daily_usage(spark, data_dir), saved_models(spark, data_dir))
+
+
+def cluster_example_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actuals against forecasts, and the month ahead, for a typical meter of each load group."""
+    usage, assignments = register_clusters(spark, data_dir)
+    return scoring.example_forecasts(usage, saved_models(spark, data_dir), assignments)

@@ -16,10 +16,8 @@ _ARRIVAL = {"readings": "received_at", "usage_history": "loaded_on"}
 
 
 def _backfill(spark: SparkSession, data_dir: str, table: str, job, **inputs) -> Outputs:
-    out = Outputs(spark)
-    replay_rows(
-        read_table(spark, data_dir, table), _ARRIVAL[table], partial(job, out=out, **inputs)
-    )
+    out, rows = Outputs(spark), read_table(spark, data_dir, table)
+    replay_rows(rows, _ARRIVAL[table], partial(job, out=out, **inputs))
     return out
 
 
@@ -56,6 +54,5 @@ def stream_activity_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's forecast for the day after the latest read, renewed as reads arrive."""
     job, models = history.track_next_day_forecasts, saved_models(spark, data_dir)
-    return _backfill(
-        spark, data_dir, "usage_history", job, models=models
-    ).read("next_day_forecasts")
+    out = _backfill(spark, data_dir, "usage_history", job, models=models)
+    return out.read("next_day_forecasts")

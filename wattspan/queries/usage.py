@@ -27,7 +27,7 @@ def daily_usage(spark: SparkSession, data_dir: str) -> DailyUsage:
     return DailyUsage.of(read_table(spark, data_dir, "usage_history"))
 
 
-def _register_clusters(spark: SparkSession, data_dir: str) -> tuple[DailyUsage, DataFrame]:
+def register_clusters(spark: SparkSession, data_dir: str) -> tuple[DailyUsage, DataFrame]:
     """The register's load groups as clusters of the active meters; inactive ones form -1."""
     usage = daily_usage(spark, data_dir)
     groups = read_table(spark, data_dir, "meters").withColumnRenamed("load_group", "cluster")
@@ -107,6 +107,11 @@ def inactive_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.spikes(activity.with_status(daily_usage(spark, data_dir), MOSTLY_INACTIVE))
 
 
+def meter_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each meter was first and last used, and how often it was idle in between."""
+    return activity.lifetimes(daily_usage(spark, data_dir))
+
+
 def attach_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register's load groups with each meter's activity status."""
     register = read_table(spark, data_dir, "meters").select("meter", "load_group")
@@ -155,25 +160,25 @@ def cluster_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meters of each load group as a numbered list, the inactive ones as cluster -1."""
-    return segments.numbered_members(_register_clusters(spark, data_dir)[1], "cluster")
+    return segments.numbered_members(register_clusters(spark, data_dir)[1], "cluster")
 
 
 def cluster_mean_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean daily energy of each load group's meters."""
-    return segments.mean_series(*_register_clusters(spark, data_dir)).drop("label")
+    return segments.mean_series(*register_clusters(spark, data_dir)).drop("label")
 
 
 def cluster_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load groups' mean energy with days as rows and groups as columns."""
-    usage, assignments = _register_clusters(spark, data_dir)
+    usage, assignments = register_clusters(spark, data_dir)
     return segments.days_by_clusters(segments.mean_series(usage, assignments), usage, LOAD_GROUPS)
 
 
 def cluster_overall_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load group's label, size and mean daily energy over the whole history."""
-    return segments.overall_means(segments.mean_series(*_register_clusters(spark, data_dir)))
+    return segments.overall_means(segments.mean_series(*register_clusters(spark, data_dir)))
 
 
 def cluster_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most typical meter of each load group."""
-    return segments.representatives(*_register_clusters(spark, data_dir))
+    return segments.representatives(*register_clusters(spark, data_dir))

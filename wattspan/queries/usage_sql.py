@@ -127,6 +127,18 @@ SELECT meter, count(*) FILTER (kwh <> 0) AS active_days, sum(kwh) AS total_kwh,
 FROM daily JOIN activity USING (meter) WHERE status = 'MI' GROUP BY meter
 """
 
+METER_LIFETIMES = f"""
+WITH {DAILY},
+ends AS (
+    SELECT meter, min(day) AS first_use, max(day) AS last_use
+    FROM daily WHERE kwh <> 0 GROUP BY meter)
+SELECT meter, first_use, last_use, sum((day < first_use)::INT)::INT AS days_before,
+       sum((day > last_use)::INT)::INT AS days_after,
+       (sum((kwh = 0)::INT) FILTER (day BETWEEN first_use AND last_use))::INT AS idle_days,
+       avg((kwh = 0)::INT) FILTER (day BETWEEN first_use AND last_use) AS idle_share
+FROM daily LEFT JOIN ends USING (meter) GROUP BY ALL
+"""
+
 ATTACH_STATUS = f"""
 WITH {ACTIVITY} SELECT meter, load_group, status FROM meters LEFT JOIN activity USING (meter)
 """

@@ -19,15 +19,6 @@ class Folder:
         found = self._files.globStatus(self._child(pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
-    def first_file(self) -> str | None:
-        """The name of one data file at any depth."""
-        found = self._files.listFiles(self._path, True)
-        while found.hasNext():
-            name = found.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                return name
-        return None
-
     def contains(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

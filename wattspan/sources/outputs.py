@@ -27,6 +27,9 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def within(self, name: str) -> Outputs:
+        return Outputs(self.spark, self.path(name))
+
     def table(self, name: str, partition: Column | None = None) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), partition)
 

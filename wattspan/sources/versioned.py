@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattspan.sources.files import Folder
-from wattspan.sources.scratch import PARQUET_OPTIONS
+from wattspan.sources.scratch import PARQUET_OPTIONS, scratch_folder
 
 _WHOLE = "all"
 
@@ -162,6 +162,13 @@ class VersionedTable:
         return {name.removeprefix("part="): f"{folder}/{name}" for name in written}
 
 
+def set_apart(rows: DataFrame, part: Column) -> dict[str, DataFrame]:
+    """The rows of each value of ``part``, split in one pass so that no part scans the others."""
+    staged = VersionedTable(rows.sparkSession, scratch_folder(rows.sparkSession, "parts"), part)
+    staged.replace(rows)
+    return {name: staged.read([name]) for name in staged.partitions()}
+
+
 def _holds(state: dict, batch: str | int | None) -> bool:
     if isinstance(batch, int):
         return batch <= state.get("last_batch", -1)
