@@ -10,7 +10,7 @@ from tests.odd_fleet import EXPORT_FILES
 from tests.support import assert_same, sql_result, write_files
 from wattspan.plans import deliveries
 from wattspan.queries import features_sql, feed_sql, files_sql, streams_sql, usage_sql
-from wattspan.queries.stored_models import saved_models
+from wattspan.queries.shared import saved_models
 from wattspan.sources.dataset import read_feed, read_table
 from wattspan.streaming import feed, history
 

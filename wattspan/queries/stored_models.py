@@ -9,16 +9,12 @@ from wattspan.operators.activity import meter_activity
 from wattspan.operators.forecasting import HORIZON
 from wattspan.operators.profiling import level_and_volatility
 from wattspan.plans import deliveries, modelling, scoring
-from wattspan.queries.usage import daily_usage, register_clusters
+from wattspan.queries.shared import daily_usage, load_group_clusters, saved_models
 from wattspan.sources.dataset import read_table
-from wattspan.sources.model_store import current_models, describe_models
+from wattspan.sources.model_store import describe_models
 from wattspan.sources.outputs import Outputs
 
 
-def saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_models(read_table(spark, data_dir, "saved_models"))
-
-
 def _test_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.holdout_forecasts(daily_usage(spark, data_dir), saved_models(spark, data_dir))
 
@@ -80,5 +76,5 @@ def recursive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_example_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actuals against forecasts, and the month ahead, for a typical meter of each load group."""
-    usage, assignments = register_clusters(spark, data_dir)
+    usage, assignments = load_group_clusters(spark, data_dir)
     return scoring.example_forecasts(usage, saved_models(spark, data_dir), assignments)

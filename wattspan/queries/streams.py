@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattspan.queries.stored_models import saved_models
+from wattspan.queries.shared import saved_models
 from wattspan.sources.dataset import read_table
 from wattspan.sources.outputs import Outputs
 from wattspan.streaming import feed, history

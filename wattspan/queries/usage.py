@@ -5,8 +5,6 @@ A meter's daily totals cover every date of the whole history, and a day without
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,26 +13,14 @@ from wattspan.operators.activity import MOSTLY_ACTIVE, MOSTLY_INACTIVE
 from wattspan.operators.daily import DailyUsage
 from wattspan.operators.features import moving_averages
 from wattspan.plans import deliveries, fleet_reports
+from wattspan.queries.shared import INITIAL_LOAD_BEFORE, daily_usage, load_group_clusters
 from wattspan.sources.dataset import read_table
 from wattspan.sources.outputs import Outputs
 from wattspan.sources.scratch import materialize
 
-INITIAL_LOAD_BEFORE = date(2024, 1, 1)
 LOAD_GROUPS = range(5)
 
 
-def daily_usage(spark: SparkSession, data_dir: str) -> DailyUsage:
-    return DailyUsage.of(read_table(spark, data_dir, "usage_history"))
-
-
-def register_clusters(spark: SparkSession, data_dir: str) -> tuple[DailyUsage, DataFrame]:
-    """The register's load groups as clusters of the active meters; inactive ones form -1."""
-    usage = daily_usage(spark, data_dir)
-    groups = read_table(spark, data_dir, "meters").withColumnRenamed("load_group", "cluster")
-    assignments = clustering.with_inactive(activity.meter_activity(usage), groups)
-    return usage, materialize(assignments, "assignments")
-
-
 def select_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily totals of the meters that the register marks as watched."""
     usage = daily_usage(spark, data_dir)
@@ -160,25 +146,25 @@ def cluster_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meters of each load group as a numbered list, the inactive ones as cluster -1."""
-    return segments.numbered_members(register_clusters(spark, data_dir)[1], "cluster")
+    return segments.numbered_members(load_group_clusters(spark, data_dir)[1], "cluster")
 
 
 def cluster_mean_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean daily energy of each load group's meters."""
-    return segments.mean_series(*register_clusters(spark, data_dir)).drop("label")
+    return segments.mean_series(*load_group_clusters(spark, data_dir)).drop("label")
 
 
 def cluster_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load groups' mean energy with days as rows and groups as columns."""
-    usage, assignments = register_clusters(spark, data_dir)
+    usage, assignments = load_group_clusters(spark, data_dir)
     return segments.days_by_clusters(segments.mean_series(usage, assignments), usage, LOAD_GROUPS)
 
 
 def cluster_overall_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load group's label, size and mean daily energy over the whole history."""
-    return segments.overall_means(segments.mean_series(*register_clusters(spark, data_dir)))
+    return segments.overall_means(segments.mean_series(*load_group_clusters(spark, data_dir)))
 
 
 def cluster_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most typical meter of each load group."""
-    return segments.representatives(*register_clusters(spark, data_dir))
+    return segments.representatives(*load_group_clusters(spark, data_dir))
