@@ -61,6 +61,23 @@ def test_sketch_screen_keeps_its_error_bounds(spark, long_meters):
     assert {row[0] for row in screened if row[-1]} == {"stuck", "mostly null", "blank", "single"}
 
 
+@pytest.mark.parametrize("share", [0.3, 0.8, 0.99, 1.0])
+def test_bounding_by_hash_bits_gives_the_exact_verdicts(spark, share):
+    draw = random.Random(share)
+    meters = {
+        f"{n_top} {top} {variety}": [top] * n_top + [
+            draw.choice([None, *range(variety)]) for _ in range(100 - n_top)
+        ]
+        for n_top in (0, 29, 30, 50, 79, 80, 98, 99, 100)
+        for top in (None, -0.0, 7.5)
+        for variety in (1, 2, 1000)
+    }
+    cells = as_rows(spark, meters)
+    quick = screening.verdicts_only(cells, ["meter"], lambda some: cells.join(some, "meter"), share)
+    exact = screening.screen(cells, stuck_share=share)
+    assert tuples(quick, "meter", "verdict") == tuples(exact, "meter", "verdict")
+
+
 def test_sketches_read_nan_as_missing(spark, odd_dir):
     blank = F.col("meter") == "blank"
     assert feed.approx_describe_meters(spark, odd_dir).where(blank).first().n == 0

@@ -1,13 +1,14 @@
 """Reading, converting, cleaning and writing wide text files."""
 
 import csv
+import random
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
-from tests.odd_fleet import AWKWARD_NAME, EXPORT_FILES, PANEL_FILES, numbered
+from tests.odd_fleet import AWKWARD_NAME, EXPORT_FILES, PANEL_FILES, numbered, write_tables
 from tests.support import assert_same, at, frame, sql_result, tuples, write_files
 from wattspan.functions.fields import COMMA_CSV, RAW_EXPORT
 from wattspan.operators.feed_cleaning import CleaningRules
@@ -50,6 +51,27 @@ def test_decimal_commas_and_empty_cells(spark):
     ]
 
 
+def test_random_lines_are_read_as_sql_reads_them(spark, tmp_path):
+    # Deliberately corrupted text: tidy lines, and lines that miss being tidy by one character.
+    draw = random.Random(6)
+    pieces = ["1", "23", "0", ",", ",5", "e", "E-2", "-", "+", " ", '"', "\r", ".", "d", "\t"]
+
+    def cell() -> str:
+        return "".join(draw.choices(pieces, [30, 30, 9, 2, 9] + [1] * 10, k=draw.randrange(4)))
+
+    body = [
+        ";".join(["2024-01-01 00:00:00", *(cell() for _ in range(draw.choice([2, 3, 3, 3, 4])))])
+        for _ in range(3000)
+    ]
+    wide = ["t" + "".join(f";m{n}" for n in range(20_000)), "2024-01-01 00:00:00" + ";1,5" * 20_000]
+    data_dir = write_tables(
+        {"export_lines": numbered({"f": ["t;a;b;c", *body], "wide": wide})}, tmp_path
+    )
+    for name in ("convert_export", "export_rejects", "inspect_export", "clean_export"):
+        expected = sql_result(getattr(files_sql, name.upper()), data_dir)
+        assert_same(getattr(files, name)(spark, data_dir), expected)
+
+
 def test_time_column_by_name(spark):
     lines = lines_of(spark, {"f": ["m1,when,m2", "1,2020-01-01 00:15:00,x", "2"]})
     wide = WideFiles(lines, replace(COMMA_CSV, time_column="when"))
