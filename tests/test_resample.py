@@ -1,5 +1,6 @@
 """Calendar periods and selections."""
 
+import math
 import random
 from datetime import date, timedelta
 
@@ -57,6 +58,17 @@ def test_unknown_frequencies_are_refused(code):
         frequency(code)
 
 
+def test_sums_do_not_depend_on_the_order_of_rows(spark):
+    draw = random.Random(3)
+    values = [draw.choice([1, 1, -1]) * draw.lognormvariate(0, 4) for _ in range(5000)]
+    sums = set()
+    for n_partitions in (1, 3, 8):
+        draw.shuffle(values)
+        reads = frame(spark, [("m", at("2024-01-01"), value) for value in values], READS)
+        sums.add(resample(reads.repartition(n_partitions), "D", "kwh", None).first()["sum"])
+    assert list(sums) == [pytest.approx(math.fsum(values), rel=1e-15)]
+
+
 def test_rollups_fill_gaps_and_report_their_shapes(spark, out):
     usage = DailyUsage.of(frame(spark, LEAP_GAP, READS))
     assert tuples(write_rollups(usage, out, ["D", "M"]), "freq", "period", "kwh") == [

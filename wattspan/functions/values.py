@@ -24,6 +24,22 @@ def from_log_scale(score: Column) -> Column:
     return F.expm1(score)
 
 
+def repeatable_sum(value: Column) -> Column:
+    """Aggregate: a sum that is the same to the last bit in whatever order the rows come.
+
+    Boosting turns a change in the last bit into a different model. So each value is split into a
+    multiple of 2**-20 and a fine remainder, and both add up exactly for totals below 8e9.
+    """
+    coarse = _snap(value, 2.0**-20)
+    return F.sum(coarse) + F.sum(_snap(value - coarse, 2.0**-55))
+
+
+def _snap(value: Column, step: float) -> Column:
+    """Round to a multiple of ``step`` by adding a number whose last bit is worth that much."""
+    large = 1.5 * 2.0**52 * step
+    return (value + large) - large
+
+
 def varies(value: Column) -> Column:
     """Aggregate: whether two non-null values differ. Unlike a variance, free of rounding."""
     return F.coalesce(F.min(value) < F.max(value), F.lit(False))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattspan.functions.periods import Days, Frequency, Seconds, frequency
+from wattspan.functions.values import repeatable_sum
 
 SLOT = "slot"
 METHODS = ("sum", "mean")
@@ -99,7 +100,7 @@ def resample(
     """Per series and period: ``sum`` (0 if empty), ``mean`` (null if empty) and ``n_values``."""
     periods = frequency(freq, span and span.first_day)
     buckets = rows.groupBy(*keys, periods.slot(F.col(time)).alias(SLOT)).agg(
-        F.sum(value).alias("sum"), F.count(value).alias("n_values")
+        repeatable_sum(F.col(value)).alias("sum"), F.count(value).alias("n_values")
     )
     return fill_calendar(buckets, keys, periods, span, label).select(
         *keys,

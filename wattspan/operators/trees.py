@@ -3,10 +3,14 @@
 Gradient boosting (Friedman 2001) on binned features, keeping the best splits first (Ke et al.
 2017), and bagging (Breiman 2001). One series has too few rows to keep NumPy busy, so the series
 of a task grow their trees side by side. No series' model depends on its companions.
+
+A *cell* numbers one bin of one feature, and a *cut* sends the rows up to that cell to the left.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -51,24 +55,23 @@ class Trees(NamedTuple):
         return self.base_score + self.value[node].reshape(len(x), len(self.roots)).sum(axis=1)
 
 
-def fit_trees(inputs: list[np.ndarray], labels: list[np.ndarray], settings: TreeSettings):
+def fit_trees(
+    inputs: Sequence[np.ndarray], labels: Sequence[np.ndarray], settings: TreeSettings
+) -> list[Trees]:
     """Fit one squared-error model to each pair of feature matrix and label vector."""
     # Once it has freed a block this large, the allocator keeps scratch memory instead of returning
     # it to the system after every level of every tree.
     np.empty(30 << 20, np.uint8)
 
-    edges = np.array([[_bin_edges(column, settings.n_bins) for column in x.T] for x in inputs])
-    bins = np.vstack(
-        [np.column_stack(list(map(np.searchsorted, e, x.T))) for e, x in zip(edges, inputs)]
-    )
+    n_features, n_bins = inputs[0].shape[1], settings.n_bins
+    edges = np.array([[_bin_edges(column, n_bins) for column in x.T] for x in inputs])
+    binned = [np.column_stack(list(map(np.searchsorted, e, x.T))) for e, x in zip(edges, inputs)]
+    bins = np.vstack(binned).astype(np.min_scalar_type(n_features * n_bins))
     sizes = [len(y) for y in labels]
     series = np.repeat(np.arange(len(sizes)), sizes)
     base_scores = np.array([y.mean() for y in labels])
     residual = np.concatenate(labels) - base_scores[series]
 
-    n_features = bins.shape[1]
-    narrow = np.min_scalar_type(n_features * settings.n_bins)
-    bins = bins.astype(narrow)
     n_used = max(1, round(settings.feature_share * n_features))
     feature_draws = np.random.default_rng(settings.seed)
     row_draws = [np.random.default_rng(settings.seed) for _ in sizes]
@@ -77,27 +80,29 @@ def fit_trees(inputs: list[np.ndarray], labels: list[np.ndarray], settings: Tree
     for tree_no in range(settings.n_trees):
         if tree_no == 0 or n_used < n_features:
             used = np.sort(feature_draws.permutation(n_features)[:n_used])
-            cells = bins.take(used, axis=1) + np.arange(n_used, dtype=narrow) * settings.n_bins
+            cells = bins.take(used, axis=1) + np.arange(n_used, dtype=bins.dtype) * n_bins
         if settings.bagged:
             drawn = [draws.integers(n, size=n) for draws, n in zip(row_draws, sizes)]
             rows = first_row + np.concatenate(drawn)
-            owner, cut, child, value, _ = _grow(cells[rows], series, residual[rows], settings)
-            value /= settings.n_trees
+            owner, cut, child, leaf = _grow(cells[rows], series, residual[rows], settings)
+            value = _leaf_values(leaf, residual[rows], len(cut), settings) / settings.n_trees
         else:
-            owner, cut, child, value, leaf = _grow(cells, series, residual, settings)
-            value *= settings.learning_rate
+            owner, cut, child, leaf = _grow(cells, series, residual, settings)
+            value = _leaf_values(leaf, residual, len(cut), settings) * settings.learning_rate
             residual -= value[leaf]
-        feature = np.where(cut < 0, -1, used[cut // settings.n_bins])
-        reach = child - np.arange(len(child))
-        grown.append((owner, np.full(len(cut), tree_no), feature, cut, reach, value))
+        feature = np.where(cut < 0, -1, used[cut // n_bins])
+        threshold, to_child = edges[owner, feature, cut % n_bins], child - np.arange(len(cut))
+        grown.append((owner, np.full(len(cut), tree_no), feature, threshold, to_child, value))
+    return _by_series(base_scores, *map(np.concatenate, zip(*grown)))
+
 
-    owner, tree, feature, cut, reach, value = map(np.concatenate, zip(*grown))
-    threshold = edges[owner, feature, cut % settings.n_bins]
+def _by_series(base_scores, owner, tree, feature, threshold, to_child, value) -> list[Trees]:
+    """Sort the nodes that grew side by side into one model per series."""
     models = []
     for number, base_score in enumerate(base_scores):
         own = np.flatnonzero(owner == number)
-        left = np.searchsorted(own, own + reach[own])
-        roots = np.searchsorted(tree[own], np.arange(settings.n_trees))
+        left = np.searchsorted(own, own + to_child[own])
+        roots = np.searchsorted(tree[own], np.arange(tree[-1] + 1))
         splits = (tree[own], feature[own], threshold[own], left, left + 1)
         models.append(Trees(base_score, *splits, value[own], roots))
     return models
@@ -119,66 +124,75 @@ def _bin_edges(column: np.ndarray, n_bins: int) -> np.ndarray:
 def _grow(cells, series, residual, settings):
     """Grow one tree per series, level by level, and keep the splits a best-first search takes.
 
-    Returns each node's series, cut (-1 for a leaf), left child and value, and each row's leaf.
+    Returns each node's series, cut (-1 for a leaf) and left child, and each row's leaf. The right
+    child follows the left one. A split's priority is the least gain on the path down to it.
     """
     n_nodes = series[-1] + 1
     room = n_nodes + 2 * (len(series) // settings.min_leaf_rows)
+    # The roots come first, and each is its own parent.
     owner, parent, cut, child = np.tile(np.arange(room), (4, 1))
-    priority = np.zeros(room)
-    priority[:n_nodes] = np.inf
+    priority = np.where(np.arange(room) < n_nodes, np.inf, 0)
 
     # One histogram carries two sums: its whole part counts rows, its fraction adds residuals.
     unit = 4 * np.bincount(series, np.abs(residual)) + 1e-12
     weight = 1 + residual / unit[series]
-    n_features = cells.shape[1]
-    width = n_features * settings.n_bins
-
-    def left_sums(rows, slot, n_slots):
-        index = cells.take(rows, axis=0).astype(np.intp)
-        index += (slot * width)[:, None]
-        sums = np.bincount(index.ravel(), weight[rows].repeat(n_features), n_slots * width)
-        return sums.reshape(-1, settings.n_bins).cumsum(axis=1).reshape(n_slots, width)
 
-    node_of_row, rows, slot = series.copy(), np.arange(len(series)), series
-    nodes, sums, depth = np.arange(n_nodes), left_sums(rows, slot, n_nodes), 0
-    while True:
+    # ``nodes`` may still split, ``rows`` lie in one of them, and ``slot`` says in which.
+    nodes, rows, slot = np.arange(n_nodes), np.arange(len(series)), series
+    sums, node_of_row = _left_sums(cells, weight, rows, slot, n_nodes, settings), series.copy()
+    for depth in count(1):
         gain, best, sizes = _best_cuts(sums, settings.l1 / unit[owner[nodes]], settings)
         priority[nodes] = np.minimum(gain, priority[parent[nodes]])
         _keep_best(priority[:n_nodes], owner[:n_nodes], settings.max_leaves - 1)
         splits = priority[nodes] > 0
         parents = nodes[splits]
-        cut[nodes], child[parents] = best, n_nodes + 2 * np.arange(len(parents))
-        born = slice(n_nodes, n_nodes := n_nodes + 2 * len(parents))
+        born = np.arange(n_nodes, n_nodes + 2 * len(parents))
+        cut[nodes], child[parents] = best, born[::2]
         parent[born], owner[born] = parents.repeat(2), owner[parents].repeat(2)
+        n_nodes += len(born)
 
-        tested = cells.take(rows * n_features + (best // settings.n_bins)[slot])
+        # The node in slot s has the sides 2s and 2s + 1.
+        tested = cells.take(rows * cells.shape[1] + (best // settings.n_bins)[slot])
         side = 2 * slot + (tested > best[slot])
         reached = np.where(splits[:, None], child[nodes, None] + (0, 1), nodes[:, None]).ravel()
         node_of_row[rows] = reached[side]
         is_open = splits[:, None] & (sizes >= 2 * settings.min_leaf_rows)
-        depth += 1
         if depth == settings.max_depth or not is_open.any():
             break
 
         # Only the smaller child is counted; the larger one is its parent minus its sibling.
         carried = np.flatnonzero(is_open.any(axis=1))
         smaller = 2 * carried + sizes[carried].argmin(axis=1)
-        small_sums = left_sums(*_rows_on(smaller, rows, side, len(reached)), len(smaller))
-        both = is_open.ravel()[smaller]
-        sums = np.concatenate([sums[carried] - small_sums, small_sums[both]])
-        opened = np.concatenate([smaller ^ 1, smaller[both]])
+        counted = _rows_on(smaller, rows, side, len(reached))
+        small_sums = _left_sums(cells, weight, *counted, len(smaller), settings)
+        both_open = is_open.ravel()[smaller]
+        sums = np.concatenate([sums[carried] - small_sums, small_sums[both_open]])
+        opened = np.concatenate([smaller ^ 1, smaller[both_open]])
         nodes, (rows, slot) = reached[opened], _rows_on(opened, rows, side, len(reached))
 
-    is_split = priority[:n_nodes] > 0
-    exists = is_split[parent[:n_nodes]]
-    exists[: series[-1] + 1] = True
-    while (undone := ~exists[node_of_row]).any():
-        node_of_row[undone] = parent[node_of_row[undone]]
-    kept, position = np.flatnonzero(exists), exists.cumsum() - 1
-    leaf = position[node_of_row]
-    total = _shrink(np.bincount(leaf, residual, len(kept)), settings.l1)
-    value = total / np.maximum(np.bincount(leaf, minlength=len(kept)) + settings.l2, 1)
-    return owner[kept], np.where(is_split[kept], cut[kept], -1), position[child[kept]], value, leaf
+    # Rows below a split that better ones displaced climb back to the nearest node that remains.
+    is_split, parent = priority[:n_nodes] > 0, parent[:n_nodes]
+    remains = is_split[parent] | (parent == np.arange(n_nodes))
+    while (stranded := ~remains[node_of_row]).any():
+        node_of_row[stranded] = parent[node_of_row[stranded]]
+    kept, position = np.flatnonzero(remains), remains.cumsum() - 1
+    cut = np.where(is_split[kept], cut[kept], -1)
+    return owner[kept], cut, position[child[kept]], position[node_of_row]
+
+
+def _left_sums(cells, weight, rows, slot, n_slots, settings):
+    """For each slot and cut, the total weight of the rows that would go left."""
+    n_features = cells.shape[1]
+    width = n_features * settings.n_bins
+    index = cells.take(rows, axis=0).astype(np.intp)
+    index += (slot * width)[:, None]
+    histogram = np.bincount(index.ravel(), weight[rows].repeat(n_features), n_slots * width)
+    return histogram.reshape(-1, settings.n_bins).cumsum(axis=1).reshape(n_slots, width)
+
+
+def _leaf_values(leaf, residual, n_nodes, settings):
+    total = _shrink(np.bincount(leaf, residual, n_nodes), settings.l1)
+    return total / np.maximum(np.bincount(leaf, minlength=n_nodes) + settings.l2, 1)
 
 
 def _best_cuts(sums, l1, settings):

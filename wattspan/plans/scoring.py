@@ -1,4 +1,4 @@
-"""Jobs that apply stored models to meters' daily totals and judge the results."""
+"""Jobs that apply stored models to meters' daily totals and measure their errors."""
 
 from __future__ import annotations
 
