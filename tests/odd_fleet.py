@@ -100,7 +100,7 @@ def numbered(files: dict[str, list[str]]) -> list[tuple]:
     return [(name, n, text) for name, lines in files.items() for n, text in enumerate(lines, 1)]
 
 
-# Deliberately corrupted export text.
+# Deliberately corrupted export text, made up for the tests.
 EXPORT_FILES = {
     "week 13+ä%.txt": [
         '\N{BYTE ORDER MARK}"";"north, 1";" south ";"dead";"stuck"\r',
@@ -126,7 +126,7 @@ EXPORT_FILES = {
     "one line.txt": ["DateTime;single", "2024-01-01 00:00:00;5"],
 }
 
-# Deliberately corrupted comma files.
+# Deliberately corrupted comma files, made up for the tests.
 PANEL_FILES = {
     "gappy.csv": [
         "DateTime,p1,p2",

@@ -58,6 +58,20 @@ def test_trained_models_serve_batch_and_stream_alike(spark, odd_dir, out, tmp_pa
     assert_same(live.read("next_day_forecasts"), out.read("meter_forecasts").drop("step"))
 
 
+def test_the_whole_study_runs_from_one_raw_export(out, tmp_path):
+    lines = [
+        f"{day} 12:00:00;{40 + day.weekday()},{n:03};{400 + n};{n % 5 // 4};0"
+        for n, day in enumerate(days_from("2022-01-01", 450))
+    ]
+    raw = write_files(tmp_path / "raw", {"export.txt": [";small;large;idle;dead", *lines]})
+    main(["full-study", raw, out.folder, "--candidates", "1"])
+    segments = tuples(out.within("segmentation").read("assignments"), "meter", "cluster")
+    assert segments == [("idle", -1), ("large", 1), ("small", 0)]
+    errors = tuples(out.within("forecasting").read("meter_errors"), "meter", "band_label")
+    assert errors == [("idle", "70–80%"), ("large", "0–10%"), ("small", "0–10%")]
+    assert out.within("forecasting").read("forecasts").count() == 3 * 30
+
+
 def test_a_stream_that_needs_a_lookup_says_so(capsys):
     with pytest.raises(SystemExit):
         main(["stream", "in", "out", "--kind", "group-load"])

@@ -19,7 +19,7 @@ from wattspan.sources.inputs import read_input
 from wattspan.sources.wide_csv import WideCsv
 from wattspan.sources.wide_files import WideFiles
 
-# One meter for each cleaning rule; the third line repeats the second.
+# Made up for the tests: one meter for each cleaning rule; the third line repeats the second.
 DIRTY = [
     "DateTime;good;gappy;zero;zero_null;const;near",
     "2020-01-01 00:15:00;4;;0;0;7;1",
@@ -52,7 +52,7 @@ def test_decimal_commas_and_empty_cells(spark):
 
 
 def test_random_lines_are_read_as_sql_reads_them(spark, tmp_path):
-    # Deliberately corrupted text: tidy lines, and lines that miss being tidy by one character.
+    # Text made up for the test: tidy lines, and lines corrupted by a character or two.
     draw = random.Random(6)
     pieces = ["1", "23", "0", ",", ",5", "e", "E-2", "-", "+", " ", '"', "\r", ".", "d", "\t"]
 
@@ -221,3 +221,7 @@ def test_exported_feed_survives_the_round_trip(spark, out, monkeypatch):
         (name, str(place // 3 + 1), place % 3 + 1) for place, name in enumerate(names)
     ]
     assert tuples(read_back.select("row_no", "ts").distinct()) == list(enumerate(times, 1))
+
+
+def test_an_empty_feed_exports_no_files(spark, tmp_path):
+    assert files.write_panel_csv(spark, write_tables({"readings": []}, tmp_path)).collect() == []

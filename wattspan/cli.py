@@ -218,8 +218,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(predict, reads).add_argument("--horizon", type=int, default=HORIZON)
 
     command = add(full_study, raw)
-    command.add_argument("--reads", required=True, help=reads)
-    command.add_argument("--panels", required=True, help="the wide comma files to model")
+    command.add_argument("--reads", help="reads to study instead of the cleaned exports")
+    command.add_argument("--panels", help="wide comma files to model instead of those reads")
     command.add_argument("--candidates", type=int, default=25)
 
     command = add(stream, "the folder in which files arrive")

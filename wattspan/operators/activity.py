@@ -10,10 +10,25 @@ from wattspan.operators.daily import DailyUsage
 from wattspan.operators.selection import first_rows
 from wattspan.operators.skew import join_per_key
 
+# The two statuses, and the share of zero days from which a meter is mostly inactive.
 MOSTLY_ACTIVE = "MA"
 MOSTLY_INACTIVE = "MI"
 INACTIVE_SHARE = 0.5
-N_BANDS = 10
+
+# The labels of bands 1 to 10 of the share of zero days. A band includes its upper edge.
+BAND_LABELS = (
+    "0–10%",
+    "10–20%",
+    "20–30%",
+    "30–40%",
+    "40–50%",
+    "50–60%",
+    "60–70%",
+    "70–80%",
+    "80–90%",
+    "90–100%",
+)
+N_BANDS = len(BAND_LABELS)
 
 
 def meter_activity(usage: DailyUsage, inactive_share: float = INACTIVE_SHARE) -> DataFrame:
@@ -43,8 +58,7 @@ def activity_from_counts(counts: DataFrame, inactive_share: float = INACTIVE_SHA
 
 
 def band_label(band: Column) -> Column:
-    width = 100 // N_BANDS
-    return F.format_string("%d–%d%%", (band - 1) * width, band * width)
+    return F.get(F.lit(list(BAND_LABELS)), band - 1)
 
 
 def all_bands(spark: SparkSession) -> DataFrame:

@@ -25,6 +25,7 @@ class FeatureSpec:
     answer from them. With ``causal`` they end one row earlier, as they must when forecasting.
     """
 
+    # The standard lags, frame lengths and differences, in periods.
     lags: Sequence[int] = (1, 2, 3, 7, 14, 30, 365)
     frames: Sequence[int] = (7, 14, 30, 90)
     diffs: Sequence[int] = (1, 7, 30)
