@@ -24,6 +24,7 @@ from wattspan.sources.scratch import materialize
 INACTIVE_CLUSTER = -1
 SEED = 42
 N_STARTS = 5
+_MIN_TASKS = 4
 _METERS_PER_TASK = 100_000
 
 
@@ -42,7 +43,7 @@ def kmeans(points: DataFrame, coordinates: str, n_clusters: int, seed: int = SEE
         return points.withColumn("cluster", F.lit(0))
 
     vectors = points.withColumn("features", array_to_vector(F.col(coordinates)))
-    laid_out = vectors.repartition(1 + n_points // _METERS_PER_TASK, "meter")
+    laid_out = vectors.repartition(_MIN_TASKS + n_points // _METERS_PER_TASK, "meter")
     laid_out = laid_out.sortWithinPartitions("meter").select("features")
 
     def fit(start: int) -> KMeansModel:

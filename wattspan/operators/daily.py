@@ -20,15 +20,18 @@ class DailyUsage:
     """``totals`` has ``meter``, ``day`` and ``kwh`` for the days with reads.
 
     Every other day of ``span`` counts as 0. Analyses that only add or count work on ``totals``
-    and allow for those days by arithmetic; ``dense`` spells them out.
+    and allow for those days by arithmetic; ``dense`` spells them out. ``reads`` are the rows
+    behind ``totals``, if these aren't stored.
     """
 
     totals: DataFrame
     span: Span
+    reads: DataFrame | None = None
 
     @classmethod
     def of(cls, reads: DataFrame, value: str = "kwh", time: str = "ts") -> DailyUsage:
-        return cls(daily_totals(reads, value, time), Span.of(reads, time))
+        dated = reads.select("meter", F.col(time).cast("date"), value).toDF("meter", "day", "kwh")
+        return cls(daily_totals(dated, time="day"), Span.of(reads, time), dated)
 
     @property
     def n_days(self) -> Column:
@@ -43,13 +46,17 @@ class DailyUsage:
 
     def since(self, day: date) -> DailyUsage:
         """Cut off the days before ``day``. A meter that has been silent since then stays, as 0."""
-        reads = self.totals.repartition("meter").select(
+        source = self.totals.repartition("meter") if self.reads is None else self.reads
+        reads = source.select(
             "meter",
             F.greatest("day", F.lit(day)).alias("day"),
             F.when(F.col("day") >= day, F.col("kwh")).alias("kwh"),
         )
         return DailyUsage(daily_totals(reads, time="day"), self.span.since(day))
 
+    def last_days(self, n: int) -> DailyUsage:
+        return self if n >= self.span.n_days else self.since(self.span.last_day - timedelta(n - 1))
+
     def stored(self) -> DailyUsage:
         """Compute the totals once, for a job that reads them several times."""
         return DailyUsage(materialize(self.totals, "daily"), self.span)
@@ -65,8 +72,8 @@ class DailyUsage:
         return filled.select("meter", "day", F.coalesce("kwh", F.lit(0.0)).alias(name))
 
 
-def daily_totals(reads: DataFrame, value: str = "kwh", time: str = "ts") -> DataFrame:
+def daily_totals(reads: DataFrame, time: str = "ts") -> DataFrame:
     """Energy per meter and date with reads. Partial sums absorb a heavy meter."""
     return reads.groupBy("meter", F.col(time).cast("date").alias("day")).agg(
-        F.coalesce(F.sum(value), F.lit(0.0)).alias("kwh")
+        F.coalesce(F.sum("kwh"), F.lit(0.0)).alias("kwh")
     )

@@ -128,7 +128,8 @@ def roll_up(
 
     Once the days have no gaps, neither have the periods that they fall into.
     """
-    calendars = {freq: frequency(freq, span and span.first_day) for freq in freqs}
+    first_day = (span or Span.of(daily, "day")).first_day
+    calendars = {freq: frequency(freq, first_day) for freq in freqs}
     if not freqs or any(isinstance(periods, Seconds) for periods in calendars.values()):
         raise ValueError("rollups need one or more frequencies of whole days")
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +31,8 @@ def holdout_features(
     usage: DailyUsage, spec: FeatureSpec = FeatureSpec(), test_share: float = TEST_SHARE
 ) -> DataFrame:
     """The test rows of the feature table, built from no more history than they depend on."""
-    if usage.span.n_days:
-        skipped = days_before_test(usage, spec, test_share) - spec.reach
-        usage = usage.since(usage.span.first_day + timedelta(skipped))
-    return feature_table(usage.dense("target"), spec)
+    n_test = max(0, usage.span.n_days - days_before_test(usage, spec, test_share))
+    return feature_table(usage.last_days(spec.reach + n_test).dense("target"), spec)
 
 
 def holdout_forecasts(

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the command line and the tests use."""
+"""The Spark session. The library works in any; ``build_session`` only makes it quicker."""
 
 from __future__ import annotations
 
@@ -8,10 +8,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+STARTUP = {
     "spark.app.name": "wattspan",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A megabyte of readings is seconds of work once features are built, so small pieces of input
@@ -20,13 +23,17 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Sketches and short lists of this many groups stay in memory before Spark resorts to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master and sizing come from ``settings`` or ``spark-submit``."""
-    return SparkSession.builder.config(map=DEFAULTS | (settings or {})).getOrCreate()
+    """Start or reuse a session. ``settings`` and ``spark-submit`` both overrule ``TUNING``."""
+    settings = settings or {}
+    spark = SparkSession.builder.config(map=STARTUP | settings).getOrCreate()
+    given = dict(spark.sparkContext.getConf().getAll()) | settings
+    for name in TUNING.keys() - given.keys():
+        spark.conf.set(name, TUNING[name])
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

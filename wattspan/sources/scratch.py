@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # A model is one row of a few megabytes. Early size checks keep row groups, and so the memory
 # that a reader needs, small for such tables too.
-PARQUET_OPTIONS = {"parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 4}
+PARQUET_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 4}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
