@@ -1,13 +1,16 @@
 """Incremental and streaming jobs are stopped between two writes and must end up right."""
 
-from datetime import date
+import random
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.odd_fleet import EXPORT_FILES
-from tests.support import assert_same, sql_result, write_files
+from tests.support import assert_same, at, days_from, frame, sql_result, tuples, write_files
+from wattspan.operators.daily import DailyUsage
+from wattspan.operators.features import FeatureSpec, feature_table
 from wattspan.plans import deliveries
 from wattspan.queries import features_sql, feed_sql, files_sql, streams_sql, usage_sql
 from wattspan.queries.shared import saved_models
@@ -19,7 +22,8 @@ NEW_YEAR = date(2024, 1, 1)
 
 def test_deliveries_merge_in_any_order_and_after_a_stop(spark, odd_dir, out, stop_before_commit):
     readings = read_feed(spark, odd_dir)
-    deliveries.merge_daily_deliveries(readings.where("received_at >= '2024-04-02'"), out)
+    last_day_and_a_half = readings.where("received_at >= '2024-04-01 12:00'")
+    deliveries.merge_daily_deliveries(last_day_and_a_half, out)
     with pytest.raises(stop_before_commit("current_readings", 2)):
         deliveries.merge_daily_deliveries(readings, out)
     merged = deliveries.merge_daily_deliveries(readings, out)
@@ -46,6 +50,25 @@ def test_a_stop_between_two_tables_counts_nothing_twice(
     assert_same(refresh(reads, out, date(2023, 1, 1)), sql_result(sql, odd_dir))
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_features_follow_deliveries_of_any_shape(spark, out, stop_before_commit, seed):
+    draw, rows = random.Random(seed), []
+    for arrival in days_from("2023-12-31", 5):
+        around = at("2023-06-01") + timedelta(draw.randrange(150))
+        for meter in draw.sample("abcde", draw.randint(1, 3)):
+            times = (around + timedelta(draw.randrange(-25, 25)) for _ in range(9))
+            rows += [(meter, ts, draw.choice([None, -1.0, 2.5]), arrival) for ts in times]
+    reads = frame(spark, rows, "usage_history")
+    spec = FeatureSpec(lags=(1, 33), frames=(5, 40), diffs=(2,), causal=seed % 2 == 1)
+
+    with pytest.raises(stop_before_commit("feature_inputs", 3)):
+        deliveries.refresh_features(
+            reads.where(F.col("loaded_on") != NEW_YEAR), out, NEW_YEAR, spec
+        )
+    refreshed = deliveries.refresh_features(reads, out, NEW_YEAR, spec)
+    assert_same(refreshed, feature_table(DailyUsage.of(reads).dense("target"), spec))
+
+
 # Per job: its input, the table whose write is stopped, and its result table with the SQL for it.
 STREAMS = {
     feed.track_daily_energy: (
@@ -109,3 +132,17 @@ def test_every_export_file_is_ingested_exactly_once(
     assert_same(out.read("export_readings"), sql_result(streams_sql.STREAM_EXPORT_INGEST, odd_dir))
     bad_lines = f"FROM ({files_sql.EXPORT_REJECTS}) WHERE reason <> 'bad_number'"
     assert_same(out.read("quarantine"), sql_result(bad_lines, odd_dir))
+
+
+def test_a_running_stream_picks_up_files_as_they_come(out, tmp_path):
+    landing = write_files(tmp_path / "landing", {})
+    running = feed.ingest_exports(landing, out, every="100 milliseconds")
+    try:
+        assert out.read("export_readings").isEmpty()
+        write_files(tmp_path, {"late.txt": ["t;m", "2024-01-01 00:00:00;6"]})
+        (tmp_path / "landing" / "late.txt").hardlink_to(tmp_path / "late.txt")
+        for _ in range(2):
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert tuples(out.read("export_readings"), "meter", "kwh") == [("m", 1.5)]

@@ -69,7 +69,7 @@ class TrainingSet:
                 {"is_train": F.col("split") == "train", "label": to_log_scale(F.col("target"))}
             )
 
-        summary = series.select(NAME).distinct().join(_split_facts(split(series)), NAME, "left")
+        summary = series.select(NAME).distinct().join(split_facts(split(series)), NAME, "left")
         status = (
             F.when(F.coalesce("n_train", F.lit(0)) < min_train_rows, TOO_SHORT)
             .when(F.col("learnable"), TRAINED)
@@ -101,11 +101,13 @@ class TrainingSet:
         return self.summary.select(NAME, "status").join(trained, NAME, "left")
 
 
-def _split_facts(rows: DataFrame) -> DataFrame:
+def split_facts(rows: DataFrame) -> DataFrame:
+    """Per series of a chronological split: its sizes and dates, and what its training saw."""
+
     def in_training(column: str) -> Column:
-        return F.when(F.col("is_train"), F.col(column))
+        return F.when(F.col("split") == "train", F.col(column))
 
-    test_period = F.when(~F.col("is_train"), F.col("period"))
+    test_period = F.when(F.col("split") == "test", F.col("period"))
     target = in_training("target")
     return rows.groupBy(NAME).agg(
         F.count(target).alias("n_train"),

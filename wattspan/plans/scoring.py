@@ -14,7 +14,7 @@ from wattspan.operators.features import FeatureSpec, feature_table
 from wattspan.operators.forecasting import HORIZON, backtest, forecast_ahead, score_rows, uses_only
 from wattspan.operators.segments import representatives
 from wattspan.operators.splits import TEST_SHARE, apply_scalers, chronological_split, learn_scalers
-from wattspan.operators.training import NAME, as_series
+from wattspan.operators.training import NAME, as_series, split_facts
 from wattspan.sources.outputs import Outputs
 from wattspan.sources.scratch import materialize
 
@@ -62,6 +62,22 @@ def report_unscored(
     return out.report("unscored_meters", meters.select("meter", reason.alias("reason")).dropna())
 
 
+def model_metadata(usage: DailyUsage, models: DataFrame) -> DataFrame:
+    """The record that training keeps with a model, worked out for models that came without one."""
+    features = feature_table(usage.dense("target")).withColumnsRenamed(
+        {"meter": NAME, "day": "period"}
+    )
+    facts = split_facts(chronological_split(features, key=NAME, time="period"))
+    forecasts = holdout_forecasts(usage, models).withColumnRenamed("meter", NAME)
+    return (
+        models.select(
+            NAME, "model_id", F.array_join("features.feature_name", ",").alias("feature_names")
+        )
+        .join(facts.drop("baseline", "learnable"), NAME)
+        .join(forecasts.groupBy(NAME).agg(*standard_errors()), NAME)
+    )
+
+
 def last_week_errors(usage: DailyUsage, test_share: float = TEST_SHARE) -> DataFrame:
     """Test errors of repeating the same weekday of the week before: what a model has to beat."""
     meters = holdout_features(usage, test_share=test_share).groupBy("meter")

@@ -13,6 +13,11 @@ from wattspan.sources.outputs import Outputs
 from wattspan.sources.wide_files import WideFiles
 
 
+def read_locale_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The semicolon exports as one long table in kW, with nothing cleaned or written."""
+    return WideFiles(read_table(spark, data_dir, "export_lines"), RAW_EXPORT).cells("kw")
+
+
 def convert_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite semicolon exports as comma files, and return the cells of the written files."""
     converted = exports.convert_exports(read_table(spark, data_dir, "export_lines"), Outputs(spark))
@@ -31,8 +36,7 @@ def inspect_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clock_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each export shows the skipped March hour as zeros and doubles the October one."""
-    files = WideFiles(read_table(spark, data_dir, "export_lines"), RAW_EXPORT)
-    return clock_changes(files.cells("kw"))
+    return clock_changes(read_locale_csv(spark, data_dir))
 
 
 def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:

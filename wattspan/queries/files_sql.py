@@ -34,6 +34,10 @@ def parsed_cells(table: str, separator: str, decimal_mark: str) -> str:
 EXPORT_CELLS = parsed_cells("export_lines", ";", ",")
 PANEL_CELLS = parsed_cells("panel_lines", ",", ".")
 
+READ_LOCALE_CSV = f"""
+WITH {EXPORT_CELLS} SELECT file_name, line_no, meter, ts, value AS kw FROM cells
+"""
+
 CONVERT_EXPORT = f"WITH {EXPORT_CELLS} SELECT file_name, row_no, meter, ts, value AS kw FROM cells"
 
 EXPORT_REJECTS = f"""

@@ -38,6 +38,11 @@ def holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.model_errors(_test_forecasts(spark, data_dir))
 
 
+def model_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored model's feature order, split sizes and dates, last training target and errors."""
+    return scoring.model_metadata(daily_usage(spark, data_dir), saved_models(spark, data_dir))
+
+
 def relative_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """SMAPE, weighted MAPE and RMSE over the mean absolute actual, per stored model."""
     return evaluation.relative_errors(_test_forecasts(spark, data_dir))

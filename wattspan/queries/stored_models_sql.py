@@ -60,6 +60,16 @@ SELECT meter, model_id, min(day) AS test_start, max(day) AS test_end, count(*) A
 FROM ({HOLDOUT_FORECAST}) GROUP BY ALL
 """
 
+MODEL_METADATA = f"""
+WITH training AS (
+    SELECT meter, count(*) AS n_train, min(day) AS train_start, max(day) AS train_end,
+           last(target ORDER BY day) AS train_last_target
+    FROM ({SPLIT_FEATURES}) WHERE split = 'train' GROUP BY meter)
+SELECT model_name, model_id, feature_names, n_train, n AS n_test, train_start, train_end,
+       test_start, test_end, train_last_target, rmse, mae, mape
+FROM ({MODEL_STORE_UPSERT}) JOIN ({HOLDOUT_ERRORS}) USING (model_id) JOIN training USING (meter)
+"""
+
 RELATIVE_ERRORS = f"""
 SELECT meter, count(*) AS n,
        100 * avg(coalesce(2 * miss / nullif(abs(actual) + abs(forecast), 0), 0)) AS smape,
