@@ -73,7 +73,7 @@ def test_the_store_returns_models_unchanged_however_often_saves_come(
         load_saves(saves, store)
     load_saves(saves, store)
     store.upsert(saves.orderBy("model_id").limit(1))
-    assert tuples(store.models().drop("metadata")) == tuples(current_models(saves))
+    assert tuples(store.models()) == tuples(current_models(saves))
     assert tuples(store.broken_saves(), "model_name") == [("shop",), ("twin 1",), ("twin 1",)]
     store.compact()
-    assert tuples(store.models().drop("metadata")) == tuples(current_models(saves))
+    assert tuples(store.models()) == tuples(current_models(saves))

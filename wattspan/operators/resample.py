@@ -118,6 +118,11 @@ def method_column(method: str) -> Column:
     return F.col(method)
 
 
+def check_rollup_frequencies(freqs: Sequence[str]) -> None:
+    if not freqs or any(isinstance(frequency(freq), Seconds) for freq in freqs):
+        raise ValueError("rollups need one or more frequencies of whole days")
+
+
 def roll_up(
     daily: DataFrame,
     freqs: Sequence[str],
@@ -128,10 +133,9 @@ def roll_up(
 
     Once the days have no gaps, neither have the periods that they fall into.
     """
+    check_rollup_frequencies(freqs)
     first_day = (span or Span.of(daily, "day")).first_day
     calendars = {freq: frequency(freq, first_day) for freq in freqs}
-    if not freqs or any(isinstance(periods, Seconds) for periods in calendars.values()):
-        raise ValueError("rollups need one or more frequencies of whole days")
 
     def by_freq(column: Callable[[Frequency], Column]) -> Column:
         choices = (F.when(F.col("freq") == freq, column(own)) for freq, own in calendars.items())

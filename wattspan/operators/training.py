@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wattspan.functions.errors import mae, mse, standard_errors
 from wattspan.functions.values import from_log_scale, to_log_scale
 from wattspan.operators.features import FeatureSpec, feature_table
-from wattspan.operators.fitting import Learner, fit_models, for_each_learner, holdout_rows
+from wattspan.operators.fitting import Learner, fit_models, holdout_rows
 from wattspan.operators.splits import N_FOLDS, TEST_SHARE, chronological_split, expanding_folds
 from wattspan.operators.trees import TreeSettings
 from wattspan.sources.scratch import materialize
@@ -83,8 +83,7 @@ class TrainingSet:
 
     def fit(self, learners: Sequence[Learner], keep_models: bool = True) -> DataFrame:
         """Fit every trainable series once with each learner."""
-        rows = for_each_learner(self.rows, learners)
-        return fit_models(rows, [NAME], learners, self.n_rows, keep_models)
+        return fit_models(self.rows, [NAME], learners, self.n_rows, keep_models)
 
     def forecasts(self, fits: DataFrame) -> DataFrame:
         """The test rows of ``fits``: ``actual``, ``forecast`` and the mean training target."""
@@ -146,8 +145,8 @@ def cross_validate(data: TrainingSet, candidates: Sequence[dict], base: TreeSett
     """
     learners = candidate_learners(data, candidates, base)
     folds = expanding_folds(data.rows).withColumn("is_train", F.col("role") == "train")
-    rows = for_each_learner(folds, learners)
-    fits = fit_models(rows, [NAME, "fold"], learners, data.n_rows * N_FOLDS // 2, keep_models=False)
+    n_fold_rows = data.n_rows * N_FOLDS // 2
+    fits = fit_models(folds, [NAME, "fold"], learners, n_fold_rows, keep_models=False)
 
     actual = to_log_scale(F.col("target"))
     errors = {

@@ -100,28 +100,26 @@ def train_models(
 ) -> DataFrame:
     """Fit, evaluate and store a model per series, and return ``training_report``.
 
-    The report has every series' status, split dates, settings and test errors; each stored model
-    carries its own line as metadata. ``test_forecasts`` has the test rows with their forecasts,
+    The report has every series' status, split dates, settings and test errors; a model's line
+    is its metadata in the store. ``test_forecasts`` has the test rows with their forecasts,
     and after a search ``tuning_scores`` has every candidate's errors.
     """
     min_train_rows = N_FOLDS + 1 if options.n_candidates else 1
     data = TrainingSet.of(series, options.features, options.test_share, min_train_rows)
-    fits, settings = _tune(data, options, out) if options.n_candidates else _fit(
-        data, options.trees
-    )
-    fits = materialize(fits, "fits")
+    fits, settings = _tune(data, options, out) if options.n_candidates else _fit(data, options)
+
+    def evaluate(written: DataFrame) -> DataFrame:
+        forecasts = data.forecasts(written)
+        test_rows = data.rows.where(~F.col("is_train")).join(forecasts, [NAME, "period"])
+        test_rows = test_rows.select(NAME, "period", "target", *data.features, "forecast")
+        out.write("test_forecasts", test_rows)
+        return out.report("training_report", data.evaluate(forecasts).join(settings, NAME, "left"))
 
-    forecasts = data.forecasts(fits)
-    test_rows = data.rows.where(~F.col("is_train")).join(forecasts, [NAME, "period"])
-    test_rows = test_rows.select(NAME, "period", "target", *data.features, "forecast")
-    out.write("test_forecasts", test_rows)
-    report = out.report("training_report", data.evaluate(forecasts).join(settings, NAME, "left"))
-    metadata = report.select(NAME, F.to_json(F.struct("*")).alias("metadata"))
-    (store or model_store(out)).save(fits.join(metadata, NAME, "left"))
-    return report
+    return (store or model_store(out)).save(fits, evaluate)
 
 
-def _fit(data: TrainingSet, trees: TreeSettings) -> tuple[DataFrame, DataFrame]:
+def _fit(data: TrainingSet, options: TrainingOptions) -> tuple[DataFrame, DataFrame]:
+    trees = options.trees
     settings = F.struct(*(F.lit(value).alias(name) for name, value in trees._asdict().items()))
     trained = data.summary.where(F.col("status") == TRAINED).select(NAME)
     return data.fit([Learner(data.features, trees)]), trained.withColumn("settings", settings)

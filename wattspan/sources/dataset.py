@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattspan.functions.values import nan_to_null
 
@@ -36,9 +37,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.read.schema(schema).parquet().where(F.lit(False))
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+    return spark.range(0).select(*nulls).where(F.lit(False))
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattspan.sources.dataset import SCHEMAS, no_rows
 from wattspan.sources.versioned import VersionedTable
 
-_SCHEMA = f"{SCHEMAS['saved_models']}, metadata string"
 _VERSION = ["model_name", "model_id"]
 
 
@@ -30,7 +31,7 @@ def current_models(saves: DataFrame) -> DataFrame:
 
 
 class ModelStore:
-    """A table of saves: trees, scaler, ordered feature names, and ``metadata`` as JSON.
+    """A table of saves: trees, scaler and ordered feature names, with metadata beside it.
 
     A batch of saves becomes visible in one step, and costs only its own size: earlier saves are
     superseded where they lie, until ``compact`` rewrites the table without them.
@@ -39,7 +40,8 @@ class ModelStore:
     def __init__(self, spark: SparkSession, path: str):
         self._saves = VersionedTable(spark, f"{path}/saves")
         self._broken = VersionedTable(spark, f"{path}/broken_saves")
-        self._nothing = no_rows(spark, _SCHEMA)
+        self._metadata = VersionedTable(spark, f"{path}/metadata")
+        self._nothing = no_rows(spark, SCHEMAS["saved_models"])
 
     def models(self) -> DataFrame:
         return self._all_saves().join(self.ids(), _VERSION, "left_semi")
@@ -48,6 +50,10 @@ class ModelStore:
         """Every stored ``model_name`` with its current ``model_id``."""
         return latest_ids(self._all_saves())
 
+    def metadata(self) -> DataFrame:
+        """The ``metadata``, as JSON, of the current models that were fitted into this store."""
+        return self._all_metadata().join(self.ids(), _VERSION, "left_semi")
+
     def broken_saves(self) -> DataFrame:
         return self._broken.read(like=self._nothing)
 
@@ -63,12 +69,22 @@ class ModelStore:
         )
         self._saves.append(saves.join(newer, _VERSION, "left_semi"))
 
-    def save(self, models: DataFrame) -> int:
-        """Store newly fitted models, one per name, under an id above all earlier ones."""
-        model_id = (self._all_saves().agg(F.max("model_id")).first()[0] or 0) + 1
-        stamps = {"model_id": F.lit(model_id).cast("long"), "saved_at": F.localtimestamp()}
-        self._saves.append(models.withColumns(stamps).select(self._nothing.columns))
-        return model_id
+    def save(self, models: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store newly fitted models, one per name, under an id above all earlier ones.
+
+        The models are computed and written once. ``describe`` gets them as written and gives each
+        name's metadata, which is also returned. They count only once that is stored as well.
+        """
+        used = self._all_saves().select("model_id").union(self._all_metadata().select("model_id"))
+        model_id = F.lit((used.agg(F.max("model_id")).first()[0] or 0) + 1).cast("long")
+        stamped = models.withColumns({"model_id": model_id, "saved_at": F.localtimestamp()})
+        with self._saves.appending(stamped, self._nothing.columns) as written:
+            described = describe(written)
+            as_json = F.to_json(F.struct("*")).alias("metadata")
+            self._metadata.append(
+                described.select("model_name", model_id.alias("model_id"), as_json)
+            )
+        return described
 
     def compact(self) -> None:
         self._saves.replace(self.models())
@@ -76,6 +92,11 @@ class ModelStore:
     def _all_saves(self) -> DataFrame:
         return self._saves.read(like=self._nothing)
 
+    def _all_metadata(self) -> DataFrame:
+        return self._metadata.read(
+            like=self._nothing.select(*_VERSION, F.lit("").alias("metadata"))
+        )
+
 
 def describe_models(models: DataFrame) -> DataFrame:
     """Each model's identity, feature names, and numbers of trees, nodes and leaves."""

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattspan.sources.dataset import no_rows
 from wattspan.sources.files import Folder
 from wattspan.sources.scratch import PARQUET_OPTIONS, scratch_folder
 
@@ -90,13 +92,13 @@ class VersionedTable:
             if like is None:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
             return like.where(F.lit(False))
-        paths = [
-            f"{self.path}/{folder}"
-            for name, folders in state["folders"].items()
+        folders = [
+            folder
+            for name, current in state["folders"].items()
             if partitions is None or name in partitions
-            for folder in folders
+            for folder in current
         ]
-        return self.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*paths)
+        return self._read(folders, StructType.fromJson(state["schema"]))
 
     def replace(
         self,
@@ -109,24 +111,29 @@ class VersionedTable:
         state = self._versions.latest()
         if _holds(state, batch):
             return
-        folders = {
+        state["folders"] = {
             name: current
             for name, current in state.get("folders", {}).items()
             if partitions is not None and name not in partitions
         }
-        for name, folder in self._write(rows).items():
-            folders.setdefault(name, []).append(folder)
-        state |= {"schema": rows.schema.jsonValue(), "folders": folders}
         state["facts"] = state.get("facts", {}) | (facts or {})
         if isinstance(batch, int):
             state["last_batch"] = batch
         elif batch is not None:
             state.setdefault("deliveries", []).append(batch)
-        self._versions.commit(state)
+        self._commit(state, self._write(rows), rows.schema)
 
     def append(self, rows: DataFrame, batch: str | int | None = None) -> None:
         self.replace(rows, (), batch)
 
+    @contextmanager
+    def appending(self, rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
+        """Write ``rows`` and lend them out. ``columns`` join the table if the block succeeds."""
+        state = self._versions.latest()
+        written = self._write(rows)
+        yield self._read(written.values(), rows.schema)
+        self._commit(state, written, rows.select(*columns).schema)
+
     def upsert(
         self,
         rows: DataFrame,
@@ -150,6 +157,17 @@ class VersionedTable:
         present = Folder(self.spark, self.path).names("v*-*")
         return [f"{self.path}/{name}" for name in present if name not in in_use]
 
+    def _read(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+
+    def _commit(self, state: dict, written: dict[str, str], schema: StructType) -> None:
+        folders = state.setdefault("folders", {})
+        for name, folder in written.items():
+            folders.setdefault(name, []).append(folder)
+        self._versions.commit(state | {"schema": schema.jsonValue()})
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = self._versions.new_folder()
         target = f"{self.path}/{folder}"
