@@ -13,6 +13,7 @@ from wattspan.operators.daily import DailyUsage
 from wattspan.operators.resample import Span, resample, roll_up
 from wattspan.operators.selection import between_dates, select_meters
 from wattspan.plans.fleet_reports import write_rollups
+from wattspan.plans.modelling import meter_series
 
 READS = "meter string, ts timestamp_ntz, kwh double"
 LEAP_GAP = [
@@ -83,6 +84,12 @@ def test_rollups_fill_gaps_and_report_their_shapes(spark, out):
         roll_up(usage.totals, ["h"], usage.span)
 
 
+def test_nan_energy_counts_as_missing(spark):
+    reads = frame(spark, [*LEAP_GAP, ("m", at("2020-03-01"), math.nan)], READS)
+    assert [row[2] for row in tuples(DailyUsage.of(reads).dense())] == [4, 0, 5]
+    assert [row[2] for row in tuples(meter_series(reads, method="mean"))] == [2, None, 5]
+
+
 def test_a_date_range_includes_its_whole_last_day(spark):
     day = date(2020, 2, 28)
     assert tuples(between_dates(frame(spark, LEAP_GAP, READS), day, day), "kwh") == [(1,), (3,)]

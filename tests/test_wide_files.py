@@ -173,6 +173,18 @@ def test_the_latest_cleaned_output_feeds_modelling(spark, out, monkeypatch, outp
     assert tuples(series) == [("gappy", date(2020, 1, 1), 7), ("good", date(2020, 1, 1), 15)]
 
 
+@pytest.mark.parametrize(("method", "targets"), [("sum", [1, 12, 0, 7]), ("mean", [1, 4, None, 7])])
+def test_a_meter_in_several_files_gets_one_series(out, tmp_path, method, targets):
+    texts = {
+        "1.csv": ["t,m", "2024-01-01 00:00:00,1", "2024-01-02 00:00:00,2"],
+        "2.csv": ["t,other,m", "2024-01-02 08:00:00,9,4", "2024-01-02 16:00:00,9,6"],
+        "3.csv": ["t,m", "2024-01-04 00:00:00,7"],
+    }
+    folder = write_files(tmp_path / "panels", texts)
+    series = modelling.load_series(folder, out, method=method, meters=["m"])
+    assert [target for _, _, target in tuples(series)] == targets
+
+
 def test_files_of_one_name_in_partition_folders_stay_apart(spark, tmp_path):
     for site in "ab":
         write_files(tmp_path / f"site={site}", {"week.txt": [site]})

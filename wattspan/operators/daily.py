@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattspan.functions.periods import Days
+from wattspan.functions.values import nan_to_null
 from wattspan.operators.resample import SLOT, Span, fill_calendar
 from wattspan.sources.scratch import materialize
 
@@ -75,5 +76,5 @@ class DailyUsage:
 def daily_totals(reads: DataFrame, time: str = "ts") -> DataFrame:
     """Energy per meter and date with reads. Partial sums absorb a heavy meter."""
     return reads.groupBy("meter", F.col(time).cast("date").alias("day")).agg(
-        F.coalesce(F.sum("kwh"), F.lit(0.0)).alias("kwh")
+        F.coalesce(F.sum(nan_to_null(F.col("kwh"))), F.lit(0.0)).alias("kwh")
     )

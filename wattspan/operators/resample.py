@@ -96,11 +96,16 @@ def resample(
     keys: Sequence[str] = ("meter",),
     time: str = "ts",
     label: str = "period",
+    counts: str | None = None,
 ) -> DataFrame:
-    """Per series and period: ``sum`` (0 if empty), ``mean`` (null if empty) and ``n_values``."""
+    """Per series and period: ``sum`` (0 if empty), ``mean`` (null if empty) and ``n_values``.
+
+    If the rows are sums already, ``counts`` names the column with their numbers of values.
+    """
+    n_values = F.sum(counts) if counts else F.count(value)
     periods = frequency(freq, span and span.first_day)
     buckets = rows.groupBy(*keys, periods.slot(F.col(time)).alias(SLOT)).agg(
-        repeatable_sum(F.col(value)).alias("sum"), F.count(value).alias("n_values")
+        repeatable_sum(F.col(value)).alias("sum"), n_values.alias("n_values")
     )
     return fill_calendar(buckets, keys, periods, span, label).select(
         *keys,

@@ -21,6 +21,7 @@ from wattspan.operators.splits import N_FOLDS, TEST_SHARE
 from wattspan.operators.training import NAME, TRAINED, TrainingSet, as_series
 from wattspan.operators.trees import TreeSettings
 from wattspan.plans.exports import aggregate_panels
+from wattspan.sources.dataset import without_nan
 from wattspan.sources.inputs import read_input
 from wattspan.sources.model_store import ModelStore
 from wattspan.sources.outputs import Outputs
@@ -49,7 +50,7 @@ def meter_series(
     reads: DataFrame, meters: Meters = None, freq: str = "D", method: str = "sum", time: str = "ts"
 ) -> DataFrame:
     """The chosen meters of a long table of ``kwh`` as stored series on the fleet's calendar."""
-    target = method_column(method)
+    target, reads = method_column(method), without_nan(reads, "kwh")
     resampled = select_meters(resample(reads, freq, "kwh", Span.of(reads, time), time=time), meters)
     return materialize(as_series(resampled, "meter", "period", target), "series")
 
@@ -62,12 +63,21 @@ def load_series(
     method: str = "sum",
     meters: Meters = None,
 ) -> DataFrame:
-    """Series from wide comma files, an archive of their lines, or a long table of reads."""
-    rows = read_input(out.spark, path)
+    """Series from wide comma files, an archive of their lines, or a long table of reads.
+
+    A meter that several files name, one per week say, gets a single series across all of them.
+    """
+    target, rows = method_column(method), read_input(out.spark, path)
     if "meter" in rows.columns:
         return meter_series(rows, meters, freq, method, time_column or "ts")
-    panels = aggregate_panels(rows, out, time_column, freq, [method])
-    return as_series(select_meters(panels, meters), "meter", "period", f"kwh_{method}")
+    panels = aggregate_panels(rows, out, time_column, freq)
+    chosen, periods = select_meters(panels, meters), _periods_of(panels, freq)
+    joined = resample(chosen, periods, "kwh_sum", None, time="period", counts="n_values")
+    return materialize(as_series(joined, "meter", "period", target), "series")
+
+
+def _periods_of(series: DataFrame, freq: str) -> Frequency:
+    return frequency(freq).through(Span.of(series, "period").first)
 
 
 def cluster_series(
@@ -218,7 +228,7 @@ def run_forecast(
         raise ValueError(f"unknown history {history!r}: use {' or '.join(HISTORIES)}")
     out = Outputs(spark, output_dir)
     series = load_series(input_path, out, time_column, freq, method, meters)
-    periods = frequency(freq).through(Span.of(series, "period").first)
+    periods = _periods_of(series, freq)
     if clustering:
         series = cluster_series(series, out, n_clusters, periods)
     settings = TrainingOptions(test_share=test_share, n_candidates=n_candidates, **options)

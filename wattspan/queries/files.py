@@ -58,7 +58,7 @@ def panel_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's daily sum and mean, for every day that its file spans."""
     lines = read_table(spark, data_dir, "panel_lines")
     series = exports.aggregate_panels(lines, Outputs(spark), methods=("sum", "mean"))
-    return series.withColumnRenamed("period", "day")
+    return series.withColumnRenamed("period", "day").drop("n_values")
 
 
 def write_panel_csv(spark: SparkSession, data_dir: str) -> DataFrame:

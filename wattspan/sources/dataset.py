@@ -49,5 +49,5 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_nan(read_table(spark, data_dir, "readings"))
 
 
-def without_nan(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("kw", nan_to_null(F.col("kw")))
+def without_nan(rows: DataFrame, value: str = "kw") -> DataFrame:
+    return rows.withColumn(value, nan_to_null(F.col(value)))
