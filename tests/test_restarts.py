@@ -11,6 +11,7 @@ from tests.odd_fleet import EXPORT_FILES
 from tests.support import assert_same, at, days_from, frame, sql_result, tuples, write_files
 from wattspan.operators.daily import DailyUsage
 from wattspan.operators.features import FeatureSpec, feature_table
+from wattspan.operators.feed_cleaning import fill_gaps
 from wattspan.plans import deliveries
 from wattspan.queries import features_sql, feed_sql, files_sql, streams_sql, usage_sql
 from wattspan.queries.shared import saved_models
@@ -20,6 +21,15 @@ from wattspan.streaming import feed, history
 NEW_YEAR = date(2024, 1, 1)
 
 
+def test_lost_shuffle_output_is_recomputed_to_the_same_rows(spark, odd_dir):
+    filled = fill_gaps(read_feed(spark, odd_dir))
+    before = filled.toArrow()
+    # Forgetting the only executor's shuffle files is what its loss looks like to the scheduler.
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same(filled, before)
+
+
 def test_deliveries_merge_in_any_order_and_after_a_stop(spark, odd_dir, out, stop_before_commit):
     readings = read_feed(spark, odd_dir)
     last_day_and_a_half = readings.where("received_at >= '2024-04-01 12:00'")

@@ -28,6 +28,11 @@ _SIZED_FEATURE = r"^(lag|diff|roll_mean|roll_std|roll_min|roll_max)_0*([1-9][0-9
 _HISTORY_WORDS = ("lag", "roll", "diff")
 
 
+def check_horizon(horizon: int) -> None:
+    if horizon < 1:
+        raise ValueError("the horizon must be at least 1")
+
+
 def uses_only(names: Sequence[str]) -> Column:
     """Whether all of a model's features are among ``names``."""
     return F.size(F.array_except("features.feature_name", F.lit(list(names)))) == 0
@@ -110,8 +115,7 @@ def forecast_from(
     Every forecast joins the history before the next step. No window expresses that, so the steps
     of a series run inside a task, on calendar features that Spark has prepared.
     """
-    if horizon < 1:
-        raise ValueError("the horizon must be at least 1")
+    check_horizon(horizon)
 
     def calendar(position: Column) -> Column:
         columns = calendar_columns(periods.label(F.col("first_slot") + position))

@@ -14,7 +14,7 @@ from wattspan.operators import training
 from wattspan.operators.clustering import cluster_levels
 from wattspan.operators.features import FeatureSpec, carried_forward
 from wattspan.operators.fitting import Learner
-from wattspan.operators.forecasting import HORIZON, forecast_ahead
+from wattspan.operators.forecasting import HORIZON, check_horizon, forecast_ahead
 from wattspan.operators.resample import Span, method_column, resample, stack
 from wattspan.operators.selection import select_meters
 from wattspan.operators.splits import N_FOLDS, TEST_SHARE
@@ -226,6 +226,7 @@ def run_forecast(
     """
     if history not in HISTORIES:
         raise ValueError(f"unknown history {history!r}: use {' or '.join(HISTORIES)}")
+    check_horizon(horizon)
     out = Outputs(spark, output_dir)
     series = load_series(input_path, out, time_column, freq, method, meters)
     periods = _periods_of(series, freq)
