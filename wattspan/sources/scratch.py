@@ -31,14 +31,14 @@ def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="wattspan-", ignore_cleanup_errors=True)
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute ``df`` once into a scratch table.
+def materialize(df: DataFrame, label: str, **options: str) -> DataFrame:
+    """Compute ``df`` once into a scratch table, with any further Parquet ``options``.
 
     Besides cutting the lineage, this lets later steps prune columns and tells the planner the
     true size, so it broadcasts the table only if it is small.
     """
     path = scratch_folder(df.sparkSession, label)
-    df.write.options(**PARQUET_OPTIONS).parquet(path)
+    df.write.options(**PARQUET_OPTIONS, **options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
