@@ -19,6 +19,11 @@ class Folder:
         found = self._files.globStatus(self._child(pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def create(self) -> str:
+        """Make the folder if it is missing, and give its full URI."""
+        self._files.mkdirs(self._path)
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def contains(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
