@@ -101,7 +101,7 @@ def _ballot(host: int, html: bytes) -> tuple | None:
     blocks, inserts = outline.article_blocks(best), defaultdict(list)
     for holder, text in blocks:
         if holder.container.kind != best.kind and holder.container.tag != "td":
-            inserts[holder.container.paths[0]].append(text)
+            inserts[holder.container.slot].append(text)
     summaries = [(path, *_summary(texts)) for path, texts in inserts.items()]
     return host, best.paths, *_summary([text for _, text in blocks]), summaries
 
@@ -123,8 +123,8 @@ def _extract(
     chosen = agreed or outline.best_container()
     if not chosen:
         return page_id, url, "", 0, None, False
-    fixtures = set(fixtures or ()) - {chosen.paths[0]}
+    fixtures = set(fixtures or ()) - {chosen.slot}
     blocks = outline.article_blocks(chosen)
-    text = "\n".join(text for holder, text in blocks if holder.container.paths[0] not in fixtures)
+    text = "\n".join(text for holder, text in blocks if holder.container.slot not in fixtures)
     path = ">".join(reversed([element.general_step for element in chosen.lineage()]))
     return page_id, url, text, len(text), path, agreed is not None

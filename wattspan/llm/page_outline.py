@@ -71,6 +71,11 @@ class Element:
         self.prose = self.linked = self.score = 0
         self.is_furniture = False
 
+    @property
+    def slot(self) -> int:
+        """A hash of the general path and this element's own classes, alike on a layout's pages."""
+        return _extend(self.paths[1], self.kind)
+
     def lineage(self) -> Iterator[Element]:
         element = self
         while element:
