@@ -103,3 +103,12 @@ def test_a_model_row_predicts_what_the_fitted_model_did():
     (trees,) = fit_trees([x], [y], TreeSettings(n_trees=20))
     model = Model(list("abcd"), np.full(4, 0.25), np.full(4, 0.5), trees)
     assert np.array_equal(Model.from_row(pa.table(model.as_row()), 0).score(x), model.score(x))
+
+
+def test_the_default_bins_find_a_step_that_coarse_ones_miss():
+    x = np.repeat(np.arange(250.0), 4)[:, None]
+    y = (x[:, 0] > 104) * 1.0
+    stump = TreeSettings(n_trees=1, max_leaves=2, learning_rate=1.0)
+    fine, coarse = (fit_trees([x], [y], it)[0] for it in (stump, stump._replace(n_bins=32)))
+    assert fine.predict(x) == pytest.approx(y)
+    assert np.abs(coarse.predict(x) - y).max() > 0.9

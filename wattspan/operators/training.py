@@ -61,15 +61,13 @@ class TrainingSet:
         test_share: float = TEST_SHARE,
         min_train_rows: int = 1,
     ) -> TrainingSet:
-        """``series`` is read more than once, so it should be a stored table."""
-
-        def split(chosen: DataFrame) -> DataFrame:
-            features = feature_table(chosen, spec, NAME, "period")
-            return chronological_split(features, test_share, NAME, "period").withColumns(
-                {"is_train": F.col("split") == "train", "label": to_log_scale(F.col("target"))}
-            )
-
-        summary = series.select(NAME).distinct().join(split_facts(split(series)), NAME, "left")
+        """Compute and store the features once. ``series`` should be a stored table."""
+        features = feature_table(series, spec, NAME, "period")
+        rows = chronological_split(features, test_share, NAME, "period").withColumns(
+            {"is_train": F.col("split") == "train", "label": to_log_scale(F.col("target"))}
+        )
+        rows = materialize(rows, "features")
+        summary = series.select(NAME).distinct().join(split_facts(rows), NAME, "left")
         status = (
             F.when(F.coalesce("n_train", F.lit(0)) < min_train_rows, TOO_SHORT)
             .when(F.col("learnable"), TRAINED)
@@ -78,8 +76,7 @@ class TrainingSet:
         summary = materialize(summary.withColumn("status", status).drop("learnable"), "summary")
         trainable = summary.where(F.col("status") == TRAINED)
         n_rows = trainable.agg(F.sum(F.col("n_train") + F.col("n_test"))).first()[0]
-        rows = split(series.join(trainable, NAME, "left_semi"))
-        return cls(rows, summary, spec.names, n_rows or 0)
+        return cls(rows.join(trainable, NAME, "left_semi"), summary, spec.names, n_rows or 0)
 
     def fit(self, learners: Sequence[Learner], keep_models: bool = True) -> DataFrame:
         """Fit every trainable series once with each learner."""

@@ -5,16 +5,20 @@ Gradient boosting (Friedman 2001) on binned features, keeping the best splits fi
 of a task grow their trees side by side. No series' model depends on its companions.
 
 A *cell* numbers one bin of one feature, and a *cut* sends the rows up to that cell to the left.
+A feature has only as many cells as it fills; ``starts`` says where those of each begin.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+_MIN_BIN_ROWS = 3
+_CELLS_IN_CACHE = 32_768
+
 
 class TreeSettings(NamedTuple):
     """How a tree model is fitted. ``bagged`` gives a random forest instead of boosting."""
@@ -27,7 +31,7 @@ class TreeSettings(NamedTuple):
     l1: float = 0.0
     l2: float = 0.0
     min_leaf_rows: int = 20
-    n_bins: int = 32
+    n_bins: int = 255
     bagged: bool = False
     seed: int = 42
 
@@ -67,6 +71,7 @@ def fit_trees(
     edges = np.array([[_bin_edges(column, n_bins) for column in x.T] for x in inputs])
     binned = [np.column_stack(list(map(np.searchsorted, e, x.T))) for e, x in zip(edges, inputs)]
     bins = np.vstack(binned).astype(np.min_scalar_type(n_features * n_bins))
+    widths = bins.max(axis=0).astype(int) + 1
     sizes = [len(y) for y in labels]
     series = np.repeat(np.arange(len(sizes)), sizes)
     base_scores = np.array([y.mean() for y in labels])
@@ -80,18 +85,20 @@ def fit_trees(
     for tree_no in range(settings.n_trees):
         if tree_no == 0 or n_used < n_features:
             used = np.sort(feature_draws.permutation(n_features)[:n_used])
-            cells = bins.take(used, axis=1) + np.arange(n_used, dtype=bins.dtype) * n_bins
+            starts = np.append(0, widths[used].cumsum())
+            cells = bins.take(used, axis=1) + starts[:-1].astype(bins.dtype)
         if settings.bagged:
             drawn = [draws.integers(n, size=n) for draws, n in zip(row_draws, sizes)]
             rows = first_row + np.concatenate(drawn)
-            owner, cut, child, leaf = _grow(cells[rows], series, residual[rows], settings)
+            owner, cut, child, leaf = _grow(cells[rows], starts, series, residual[rows], settings)
             value = _leaf_values(leaf, residual[rows], len(cut), settings) / settings.n_trees
         else:
-            owner, cut, child, leaf = _grow(cells, series, residual, settings)
+            owner, cut, child, leaf = _grow(cells, starts, series, residual, settings)
             value = _leaf_values(leaf, residual, len(cut), settings) * settings.learning_rate
             residual -= value[leaf]
-        feature = np.where(cut < 0, -1, used[cut // n_bins])
-        threshold, to_child = edges[owner, feature, cut % n_bins], child - np.arange(len(cut))
+        column = np.searchsorted(starts[1:], cut, side="right")
+        feature, to_child = np.where(cut < 0, -1, used[column]), child - np.arange(len(cut))
+        threshold = edges[owner, feature, cut - starts[column]]
         grown.append((owner, np.full(len(cut), tree_no), feature, threshold, to_child, value))
     return _by_series(base_scores, *map(np.concatenate, zip(*grown)))
 
@@ -112,16 +119,17 @@ def _bin_edges(column: np.ndarray, n_bins: int) -> np.ndarray:
     """Upper edges of about equally filled bins, halfway between neighbouring values."""
     values, counts = np.unique(column, return_counts=True)
     below = np.arange(len(values) - 1)
-    if len(values) > n_bins:
-        filled = np.minimum(counts, len(column) / n_bins).cumsum()
-        marks = filled[-1] * np.arange(1, n_bins) / n_bins
+    n_filled = min(n_bins, max(len(column) // _MIN_BIN_ROWS, 2))
+    if len(values) > n_filled:
+        filled = np.minimum(counts, len(column) / n_filled).cumsum()
+        marks = filled[-1] * np.arange(1, n_filled) / n_filled
         below = np.intersect1d(below, np.searchsorted(filled, marks))
     edges = np.full(n_bins, np.inf)
     edges[: len(below)] = (values[below] + values[below + 1]) / 2
     return edges
 
 
-def _grow(cells, series, residual, settings):
+def _grow(cells, starts, series, residual, settings):
     """Grow one tree per series, level by level, and keep the splits a best-first search takes.
 
     Returns each node's series, cut (-1 for a leaf) and left child, and each row's leaf. The right
@@ -139,7 +147,7 @@ def _grow(cells, series, residual, settings):
 
     # ``nodes`` may still split, ``rows`` lie in one of them, and ``slot`` says in which.
     nodes, rows, slot = np.arange(n_nodes), np.arange(len(series)), series
-    sums, node_of_row = _left_sums(cells, weight, rows, slot, n_nodes, settings), series.copy()
+    sums, node_of_row = _left_sums(cells, starts, weight, rows, slot, n_nodes), series.copy()
     for depth in count(1):
         gain, best, sizes = _best_cuts(sums, settings.l1 / unit[owner[nodes]], settings)
         priority[nodes] = np.minimum(gain, priority[parent[nodes]])
@@ -152,7 +160,8 @@ def _grow(cells, series, residual, settings):
         n_nodes += len(born)
 
         # The node in slot s has the sides 2s and 2s + 1.
-        tested = cells.take(rows * cells.shape[1] + (best // settings.n_bins)[slot])
+        column = np.searchsorted(starts[1:], best, side="right")
+        tested = cells.take(rows * cells.shape[1] + column[slot])
         side = 2 * slot + (tested > best[slot])
         reached = np.where(splits[:, None], child[nodes, None] + (0, 1), nodes[:, None]).ravel()
         node_of_row[rows] = reached[side]
@@ -164,7 +173,7 @@ def _grow(cells, series, residual, settings):
         carried = np.flatnonzero(is_open.any(axis=1))
         smaller = 2 * carried + sizes[carried].argmin(axis=1)
         counted = _rows_on(smaller, rows, side, len(reached))
-        small_sums = _left_sums(cells, weight, *counted, len(smaller), settings)
+        small_sums = _left_sums(cells, starts, weight, *counted, len(smaller))
         both_open = is_open.ravel()[smaller]
         sums = np.concatenate([sums[carried] - small_sums, small_sums[both_open]])
         opened = np.concatenate([smaller ^ 1, smaller[both_open]])
@@ -180,14 +189,17 @@ def _grow(cells, series, residual, settings):
     return owner[kept], cut, position[child[kept]], position[node_of_row]
 
 
-def _left_sums(cells, weight, rows, slot, n_slots, settings):
+def _left_sums(cells, starts, weight, rows, slot, n_slots):
     """For each slot and cut, the total weight of the rows that would go left."""
-    n_features = cells.shape[1]
-    width = n_features * settings.n_bins
+    n_features, width = cells.shape[1], starts[-1]
     index = cells.take(rows, axis=0).astype(np.intp)
     index += (slot * width)[:, None]
     histogram = np.bincount(index.ravel(), weight[rows].repeat(n_features), n_slots * width)
-    return histogram.reshape(-1, settings.n_bins).cumsum(axis=1).reshape(n_slots, width)
+    sums = histogram.reshape(n_slots, width)
+    for first, end in pairwise(starts.tolist()):
+        feature = sums[:, first:end]
+        np.add.accumulate(feature, axis=1, out=feature)
+    return sums
 
 
 def _leaf_values(leaf, residual, n_nodes, settings):
@@ -197,6 +209,10 @@ def _leaf_values(leaf, residual, n_nodes, settings):
 
 def _best_cuts(sums, l1, settings):
     """Each node's greatest gain, the cut that gives it, and the rows on either side of it."""
+    step = max(1, _CELLS_IN_CACHE // sums.shape[1])
+    if len(sums) > step:
+        parts = (slice(first, first + step) for first in range(0, len(sums), step))
+        return map(np.concatenate, zip(*(_best_cuts(sums[at], l1[at], settings) for at in parts)))
     whole = np.rint(sums)
     n_left, left = whole.astype(np.float32), (sums - whole).astype(np.float32)
     n_all, total = n_left[:, -1:].copy(), left[:, -1:].copy()
