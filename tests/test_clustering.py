@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import assert_same, days_from, frame, sample_data, sql_result, tuples
 from wattspan.operators import clustering
+from wattspan.operators.components import principal_components
 from wattspan.operators.daily import DailyUsage
 from wattspan.plans.fleet_reports import report_segments, segment_fleet
 from wattspan.queries import usage, usage_sql
@@ -124,3 +125,25 @@ def test_a_giant_meter_does_not_cost_clusters(spark):
     assert clustering.cluster_by_level(
         usage_of(spark, levels)
     ).select("cluster").distinct().count() == 4
+
+
+def test_profiles_of_decades_have_the_components_of_an_svd(spark):
+    draw = np.random.default_rng(0)
+    matrix = draw.normal(size=(200, 9000)) * draw.lognormal(0, 0.3, (200, 1))
+    matrix -= matrix.mean(axis=0)
+    rows = [(f"{number:03}", profile) for number, profile in enumerate(matrix)]
+    found = principal_components(frame(spark, rows, "meter string, profile array<double>"), 5)
+    scores = np.array([scores for _, scores in tuples(found.scores)])
+    left, lengths, _ = np.linalg.svd(matrix, full_matrices=False)
+    assert np.abs(scores) == pytest.approx(np.abs(left * lengths)[:, :5], abs=1e-3)
+    assert found.variance_shares == pytest.approx((lengths**2 / np.sum(lengths**2))[:5])
+
+
+def test_the_segment_report_adds_up_to_the_fleet(spark):
+    report = usage.segment_load_report(spark, sample_data("sf0.001")).toPandas()
+    assert list(report) == ["cluster", "day", "label", "n_meters", "mean_kwh", "overall_mean_kwh"]
+    assert not report.duplicated(["cluster", "day"]).any()
+    daily = sql_result(f"WITH {usage_sql.DAILY} FROM daily", sample_data("sf0.001")).to_pandas()
+    totals = (report.n_meters * report.mean_kwh).groupby(report.day).sum()
+    assert list(totals) == pytest.approx(list(daily.groupby("day").kwh.sum()))
+    assert set(report.groupby("day").n_meters.sum()) == {daily.meter.nunique()}

@@ -19,7 +19,7 @@ from wattspan.operators.components import (
 from wattspan.operators.daily import DailyUsage
 from wattspan.operators.profiling import level_and_volatility
 from wattspan.session import concurrently
-from wattspan.sources.scratch import materialize
+from wattspan.sources.scratch import cached, materialize
 
 INACTIVE_CLUSTER = -1
 SEED = 42
@@ -51,11 +51,12 @@ def kmeans(points: DataFrame, coordinates: str, n_clusters: int, seed: int = SEE
         estimator = KMeans(k=k, seed=seed + start, initSteps=k, maxIter=300, tol=1e-7 * spread)
         return estimator.fit(laid_out)
 
-    fits = concurrently(points.sparkSession, (partial(fit, start) for start in range(N_STARTS)))
-    # Costs that differ only by the order of summation tie, and the earlier start wins.
-    model = min(fits, key=lambda fitted: float(f"{fitted.summary.trainingCost:.9e}"))
+    with cached(laid_out):
+        fits = concurrently(points.sparkSession, (partial(fit, start) for start in range(N_STARTS)))
+        # Costs that differ only by the order of summation tie, and the earlier start wins.
+        model = min(fits, key=lambda fitted: float(f"{fitted.summary.trainingCost:.9e}"))
+        filled = [number for number, size in enumerate(model.summary.clusterSizes) if size]
     centers = model.clusterCenters()
-    filled = [number for number, size in enumerate(model.summary.clusterSizes) if size]
     in_order = sorted(filled, key=lambda number: tuple(centers[number]))
     cluster = (F.array_position(F.lit(in_order), F.col("prediction")) - 1).cast("int")
     return model.transform(vectors).select(*points.columns, cluster.alias("cluster"))
