@@ -8,10 +8,12 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import sample_data, sql_result, tuples
+from tests.support import at, days_from, frame, sample_data, sql_result, tuples
+from wattspan.operators.daily import DailyUsage
+from wattspan.plans import scoring
 from wattspan.queries import stored_models
 from wattspan.queries.stored_models_sql import MODELS
-from wattspan.queries.usage_sql import DAILY
+from wattspan.queries.usage_sql import CLUSTER_REPRESENTATIVES, DAILY
 
 
 def feature(name: str, day: date, past: list[float]) -> float:
@@ -111,11 +113,49 @@ def test_backtest_blocks_see_only_their_past(spark, fleet):
 
 def test_examples_repeat_their_meters_forecasts(spark, odd_dir):
     examples = stored_models.cluster_example_forecasts(spark, odd_dir)
-    chosen = examples.select("cluster", "meter").distinct()
-    assert tuples(chosen) == [(-1, "closed"), (0, "plant")]
+    clusters = sql_result(CLUSTER_REPRESENTATIVES, odd_dir)["cluster"].to_pylist()
+    assert tuples(examples.select("cluster").distinct()) == [(it,) for it in sorted(clusters)]
+    chosen = examples.where("phase = 'test'").dropna().select("cluster", "meter").distinct()
+    assert tuples(chosen) == [(-1, "closed"), (0, "shop")]
     for phase, query in (
         ("test", stored_models.holdout_forecast), ("ahead", stored_models.recursive_forecast)
     ):
-        expected = query(spark, odd_dir).where("meter IN ('closed', 'plant')")
-        columns = ("meter", "day", "forecast")
-        assert tuples(examples.where(f"phase = '{phase}'"), *columns) == tuples(expected, *columns)
+        got, expected = (
+            tuples(rows.where("meter IN ('closed', 'shop')"), "meter", "day", "forecast")
+            for rows in (examples.where(f"phase = '{phase}'"), query(spark, odd_dir))
+        )
+        assert got == expected
+
+
+@pytest.fixture(scope="module")
+def flat_fleet(spark):
+    """370 days of constant meters, and models that always forecast 4 kWh."""
+    levels, days = {"a": 1.0, "b": 5.0, "c": 6.0, "d": 12.0, "e": 3.0}, days_from("2023-01-01", 370)
+    reads = [(name, at(str(day)), kwh, day) for name, kwh in levels.items() for day in days]
+    leaf = [(0, 0, None, None, None, None, 0.0)]
+    uses = {"a": "lag_1", "b": "lag_1", "c": "holiday", "gone": "lag_1"}
+    models = [
+        (number, name, at("2024-01-01"), math.log(5), [(used, 0.0, 1.0)], leaf)
+        for number, (name, used) in enumerate(uses.items())
+    ]
+    return DailyUsage.of(frame(spark, reads, "usage_history")), frame(spark, models, "saved_models")
+
+
+def test_every_model_has_metadata_or_the_reason_why_not(flat_fleet):
+    split = (4, 1, date(2024, 1, 1), date(2024, 1, 4), date(2024, 1, 5), date(2024, 1, 5))
+    assert tuples(scoring.model_metadata(*flat_fleet)) == [
+        ("a", 0, "lag_1", *split, 1.0, *map(pytest.approx, (3, 3, 300)), None),
+        ("b", 1, "lag_1", *split, 5.0, *map(pytest.approx, (1, 1, 20)), None),
+        ("c", 2, "holiday", *split, 6.0, None, None, None, "unknown_feature"),
+        ("gone", 3, "lag_1", *[None] * 10, "no_history"),
+    ]
+
+
+def test_an_example_is_measured_against_the_mean_of_all_members(spark, flat_fleet):
+    members = [(name, "MA", int(name == "e")) for name in "abcde"]
+    assignments = frame(spark, members, "meter string, status string, cluster int")
+    examples = scoring.example_forecasts(*flat_fleet, assignments).where("phase = 'test'")
+    assert tuples(examples, "cluster", "meter", "actual", "forecast") == [
+        (0, "b", 5.0, pytest.approx(4)),
+        (1, "e", 3.0, None),
+    ]

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_same
 from wattspan.operators import skew
 from wattspan.operators.blocks import BLOCK, cut_into_blocks, with_neighbours, with_running_count
+from wattspan.plans import scoring
 from wattspan.queries import features, feed, stored_models, usage
+from wattspan.queries.shared import daily_usage, saved_models
 
 N_ROWS = 60_000
 
@@ -88,6 +90,12 @@ def test_features_need_two_shuffles_and_three_columns(spark, odd_dir, capsys):
     assert not re.search("Python|Arrow|Pandas", plan)
 
 
+@pytest.mark.parametrize("job", [scoring.forecast_meters, scoring.holdout_forecasts])
+def test_the_trees_of_a_model_are_shuffled_once(spark, odd_dir, as_if_large, capsys, job):
+    job(daily_usage(spark, odd_dir), saved_models(spark, odd_dir)).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput.*\bnodes#", capsys.readouterr().out)) == 1
+
+
 def test_a_split_does_not_compute_rolling_statistics(spark, odd_dir, capsys):
     assert "var_pop" not in plan_of(features.chronological_split(spark, odd_dir), capsys)
 

@@ -1,6 +1,6 @@
 """Applying stored models: to observed feature rows, or step by step into the future.
 
-Models meet their series in a shuffle by name, so neither side is broadcast or collected.
+Models meet their series in one shuffle, so neither side is broadcast or collected.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wattspan.functions.calendar import CALENDAR_FEATURES, calendar_columns
 from wattspan.functions.periods import Days, Frequency
@@ -20,6 +19,7 @@ from wattspan.functions.values import from_log_scale, in_order
 from wattspan.operators.model_rows import MODEL_COLUMNS, Model, feature_matrix
 from wattspan.operators.training import NAME
 from wattspan.session import shuffle_partitions
+from wattspan.sources.model_store import VERSION
 
 HORIZON = 30
 
@@ -48,48 +48,45 @@ def history_needed() -> Column:
 
 
 def score_rows(
-    rows: DataFrame,
-    models: DataFrame,
-    features: Sequence[str],
-    keys: Sequence[str] = (NAME,),
-    labels: Sequence[str] = (),
+    rows: DataFrame, models: DataFrame, features: Sequence[str], keys: Sequence[str] = (NAME,)
 ) -> DataFrame:
     """Replace the ``features`` of each row by the ``forecast`` of the model with its ``keys``.
 
-    The model's ``labels`` columns are added too, and rows without a model drop out. The rows of
-    a key meet in one task, so a model that serves many series needs a key per share of them.
+    Rows without a model drop out. The rows of a key meet in one task, so a model that serves many
+    series needs a key per share of them.
     """
     carried = [name for name in rows.columns if name not in features]
-    fields = rows.select(carried).schema.fields + [models.schema[name] for name in labels]
-    schema = StructType(fields).toNullable().add("score", "double")
+    schema = rows.select(carried).schema.toNullable().add("score", "double")
 
     def score(inputs: pa.Table, stored: pa.Table) -> pa.Table:
         if not (len(inputs) and len(stored)):
             return pa.table({})
         model = Model.from_row(stored, 0)
         columns = {name: inputs[name] for name in carried}
-        columns |= {name: pa.repeat(stored[name][0], len(inputs)) for name in labels}
         return pa.table(columns | {"score": model.score(feature_matrix(inputs, model.names))})
 
     model_keys = {name: f"model_{name}" for name in keys}
-    stored = models.select(*keys, *labels, *MODEL_COLUMNS).withColumnsRenamed(model_keys)
+    stored = models.select(*keys, *MODEL_COLUMNS).withColumnsRenamed(model_keys)
     pairs = rows.groupBy(*keys).cogroup(stored.groupBy(*model_keys.values()))
     scored = pairs.applyInArrow(score, schema)
-    return scored.select(*carried, *labels, from_log_scale(F.col("score")).alias("forecast"))
+    return scored.select(*carried, from_log_scale(F.col("score")).alias("forecast"))
 
 
 def histories(series: DataFrame) -> DataFrame:
-    """One row per gap-free series: its ``last`` period and its ``history`` of targets."""
-    return series.groupBy(NAME).agg(
-        F.max("period").alias("last"), in_order("period", "target").alias("history")
-    )
+    """One row per gap-free series: its ``last`` period and its ``history`` of known targets."""
+    history = F.array_compact(in_order("period", "target")).alias("history")
+    rows = series.groupBy(NAME).agg(F.max("period").alias("last"), history)
+    return rows.where(F.size("history") > 0)
 
 
 def forecast_ahead(
     series: DataFrame, models: DataFrame, horizon: int = HORIZON, periods: Frequency = Days()
 ) -> DataFrame:
     """Forecast ``horizon`` periods after the end of every series that has a model."""
-    starts = histories(series).withColumn("origins", F.array(F.size("history")))
+    needs = models.select(*VERSION, history_needed().alias("needed"))
+    n_kept = F.least("needed", F.size("history")).cast("int")
+    tail = {"history": F.slice("history", -n_kept, n_kept), "origins": F.array(n_kept)}
+    starts = histories(series).join(needs, NAME).withColumns(tail).drop("needed")
     forecasts = forecast_from(starts, models, horizon, periods)
     return forecasts.select(NAME, "step", "period", "model_id", "forecast")
 
@@ -104,6 +101,7 @@ def backtest(
     length = F.size("history")
     origins = F.sequence(F.lit(n_known), length - 1, F.lit(horizon))
     starts = histories(series).where(length > n_known).withColumn("origins", origins)
+    starts = starts.join(models.select(*VERSION), NAME)
     return forecast_from(starts, models, horizon, Days()).where(F.col("actual").isNotNull())
 
 
@@ -113,7 +111,8 @@ def forecast_from(
     """Forecast from each of ``origins``, the numbers of ``history`` values to take as known.
 
     Every forecast joins the history before the next step. No window expresses that, so the steps
-    of a series run inside a task, on calendar features that Spark has prepared.
+    of a series run inside a task, on calendar features that Spark has prepared. ``starts`` name
+    their ``model_id``: models are picked from their saves by the same key, and so move only once.
     """
     check_horizon(horizon)
 
@@ -123,8 +122,8 @@ def forecast_from(
 
     ahead = F.sequence(F.array_min("origins"), F.array_max("origins") + horizon - 1)
     tasks = (
-        starts.repartition(shuffle_partitions(starts.sparkSession), NAME)
-        .join(models.select(NAME, "model_id", *MODEL_COLUMNS).hint("merge"), NAME)
+        starts.repartition(shuffle_partitions(starts.sparkSession), *VERSION)
+        .join(models.select(*VERSION, *MODEL_COLUMNS).hint("merge"), VERSION)
         .withColumn("first_slot", periods.slot(F.col("last")) - F.size("history") + 1)
         .withColumn("calendar", F.flatten(F.transform(ahead, calendar)))
     )

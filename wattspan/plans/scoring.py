@@ -44,7 +44,8 @@ def holdout_forecasts(
     """Forecast each test day from its observed features, where the meter's model can take them."""
     usable = models.where(uses_only(spec.names)).withColumnRenamed(NAME, "meter")
     rows = holdout_features(usage, spec, test_share).withColumnRenamed("target", "actual")
-    scored = score_rows(rows, usable, spec.names, ["meter"], labels=["model_id"])
+    version = ["meter", "model_id"]
+    scored = score_rows(rows.join(usable.select(version), "meter"), usable, spec.names, version)
     return scored.select("meter", "day", "model_id", "actual", "forecast")
 
 
@@ -63,18 +64,28 @@ def report_unscored(
 
 
 def model_metadata(usage: DailyUsage, models: DataFrame) -> DataFrame:
-    """The record that training keeps with a model, worked out for models that came without one."""
+    """The record that training keeps with a model, worked out for models that came without one.
+
+    Every model has a row. One that can't be scored has null errors and the ``reason``.
+    """
     features = feature_table(usage.dense("target")).withColumnsRenamed(
         {"meter": NAME, "day": "period"}
     )
     facts = split_facts(chronological_split(features, key=NAME, time="period"))
     forecasts = holdout_forecasts(usage, models).withColumnRenamed("meter", NAME)
+    reason = (
+        F.when(F.col("meter").isNull(), "no_history")
+        .when(~F.col("usable"), "unknown_feature")
+        .when(F.col("n_test").isNull(), "too_short")
+    )
+    names = F.array_join("features.feature_name", ",").alias("feature_names")
     return (
-        models.select(
-            NAME, "model_id", F.array_join("features.feature_name", ",").alias("feature_names")
-        )
-        .join(facts.drop("baseline", "learnable"), NAME)
-        .join(forecasts.groupBy(NAME).agg(*standard_errors()), NAME)
+        models.select(NAME, "model_id", names, uses_only(FeatureSpec().names).alias("usable"))
+        .join(usage.totals.select("meter").distinct(), F.col("meter") == F.col(NAME), "left")
+        .join(facts.drop("baseline", "learnable"), NAME, "left")
+        .join(forecasts.groupBy(NAME).agg(*standard_errors()), NAME, "left")
+        .withColumn("reason", reason)
+        .drop("meter", "usable")
     )
 
 
@@ -101,14 +112,18 @@ def forecast_meters(usage: DailyUsage, models: DataFrame, horizon: int = HORIZON
 def example_forecasts(usage: DailyUsage, models: DataFrame, assignments: DataFrame) -> DataFrame:
     """The test days and the days ahead of one example meter per cluster, for charts.
 
-    The example is the most typical of the cluster's meters whose model can be scored.
+    The example is the member closest to the mean of all members, among those whose model can be
+    scored. A cluster without such a member shows its closest one, with null test forecasts.
     """
     scorable = models.where(uses_only(FeatureSpec().names)).select(F.col(NAME).alias("meter"))
-    examples = representatives(usage, assignments.join(scorable, "meter", "left_semi"))
+    examples = representatives(usage, assignments, preferred=scorable)
     examples = materialize(examples.select("cluster", "meter"), "examples")
     chosen = usage.only(examples).stored()
     models = models.join(examples.select(F.col("meter").alias(NAME)), NAME, "left_semi")
-    tested = holdout_forecasts(chosen, models).withColumn("phase", F.lit("test"))
+    actuals = holdout_features(chosen).select("meter", "day", F.col("target").alias("actual"))
+    forecasts = holdout_forecasts(chosen, models).drop("actual")
+    tested = actuals.join(forecasts, ["meter", "day"], "left")
+    tested = tested.withColumn("phase", F.lit("test"))
     ahead = forecast_meters(chosen, models).withColumn("phase", F.lit("ahead"))
     days = tested.unionByName(ahead, allowMissingColumns=True).join(examples, "meter")
     return days.select("cluster", "meter", "day", "phase", "actual", "forecast")

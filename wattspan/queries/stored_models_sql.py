@@ -61,13 +61,21 @@ FROM ({HOLDOUT_FORECAST}) GROUP BY ALL
 """
 
 MODEL_METADATA = f"""
-WITH training AS (
-    SELECT meter, count(*) AS n_train, min(day) AS train_start, max(day) AS train_end,
-           last(target ORDER BY day) AS train_last_target
-    FROM ({SPLIT_FEATURES}) WHERE split = 'train' GROUP BY meter)
-SELECT model_name, model_id, feature_names, n_train, n AS n_test, train_start, train_end,
-       test_start, test_end, train_last_target, rmse, mae, mape
-FROM ({MODEL_STORE_UPSERT}) JOIN ({HOLDOUT_ERRORS}) USING (model_id) JOIN training USING (meter)
+WITH splits AS (
+    SELECT meter AS model_name,
+           count(*) FILTER (split = 'train') AS n_train, count(*) FILTER (split = 'test') AS n_test,
+           min(day) FILTER (split = 'train') AS train_start,
+           max(day) FILTER (split = 'train') AS train_end,
+           min(day) FILTER (split = 'test') AS test_start, max(day) AS test_end,
+           last(target ORDER BY day) FILTER (split = 'train') AS train_last_target
+    FROM ({SPLIT_FEATURES}) GROUP BY meter)
+SELECT model_name, model_id, feature_names, splits.* EXCLUDE (model_name), rmse, mae, mape,
+       CASE WHEN model_name NOT IN (SELECT meter FROM usage_history) THEN 'no_history'
+            WHEN NOT list_has_all({FEATURE_NAMES}, string_split(feature_names, ','))
+                THEN 'unknown_feature'
+            WHEN n_test IS NULL THEN 'too_short' END AS reason
+FROM ({MODEL_STORE_UPSERT}) LEFT JOIN splits USING (model_name)
+LEFT JOIN ({HOLDOUT_ERRORS}) USING (model_id)
 """
 
 RELATIVE_ERRORS = f"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattspan.sources.dataset import SCHEMAS, no_rows
 from wattspan.sources.versioned import VersionedTable
 
-_VERSION = ["model_name", "model_id"]
+VERSION = ["model_name", "model_id"]
 
 
 def is_complete() -> Column:
@@ -27,7 +27,7 @@ def current_models(saves: DataFrame) -> DataFrame:
 
     The winners are found on the narrow columns, so a name's many saves never meet in one task.
     """
-    return saves.join(latest_ids(saves.where(is_complete())), _VERSION, "left_semi")
+    return saves.join(latest_ids(saves.where(is_complete())), VERSION, "left_semi")
 
 
 class ModelStore:
@@ -44,7 +44,7 @@ class ModelStore:
         self._nothing = no_rows(spark, SCHEMAS["saved_models"])
 
     def models(self) -> DataFrame:
-        return self._all_saves().join(self.ids(), _VERSION, "left_semi")
+        return self._all_saves().join(self.ids(), VERSION, "left_semi")
 
     def ids(self) -> DataFrame:
         """Every stored ``model_name`` with its current ``model_id``."""
@@ -52,7 +52,7 @@ class ModelStore:
 
     def metadata(self) -> DataFrame:
         """The ``metadata``, as JSON, of the current models that were fitted into this store."""
-        return self._all_metadata().join(self.ids(), _VERSION, "left_semi")
+        return self._all_metadata().join(self.ids(), VERSION, "left_semi")
 
     def broken_saves(self) -> DataFrame:
         return self._broken.read(like=self._nothing)
@@ -60,14 +60,14 @@ class ModelStore:
     def upsert(self, saves: DataFrame) -> None:
         """Take in saves that bring their own ids. Broken ones are set aside; old ones ignored."""
         saves = self._nothing.unionByName(saves, allowMissingColumns=True)
-        broken = saves.where(~is_complete()).join(self.broken_saves(), _VERSION, "left_anti")
+        broken = saves.where(~is_complete()).join(self.broken_saves(), VERSION, "left_anti")
         self._broken.append(broken)
         offered = latest_ids(saves.where(is_complete()))
         stored = self.ids().withColumnRenamed("model_id", "stored_id")
         newer = offered.join(stored, "model_name", "left").where(
             F.col("stored_id").isNull() | (F.col("model_id") > F.col("stored_id"))
         )
-        self._saves.append(saves.join(newer, _VERSION, "left_semi"))
+        self._saves.append(saves.join(newer, VERSION, "left_semi"))
 
     def save(self, models: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Store newly fitted models, one per name, under an id above all earlier ones.
@@ -94,7 +94,7 @@ class ModelStore:
 
     def _all_metadata(self) -> DataFrame:
         return self._metadata.read(
-            like=self._nothing.select(*_VERSION, F.lit("").alias("metadata"))
+            like=self._nothing.select(*VERSION, F.lit("").alias("metadata"))
         )
 
 
