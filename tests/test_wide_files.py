@@ -11,6 +11,7 @@ import pytest
 from tests.odd_fleet import AWKWARD_NAME, EXPORT_FILES, PANEL_FILES, numbered, write_tables
 from tests.support import assert_same, at, frame, sql_result, tuples, write_files
 from wattspan.functions.fields import COMMA_CSV, RAW_EXPORT
+from wattspan.operators.export_cleaning import clock_changes
 from wattspan.operators.feed_cleaning import CleaningRules
 from wattspan.plans import exports, modelling
 from wattspan.queries import files, files_sql
@@ -104,6 +105,7 @@ def test_text_files_are_numbered_across_splits(spark, tmp_path):
 @pytest.mark.parametrize("name", ["convert_export", "inspect_export", "clean_export"])
 def test_files_cut_into_many_blocks_give_the_same_result(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(wide_files, "LINES_PER_BLOCK", 2)
+    monkeypatch.setattr(wide_files, "MAX_BROADCAST_HEADER_BYTES", 0)
     expected = sql_result(getattr(files_sql, name.upper()), odd_dir)
     assert_same(getattr(files, name)(spark, odd_dir), expected)
 
@@ -237,3 +239,35 @@ def test_exported_feed_survives_the_round_trip(spark, out, monkeypatch):
 
 def test_an_empty_feed_exports_no_files(spark, tmp_path):
     assert files.write_panel_csv(spark, write_tables({"readings": []}, tmp_path)).collect() == []
+
+
+def test_a_very_wide_export_is_written_in_small_parts(spark, out):
+    header = "t" + "".join(f";m{n}" for n in range(50_000))
+    body = [f"2024-01-01 00:{minute:02}:00" + f";{minute}" * 50_000 for minute in range(1, 23)]
+    converted = exports.convert_exports(lines_of(spark, {"f": [header, *body]}), out)
+    assert len(list(Path(converted.folder()).glob("*/part=*"))) == 2
+    rows = converted.read().groupBy("row_no", "kw").count()
+    assert tuples(rows) == [(minute, minute, 50_000) for minute in range(1, 23)]
+
+
+def test_every_clock_change_in_a_files_span_gets_a_verdict(spark):
+    def night(day: str, *values: int | None) -> list[str]:
+        return [f"{day} 0{hour}:00:00;{kw}" for hour, kw in enumerate(values) if kw is not None]
+
+    spring, autumn = "2024-03-31", "2024-10-27"
+    texts = {
+        "local": night(spring, 4, 0, 4) + night(autumn, 4, 8, 4),
+        "utc": night(spring, 4, 4, 4) + night(autumn, 4, 4, 4),
+        "lost": night("2024-03-30", 4) + night(autumn, 4, None, 4),
+        "summer": night("2024-06-30", 4, 4, 4),
+    }
+    lines = lines_of(spark, {name: ["t;m", *body] for name, body in texts.items()})
+    spring, autumn = map(date.fromisoformat, (spring, autumn))
+    assert tuples(clock_changes(WideFiles(lines, RAW_EXPORT).cells("kw"))) == [
+        ("local", spring, 1, 1, 0.0, "ok"),
+        ("local", autumn, 1, 0, 2.0, "ok"),
+        ("lost", spring, 0, 0, None, "no_data"),
+        ("lost", autumn, 0, 0, None, "no_data"),
+        ("utc", spring, 1, 0, 1.0, "unexpected"),
+        ("utc", autumn, 1, 0, 1.0, "unexpected"),
+    ]

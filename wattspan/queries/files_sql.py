@@ -71,12 +71,25 @@ GROUP BY file_name
 """
 
 CLOCK_CHANGE_REPORT = f"""
-WITH {EXPORT_CELLS}
-SELECT file_name, ts::DATE AS day, count(value) FILTER (hour(ts) = 1) AS n_values,
-       count(*) FILTER (hour(ts) = 1 AND value = 0) AS n_zero,
-       avg(value) FILTER (hour(ts) = 1) / nullif(avg(value) FILTER (hour(ts) <> 1), 0) AS load_ratio
-FROM cells WHERE month(ts) IN (3, 10) AND dayofmonth(ts) >= 25 AND isodow(ts) = 7 AND hour(ts) <= 2
-GROUP BY ALL
+WITH {EXPORT_CELLS},
+hours AS (
+    SELECT file_name,
+           unnest(generate_series(date_trunc('hour', min(ts)), max(ts), INTERVAL 1 HOUR)) AS start
+    FROM cells GROUP BY file_name),
+changes AS (
+    SELECT file_name, start::DATE AS day FROM hours
+    WHERE month(start) IN (3, 10) AND day(start) >= 25 AND isodow(start) = 7 AND hour(start) = 1),
+measured AS (
+    SELECT file_name, day, count(changed) AS n_values, count(*) FILTER (changed = 0) AS n_zero,
+           avg(changed) / nullif(avg(value) FILTER (hour(ts) IN (0, 2)), 0) AS load_ratio
+    FROM changes LEFT JOIN (
+        SELECT *, ts::DATE AS day, if(hour(ts) = 1, value, NULL) AS changed FROM cells
+    ) USING (file_name, day)
+    GROUP BY ALL)
+SELECT *, CASE WHEN n_values = 0 OR month(day) = 10 AND load_ratio IS NULL THEN 'no_data'
+               WHEN if(month(day) = 3, n_zero = n_values, load_ratio BETWEEN 1.5 AND 2.5) THEN 'ok'
+               ELSE 'unexpected' END AS verdict
+FROM measured
 """
 
 CLEAN_EXPORT = f"""
