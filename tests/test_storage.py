@@ -40,7 +40,7 @@ def test_an_upsert_rewrites_only_its_partitions_and_deletes_nothing(spark, out):
     assert tuples(out.read("t")) == [(1, "a"), (11, "b"), (12, None), (25, "d")]
     assert set(table.read(["0"]).inputFiles()) < set(before.inputFiles())
     assert tuples(before) == [(1, "a"), (11, "b"), (12, "c")]
-    assert table.retired_folders() == []
+    assert [name.partition("/")[2] for name in table.retired_folders()] == ["part=1"]
     table.replace(table.read())
     assert len(table.retired_folders()) == 2
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattspan.operators import feed_cleaning, profiling, screening
-from wattspan.operators.resample import Span, resample
+from wattspan.operators.resample import Span, resample, stack
 from wattspan.operators.selection import between_dates, first_rows
-from wattspan.plans import deliveries, fleet_reports
+from wattspan.plans import deliveries, fleet_reports, upkeep
 from wattspan.sources.dataset import read_feed
 from wattspan.sources.outputs import Outputs
+from wattspan.sources.scratch import scratch_folder
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +122,35 @@ def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current readings after merging every day's delivery into it."""
     return deliveries.merge_daily_deliveries(read_feed(spark, data_dir), Outputs(spark))
+
+
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, what the merged table holds after maintenance, and the rows left on its disk."""
+    out, day = Outputs(spark), F.col("ts").cast("date").alias("day")
+    deliveries.merge_daily_deliveries(read_feed(spark, data_dir), out)
+    out.report("maintenance_report", upkeep.maintain(out, keep_versions=1))
+    table = deliveries.current_readings_table(out)
+    held = table.read().groupBy(day).agg(
+        F.count("*").alias("n_rows"),
+        F.count("kw").alias("n_values"),
+        F.coalesce(F.sum("kw"), F.lit(0.0)).alias("kw_sum"),
+    )
+    on_disk = upkeep.rows_on_disk(table).groupBy(day).agg(F.count("*").alias("stored_rows"))
+    return held.join(on_disk, "day")
+
+
+def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged table as read from its plain copies, published before and after the last day."""
+    readings, arrival = read_feed(spark, data_dir), F.col("received_at").cast("date")
+    out, copies = Outputs(spark), scratch_folder(spark, "published")
+    last_day = Span.of(readings, "received_at").last_day
+    for delivered in (readings.where(arrival < F.lit(last_day)), readings):
+        schema = deliveries.merge_daily_deliveries(delivered, out).schema
+        for name in upkeep.FORMATS:
+            upkeep.publish(deliveries.current_readings_table(out), name, f"{copies}/{name}")
+    return stack(
+        spark.read.load(f"{copies}/{name}", name, schema, **options).select(
+            F.lit(name).alias("format"), "*"
+        )
+        for name, options in upkeep.FORMATS.items()
+    )

@@ -179,3 +179,11 @@ FROM (SELECT *, unnest(range(50))::INT AS bin FROM bounds) LEFT JOIN counts USIN
 """
 
 MERGE_READINGS = f"WITH {LATEST} SELECT meter, ts, reading_id, kw, received_at FROM latest"
+
+COMPACT_STORE = f"""
+SELECT ts::DATE AS day, count(*) AS n_rows, count(kw) AS n_values, coalesce(sum(kw), 0) AS kw_sum,
+       count(*) AS stored_rows
+FROM ({MERGE_READINGS}) GROUP BY ALL
+"""
+
+PUBLISH_TABLE = f"SELECT unnest(['parquet', 'csv']) AS format, * FROM ({MERGE_READINGS})"

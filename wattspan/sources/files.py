@@ -7,6 +7,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# The folders that this process has named and filled itself. It removes nothing outside them.
+_own_folders: set[str] = set()
+
+
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
@@ -24,6 +28,27 @@ class Folder:
         self._files.mkdirs(self._path)
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def new_name(self, prefix: str) -> str:
+        """An unused name for a folder in this one, which this process may later remove."""
+        name = f"{prefix}-{uuid.uuid4().hex[:12]}"
+        _own_folders.add(self._uri(name))
+        return name
+
+    def owns(self, name: str) -> bool:
+        return self._uri(name.split("/")[0]) in _own_folders
+
+    def remove_own(self, name: str) -> bool:
+        """Remove a folder from ``new_name``, or one within it. Any other is left: False."""
+        return self.owns(name) and self._files.delete(self._child(name), True)
+
+    def rename_own(self, name: str, new_name: str) -> None:
+        """Give a folder from ``new_name`` a name that nothing has yet."""
+        _own_folders.remove(self._uri(name))
+        source, target = self._child(name), self._child(new_name)
+        if self.contains(new_name) or not self._files.rename(source, target):
+            raise FileExistsError(f"another writer has created {self._uri(new_name)}")
+        _own_folders.add(self._uri(new_name))
+
     def contains(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
@@ -45,5 +70,8 @@ class Folder:
         if self.contains(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"another writer has created {self._child(name).toString()}")
 
+    def _uri(self, name: str) -> str:
+        return self._files.makeQualified(self._child(name)).toString()
+
     def _child(self, name: str):
         return self._make_path(self._path, name)

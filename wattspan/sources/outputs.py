@@ -37,6 +37,11 @@ class Outputs:
         folder = Folder(self.spark, self.folder)
         return [name for name in folder.names("*") if self.table(name).partitions()]
 
+    def release(self) -> None:
+        """Remove what this process wrote for versions that are no longer kept."""
+        for name in self.table_names():
+            self.table(name).release()
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 

@@ -1,16 +1,16 @@
 """Outputs that change in one step, so that a stopped job never leaves half a result.
 
 Spark writes each change to a new folder, and a numbered JSON file then names the folders that are
-current. Nothing is overwritten or deleted, which also lets a job read the table it is replacing.
+current. Nothing is overwritten, which also lets a job read the table it is replacing.
 One job writes to an output at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,13 +21,27 @@ from wattspan.sources.files import Folder
 from wattspan.sources.scratch import PARQUET_OPTIONS, scratch_folder
 
 _WHOLE = "all"
+VERSIONS_KEPT = 2
+
+
+class Fold(NamedTuple):
+    """How rows with equal ``keys`` become one: the highest ``newest`` wins, or else they add up."""
+
+    keys: Sequence[str]
+    newest: str | None = None
+
+    def apply(self, rows: DataFrame, *more_keys: str) -> DataFrame:
+        keys = [*self.keys, *more_keys]
+        combine = (lambda name: F.max_by(name, self.newest)) if self.newest else F.sum
+        values = (combine(name).alias(name) for name in rows.columns if name not in keys)
+        return rows.groupBy(keys).agg(*values).select(rows.columns)
 
 
 class Versions:
     """The numbered commit files of one output."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self.path, self.root = path, Folder(spark, path)
         self._commits = Folder(spark, f"{path}/_commits")
         self._count = 0
 
@@ -44,7 +58,12 @@ class Versions:
 
     def new_folder(self) -> str:
         """A folder name for the version after the one that ``latest`` gave."""
-        return f"v{self._count + 1}-{uuid.uuid4().hex[:12]}"
+        return self.root.new_name(f"v{self._count + 1}")
+
+    def recent(self, n: int) -> list[dict]:
+        self.latest()
+        numbers = range(max(self._count - n, 0) + 1, self._count + 1)
+        return [json.loads(self._commits.read_text(f"{number}.json")) for number in numbers]
 
     def commit(self, content: dict) -> None:
         self._commits.publish_text(f"{self._count + 1}.json", json.dumps(content))
@@ -92,13 +111,13 @@ class VersionedTable:
             if like is None:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
             return like.where(F.lit(False))
-        folders = [
-            folder
-            for name, current in state["folders"].items()
-            if partitions is None or name in partitions
-            for folder in current
-        ]
-        return self._read(folders, StructType.fromJson(state["schema"]))
+        schema, fold = StructType.fromJson(state["schema"]), state.get("facts", {}).get("fold")
+        settled, layered = [], []
+        for name, current in state["folders"].items():
+            if partitions is None or name in partitions:
+                (layered if fold and len(current) > 1 else settled).extend(current)
+        rows = self._read(settled, schema)
+        return rows.union(Fold(*fold).apply(self._read(layered, schema))) if layered else rows
 
     def replace(
         self,
@@ -116,21 +135,42 @@ class VersionedTable:
             for name, current in state.get("folders", {}).items()
             if partitions is not None and name not in partitions
         }
+        if any((name == _WHOLE) != (self._partition is None) for name in state["folders"]):
+            raise ValueError(f"{self.path} holds a table that is partitioned in another way")
         state["facts"] = state.get("facts", {}) | (facts or {})
         if isinstance(batch, int):
             state["last_batch"] = batch
         elif batch is not None:
             state.setdefault("deliveries", []).append(batch)
-        self._commit(state, self._write(rows), rows.schema)
+        self._commit(state, self._write(rows, self._partition), rows.schema)
 
     def append(self, rows: DataFrame, batch: str | int | None = None) -> None:
         self.replace(rows, (), batch)
 
+    def accumulate(
+        self, rows: DataFrame, fold: Fold, batch: str | int | None, facts: dict | None = None
+    ) -> list[str]:
+        """Add ``rows``, to be folded into the stored ones on reading; list the partitions touched.
+
+        A partition is rewritten only once its additions outnumber its other rows, so all writes
+        together stay within three times the rows delivered.
+        """
+        counts = rows.groupBy(self._partition).count().collect()
+        added, sizes = {str(name): n for name, n in counts}, self.facts().get("sizes", {})
+        for name, n_rows in added.items():
+            base, layers = sizes.get(name, (0, 0))
+            layers += n_rows
+            sizes[name] = (base + layers, 0) if layers > base else (base, layers)
+        due = [name for name in added if not sizes[name][1]]
+        folded = fold.apply(self.read(due, like=rows).unionByName(rows))
+        self.replace(folded, due, batch, (facts or {}) | {"fold": fold, "sizes": sizes})
+        return list(added)
+
     @contextmanager
     def appending(self, rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
         """Write ``rows`` and lend them out. ``columns`` join the table if the block succeeds."""
         state = self._versions.latest()
-        written = self._write(rows)
+        written = self._write(rows, self._partition)
         yield self._read(written.values(), rows.schema)
         self._commit(state, written, rows.select(*columns).schema)
 
@@ -150,12 +190,36 @@ class VersionedTable:
             rows = both.where(F.col("_place") == 1).drop("_age", "_place")
         self.replace(rows, partitions, batch, facts)
 
-    def retired_folders(self) -> list[str]:
-        """The version folders that the table no longer uses, for a retention job to clear."""
-        current = self._versions.latest().get("folders", {}).values()
-        in_use = {folder.split("/")[0] for folders in current for folder in folders}
-        present = Folder(self.spark, self.path).names("v*-*")
-        return [f"{self.path}/{name}" for name in present if name not in in_use]
+    def compact(self) -> None:
+        """Rewrite the partitions that are folded on reading, without their replaced rows."""
+        state, fold = self._versions.latest(), self.facts().get("fold")
+        layered = [name for name, current in state["folders"].items() if len(current) > 1]
+        if fold and layered:
+            schema = StructType.fromJson(state["schema"])
+            folders = [folder for name in layered for folder in state["folders"].pop(name)]
+            part = F.regexp_extract("_metadata.file_path", "/part=([^/]+)/[^/]+$", 1)
+            rows = Fold(*fold).apply(self._read(folders, schema).withColumn("part", part), "part")
+            self._commit(state, self._write(rows, F.col("part")), schema)
+
+    def retired_folders(self, keep: int = 1) -> list[str]:
+        """The version folders, or partitions within them, that the last ``keep`` versions lack."""
+        if keep < 1:
+            raise ValueError("at least one version must be kept")
+        kept, root, retired = self._versions.recent(keep), self._versions.root, []
+        in_use = {name for state in kept for names in state["folders"].values() for name in names}
+        partly_used = {name.split("/")[0] for name in in_use}
+        for version in set(root.names("v*-*")) - in_use:
+            if version in partly_used:
+                parts = Folder(self.spark, f"{self.path}/{version}").names("part=*")
+                retired += {f"{version}/{part}" for part in parts} - in_use
+            else:
+                retired.append(version)
+        return sorted(retired)
+
+    def release(self, keep: int = VERSIONS_KEPT) -> list[str]:
+        """Remove the retired folders that this process wrote, and list those of earlier runs."""
+        remove = self._versions.root.remove_own
+        return [f"{self.path}/{name}" for name in self.retired_folders(keep) if not remove(name)]
 
     def _read(self, folders: Collection[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -168,13 +232,13 @@ class VersionedTable:
             folders.setdefault(name, []).append(folder)
         self._versions.commit(state | {"schema": schema.jsonValue()})
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, partition: Column | None) -> dict[str, str]:
         folder = self._versions.new_folder()
         target = f"{self.path}/{folder}"
-        if self._partition is None:
+        if partition is None:
             rows.write.options(**PARQUET_OPTIONS).parquet(target)
             return {_WHOLE: folder}
-        parts = rows.withColumn("part", self._partition)
+        parts = rows.withColumn("part", partition)
         parts.write.options(**PARQUET_OPTIONS).partitionBy("part").parquet(target)
         written = Folder(self.spark, target).names("part=*")
         return {name.removeprefix("part="): f"{folder}/{name}" for name in written}

@@ -1,7 +1,7 @@
 """Streams over a landing folder of raw exports or of Parquet files of the quarter-hour feed.
 
 No watermark is set, since no reading is too late to count. Whatever grows with time therefore
-lives in tables partitioned by date, of which a batch rewrites only the dates it touches.
+lives in tables partitioned by date, of which a batch writes to only the dates it touches.
 """
 
 from __future__ import annotations

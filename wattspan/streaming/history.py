@@ -49,7 +49,7 @@ def track_activity(
             # The status compares with the totals before the batch, so it is written first.
             facts = {"span": span.as_text()}
             status.replace(activity_from_counts(counts, inactive_share), batch=batch, facts=facts)
-            add_to_totals(daily, amounts, _METER_DAY, months, batch)
+            add_to_totals(daily, amounts, _METER_DAY, batch)
 
     return start(_reads(landing, out), apply_batch, out, every)
 
@@ -67,7 +67,7 @@ def track_next_day_forecasts(
 
     def apply_batch(reads: DataFrame, batch: int) -> None:
         with cached(daily_totals(reads)) as amounts:
-            add_to_totals(daily, amounts, _METER_DAY, daily.partitions_of(amounts), batch)
+            add_to_totals(daily, amounts, _METER_DAY, batch)
             before = Span.parse(forecasts.facts().get("span"))
             span = before.union(Span.of(amounts, "day"))
             due = amounts.select("meter")

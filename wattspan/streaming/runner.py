@@ -30,10 +30,15 @@ def start(
     After a stop Spark repeats the unfinished batch under the same number. Tables skip a number
     they already hold, so every row counts once. ``out`` must belong to this stream alone.
     """
+
+    def apply_and_release(rows: DataFrame, batch: int) -> None:
+        apply_batch(rows, batch)
+        out.release()
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .foreachBatch(apply_batch)
+        .foreachBatch(apply_and_release)
         .option("checkpointLocation", out.path("_progress"))
         .trigger(**trigger)
         .start()
