@@ -26,6 +26,9 @@ def test_clean_then_forecast_then_show(spark, tmp_path, capsys):
     forecasts = tuples(Outputs(spark, models).read("forecasts"), "model_name", "step", "forecast")
     assert forecasts == [("live", step, pytest.approx(10, abs=0.1)) for step in (1, 2)]
 
+    main(["export", models, "forecasts", str(tmp_path / "plain"), "--format", "csv"])
+    assert spark.read.csv(str(tmp_path / "plain"), header=True).count() == 2
+
     main(["show", models])
     assert capsys.readouterr().out.split() == ["forecasts", "test_forecasts", "training_report"]
 
@@ -37,7 +40,7 @@ def test_clean_then_forecast_then_show(spark, tmp_path, capsys):
         ("convert export_lines", "rejected_lines"),
         ("rollup export_lines --freqs W --keep-snapshots", "rollup_W"),
         ("clean-feed readings --keep-kw --keep-snapshots", "cleaned_readings"),
-        ("merge readings", "current_readings"),
+        ("merge readings --keep-versions 1", "current_readings"),
         ("refresh usage_history --initial-before 2025-01-01", "features"),
         ("profile usage_history", "month_profile"),
         ("segment usage_history --clusters 2 --components 3", "segment_means"),
@@ -55,7 +58,8 @@ def test_trained_models_serve_batch_and_stream_alike(spark, odd_dir, out, tmp_pa
     main(["train", reads, out.folder, "--causal"])
     main(["predict", reads, out.folder, "--horizon", "1"])
     main(["stream", reads, live.folder, "--kind", "next-day", "--lookup", out.folder])
-    assert_same(live.read("next_day_forecasts"), out.read("meter_forecasts").drop("step"))
+    batch = out.read("meter_forecasts").selectExpr("meter", "period AS day", "model_id", "forecast")
+    assert_same(live.read("next_day_forecasts"), batch)
 
 
 def test_the_whole_study_runs_from_one_raw_export(out, tmp_path):

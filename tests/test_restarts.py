@@ -12,7 +12,7 @@ from tests.support import assert_same, at, days_from, frame, sql_result, tuples,
 from wattspan.operators.daily import DailyUsage
 from wattspan.operators.features import FeatureSpec, feature_table
 from wattspan.operators.feed_cleaning import fill_gaps
-from wattspan.plans import deliveries
+from wattspan.plans import deliveries, fleet_reports, study
 from wattspan.queries import features_sql, feed_sql, files_sql, streams_sql, usage_sql
 from wattspan.queries.shared import saved_models
 from wattspan.sources.dataset import read_feed, read_table
@@ -79,6 +79,40 @@ def test_features_follow_deliveries_of_any_shape(spark, out, stop_before_commit,
     assert_same(refreshed, feature_table(DailyUsage.of(reads).dense("target"), spec))
 
 
+def test_a_delivery_that_has_grown_is_added_up_again(spark, out, stop_before_commit):
+    early, late = date(2023, 12, 1), date(2024, 2, 1)
+    rows = [("a", at("2023-11-30"), 1.0, early), ("a", at("2023-11-30"), 2.0, late)]
+    deliveries.refresh_rollups(frame(spark, rows, "usage_history"), out, NEW_YEAR)
+    rows.append(("b", at("2023-12-01"), 4.0, late))
+    with pytest.raises(stop_before_commit("daily_totals")):
+        deliveries.refresh_rollups(frame(spark, rows, "usage_history"), out, NEW_YEAR)
+    rows += [("a", at("2023-11-30"), 8.0, late), ("a", at("2023-12-01"), 16.0, early)]
+    totals = deliveries.refresh_rollups(frame(spark, rows, "usage_history"), out, NEW_YEAR)
+    assert [kwh for *_, kwh in tuples(totals)] == [11, 16, 0, 4] * 2
+
+
+def test_profiling_and_refreshing_can_share_a_folder(spark, out):
+    reads = frame(spark, [("a", at("2023-11-30"), 3.0, date(2023, 12, 1))], "usage_history")
+    fleet_reports.profile_fleet(reads, out)
+    assert tuples(deliveries.refresh_rollups(reads, out, NEW_YEAR), "kwh") == [(3,), (3,)]
+
+
+def test_a_study_starts_over_when_its_input_or_options_change(spark, out, tmp_path, monkeypatch):
+    def copy_input(out):
+        runs.append(out.write("lines", spark.read.text(raw)))
+
+    run_stages, runs = study._run_stages, []
+    monkeypatch.setattr(study, "_run_stages", lambda _, *rest: run_stages({"s": copy_input}, *rest))
+    raw = write_files(tmp_path / "raw", {"1.txt": ["a"]})
+    for _ in range(2):
+        study.run_study(spark, raw, output_dir=out.folder)
+    assert len(runs) == 1
+    write_files(tmp_path / "raw", {"2.txt": ["b"]})
+    assert tuples(study.run_study(spark, raw, output_dir=out.folder)) == [(1, "s", "lines", 2)]
+    study.run_study(spark, raw, output_dir=out.folder, options=study.TrainingOptions())
+    assert len(runs) == 3
+
+
 # Per job: its input, the table whose write is stopped, and its result table with the SQL for it.
 STREAMS = {
     feed.track_daily_energy: (

@@ -19,7 +19,7 @@ from wattspan.operators.forecasting import HORIZON
 from wattspan.operators.resample import METHODS
 from wattspan.operators.screening import STUCK_SHARE
 from wattspan.operators.splits import TEST_SHARE
-from wattspan.plans import deliveries, exports, fleet_reports, modelling, scoring, study
+from wattspan.plans import deliveries, exports, fleet_reports, modelling, study, upkeep
 from wattspan.session import build_session
 from wattspan.sources.dataset import without_nan
 from wattspan.sources.inputs import read_input
@@ -38,6 +38,11 @@ def _rules(args: argparse.Namespace) -> CleaningRules:
     return CleaningRules(args.stuck_share, not args.keep_kw, drop_snapshots=not args.keep_snapshots)
 
 
+def _compact_if_asked(args: argparse.Namespace, out: Outputs) -> None:
+    if args.keep_versions:
+        maintain(args, out)
+
+
 def inspect(args: argparse.Namespace, out: Outputs) -> None:
     """Describe raw exports and list the lines and cells that can't be read."""
     lines = _input(args, out)
@@ -68,6 +73,7 @@ def clean_feed(args: argparse.Namespace, out: Outputs) -> None:
 def merge(args: argparse.Namespace, out: Outputs) -> None:
     """Merge the feed's daily deliveries into the table of current readings."""
     deliveries.merge_daily_deliveries(without_nan(_input(args, out)), out)
+    _compact_if_asked(args, out)
 
 
 def refresh(args: argparse.Namespace, out: Outputs) -> None:
@@ -75,11 +81,12 @@ def refresh(args: argparse.Namespace, out: Outputs) -> None:
     reads = _input(args, out)
     deliveries.refresh_rollups(reads, out, args.initial_before)
     deliveries.refresh_features(reads, out, args.initial_before)
+    _compact_if_asked(args, out)
 
 
 def profile(args: argparse.Namespace, out: Outputs) -> None:
-    """Report every meter's activity, level and seasonal profiles."""
-    fleet_reports.profile_fleet(DailyUsage.of(_input(args, out)), out)
+    """Report every meter's statistics, histogram, moving averages, activity and seasons."""
+    fleet_reports.profile_fleet(_input(args, out), out, args.meters)
 
 
 def segment(args: argparse.Namespace, out: Outputs) -> None:
@@ -118,9 +125,8 @@ def train(args: argparse.Namespace, out: Outputs) -> None:
 
 
 def predict(args: argparse.Namespace, out: Outputs) -> None:
-    """Forecast from the latest reads with the daily models stored in the output folder."""
-    usage, models = DailyUsage.of(_input(args, out)), modelling.model_store(out).models()
-    out.report("meter_forecasts", scoring.forecast_meters(usage, models, args.horizon))
+    """Forecast from the latest reads with every model stored in the output folder."""
+    modelling.forecast_stored(out, _input(args, out), args.horizon)
 
 
 def full_study(args: argparse.Namespace, out: Outputs) -> None:
@@ -149,6 +155,16 @@ STREAMS = {
 }
 
 
+def maintain(args: argparse.Namespace, out: Outputs) -> None:
+    """Compact the tables of an output folder, and list the old versions that may be removed."""
+    upkeep.maintain(out, args.keep_versions).show(truncate=False, vertical=True)
+
+
+def export(args: argparse.Namespace, out: Outputs) -> None:
+    """Copy a table to a folder of plain files that other tools open by its path."""
+    upkeep.publish(out.table(args.table), args.format, args.target)
+
+
 def show(args: argparse.Namespace, out: Outputs) -> None:
     """List the tables of an output folder, or print the start of one."""
     if args.table:
@@ -186,11 +202,18 @@ def build_parser() -> argparse.ArgumentParser:
             "--keep-snapshots", action="store_true", help="keep equal values at different times"
         )
 
-    add(merge, readings)
-    command = add(refresh, f"{reads}, with loaded_on")
-    command.add_argument("--initial-before", type=date.fromisoformat, required=True)
+    refreshing = add(refresh, f"{reads}, with loaded_on")
+    refreshing.add_argument("--initial-before", type=date.fromisoformat, required=True)
+    for command in (refreshing, add(merge, readings)):
+        command.add_argument("--keep-versions", type=int, help="maintain the tables afterwards")
+    add(maintain, None).add_argument("--keep-versions", type=int, default=1)
+
+    command = add(export, None)
+    command.add_argument("table")
+    command.add_argument("target", help="a folder that doesn't exist yet")
+    command.add_argument("--format", choices=upkeep.FORMATS, default="parquet")
 
-    add(profile, reads)
+    add(profile, reads).add_argument("--meters", nargs="+", help="by default all")
     command = add(segment, reads)
     command.add_argument("--inactive-share", type=float, default=INACTIVE_SHARE)
     command.add_argument("--components", type=int, default=20)

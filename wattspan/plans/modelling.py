@@ -6,7 +6,7 @@ import math
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattspan.functions.periods import Days, Frequency, frequency
@@ -22,6 +22,7 @@ from wattspan.operators.training import NAME, TRAINED, TrainingSet, as_series
 from wattspan.operators.trees import TreeSettings
 from wattspan.plans.exports import aggregate_panels
 from wattspan.sources.dataset import without_nan
+from wattspan.sources.files import Folder
 from wattspan.sources.inputs import read_input
 from wattspan.sources.model_store import ModelStore
 from wattspan.sources.outputs import Outputs
@@ -34,16 +35,27 @@ HISTORIES = ("holdout", "full")
 
 @dataclass(frozen=True)
 class TrainingOptions:
-    """With ``n_candidates`` above 0, each series gets the best of that many random settings."""
+    """With ``n_candidates`` above 0, each series gets the best of that many random settings.
+
+    ``freq`` and ``method`` say how the series were resampled, and are stored with their models.
+    """
 
     features: FeatureSpec = FeatureSpec()
     test_share: float = TEST_SHARE
     trees: TreeSettings = TreeSettings()
     n_candidates: int = 0
+    freq: str = "D"
+    method: str = "sum"
+
 
+def model_store(out: Outputs, freq: str = "D", method: str = "sum") -> ModelStore:
+    """The models of one frequency and method. Those of others neither replace nor pose as them."""
+    return ModelStore(out.spark, out.path(f"models/{freq}_{method}"))
 
-def model_store(out: Outputs) -> ModelStore:
-    return ModelStore(out.spark, out.path("models"))
+
+def stored_resolutions(out: Outputs) -> list[list[str]]:
+    """The frequency and method of each model store in a folder."""
+    return [name.split("_") for name in Folder(out.spark, out.path("models")).names("*_*")]
 
 
 def meter_series(
@@ -117,6 +129,7 @@ def train_models(
     min_train_rows = N_FOLDS + 1 if options.n_candidates else 1
     data = TrainingSet.of(series, options.features, options.test_share, min_train_rows)
     fits, settings = _tune(data, options, out) if options.n_candidates else _fit(data, options)
+    settings = settings.withColumn("recipe", _recipe(options))
 
     def evaluate(written: DataFrame) -> DataFrame:
         forecasts = data.forecasts(written)
@@ -125,7 +138,16 @@ def train_models(
         out.write("test_forecasts", test_rows)
         return out.report("training_report", data.evaluate(forecasts).join(settings, NAME, "left"))
 
-    return (store or model_store(out)).save(fits, evaluate)
+    return (store or model_store(out, options.freq, options.method)).save(fits, evaluate)
+
+
+def _recipe(options: TrainingOptions) -> Column:
+    """How a model's series and features were made."""
+    spec = options.features
+    recipe = {"freq": options.freq, "method": options.method, "causal": spec.causal}
+    recipe |= {"lags": list(spec.lags), "frames": list(spec.frames), "diffs": list(spec.diffs)}
+    kinds = {str: "string", bool: "boolean", list: "array<int>"}
+    return F.struct(*(F.lit(it).cast(kinds[type(it)]).alias(name) for name, it in recipe.items()))
 
 
 def _fit(data: TrainingSet, options: TrainingOptions) -> tuple[DataFrame, DataFrame]:
@@ -150,10 +172,10 @@ def train_meters(
     test_share: float = TEST_SHARE,
     **options,
 ) -> DataFrame:
-    """Train on each meter's daily totals. Further ``options`` are those of ``TrainingOptions``."""
+    """Train a model for each meter. Further ``options`` are those of ``TrainingOptions``."""
     out = Outputs(reads.sparkSession, output_dir)
     settings = TrainingOptions(test_share=test_share, **options)
-    return train_models(meter_series(reads, meters), out, settings)
+    return train_models(meter_series(reads, meters, settings.freq, settings.method), out, settings)
 
 
 def train_missing(
@@ -167,11 +189,12 @@ def train_missing(
     Models are saved wave by wave, so another stop costs one wave at most. Every meter gets a row:
     status ``kept`` with its ``kept_model_id``, or its line of a wave's training report.
     """
-    store = model_store(out)
+    store = model_store(out, options.freq, options.method)
     stored = store.ids().toDF("meter", "kept_model_id")
     meters = materialize(reads.select("meter").distinct().join(stored, "meter", "left"), "meters")
     missing = meters.where(F.col("kept_model_id").isNull())
-    series, n_waves = meter_series(reads, missing), math.ceil(missing.count() / meters_per_wave)
+    series = meter_series(reads, missing, options.freq, options.method)
+    n_waves = math.ceil(missing.count() / meters_per_wave)
     waves = {"0": series}
     if n_waves > 1:
         waves = set_apart(series, F.pmod(F.crc32(F.col(NAME).cast("binary")), F.lit(n_waves)))
@@ -188,6 +211,7 @@ def forecast_trained(
     series: DataFrame | None = None,
     horizon: int = HORIZON,
     periods: Frequency = Days(),
+    store: ModelStore | None = None,
 ) -> DataFrame:
     """Forecast the series that were last trained into ``out``, with their reloaded models.
 
@@ -199,7 +223,33 @@ def forecast_trained(
         trained = out.read("training_report").where(F.col("status") == TRAINED)
         history = series.join(trained, NAME, "left_semi")
         history = history.withColumn("target", carried_forward("target", NAME, "period")).dropna()
-    return forecast_ahead(history, model_store(out).models(), horizon, periods)
+    return forecast_ahead(history, (store or model_store(out)).models(), horizon, periods)
+
+
+def forecast_stored(out: Outputs, reads: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Write ``meter_forecasts`` from every model in ``out``, each at its own frequency and method.
+
+    Nothing is trained. A series' history is its known values, the latest being ``last_value``, and
+    its forecasts follow the last period of all ``reads``.
+    """
+
+    def forecast(freq: str, method: str) -> DataFrame:
+        series, store = meter_series(reads, None, freq, method), model_store(out, freq, method)
+        ahead = forecast_ahead(series, store.models(), horizon, _periods_of(series, freq))
+        latest = series.dropna().groupBy(NAME).agg(F.max_by("target", "period").alias("last_value"))
+        n_train = F.get_json_object("metadata", "$.n_train").cast("long").alias("n_train")
+        rows = ahead.join(latest, NAME).join(store.metadata().select(NAME, n_train), NAME, "left")
+        return rows.select(
+            F.col(NAME).alias("meter"),
+            F.lit(freq).alias("freq"),
+            F.lit(method).alias("method"),
+            *("step", "period", "model_id", "n_train", "last_value", "forecast"),
+        )
+
+    resolutions = stored_resolutions(out)
+    if not resolutions:
+        raise FileNotFoundError(f"no models have been stored in {out.folder}")
+    return out.report("meter_forecasts", stack(forecast(*each) for each in resolutions))
 
 
 def run_forecast(
@@ -232,7 +282,8 @@ def run_forecast(
     periods = _periods_of(series, freq)
     if clustering:
         series = cluster_series(series, out, n_clusters, periods)
-    settings = TrainingOptions(test_share=test_share, n_candidates=n_candidates, **options)
-    train_models(series, out, settings)
+    options |= {"test_share": test_share, "n_candidates": n_candidates}
+    store = model_store(out, freq, method)
+    train_models(series, out, TrainingOptions(freq=freq, method=method, **options), store)
     start = series if history == "full" else None
-    return out.write("forecasts", forecast_trained(out, start, horizon, periods))
+    return out.write("forecasts", forecast_trained(out, start, horizon, periods, store))

@@ -12,6 +12,7 @@ from wattspan.operators import activity, clustering, components, profiling, segm
 from wattspan.operators.activity import MOSTLY_ACTIVE, MOSTLY_INACTIVE
 from wattspan.operators.daily import DailyUsage
 from wattspan.operators.features import moving_averages
+from wattspan.operators.resample import stack
 from wattspan.plans import deliveries, fleet_reports
 from wattspan.queries.shared import INITIAL_LOAD_BEFORE, daily_usage, load_group_clusters
 from wattspan.sources.dataset import read_table
@@ -168,3 +169,30 @@ def cluster_overall_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_representatives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most typical meter of each load group."""
     return segments.representatives(*load_group_clusters(spark, data_dir))
+
+
+def exploration_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables of the profiling job, stacked as one value per meter, section and item."""
+    out = Outputs(spark)
+    fleet_reports.profile_fleet(read_table(spark, data_dir, "usage_history"), out)
+    statistics, averages = out.read("meter_statistics"), out.read("moving_averages")
+    statistics = statistics.toDF(*(name.removesuffix("_kwh") for name in statistics.columns))
+    activity_shares = out.read("meter_activity").select("meter", "zero_ratio")
+    sections = {
+        "stats": (statistics.unpivot("meter", None, "item", "value"), "item", "value"),
+        "histogram": (out.read("histograms"), "bin", "n"),
+        "mean_7": (averages, "day", "mean_7"),
+        "mean_30": (averages, "day", "mean_30"),
+        "weekday": (out.read("weekday_profile"), "day_name", "mean_kwh"),
+        "month": (out.read("month_profile"), "month", "mean_kwh"),
+        "activity": (activity_shares.unpivot("meter", None, "item", "value"), "item", "value"),
+    }
+    return stack(
+        rows.select(
+            "meter",
+            F.lit(section).alias("section"),
+            F.col(item).cast("string").alias("item"),
+            F.col(value).cast("double").alias("value"),
+        )
+        for section, (rows, item, value) in sections.items()
+    )

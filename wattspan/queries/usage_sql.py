@@ -1,5 +1,7 @@
 """The results of the daily-energy analyses, stated in DuckDB SQL."""
 
+from wattspan.queries.feed_sql import DESCRIBE_METERS, VALUE_HISTOGRAM
+
 DAILY = """
 span AS (SELECT generate_series(min(ts::DATE), max(ts::DATE), INTERVAL 1 DAY) FROM usage_history),
 meter_days AS (
@@ -192,3 +194,17 @@ closest AS (
     QUALIFY distance <= min(distance) OVER (PARTITION BY cluster) * (1 + 1e-9))
 SELECT * FROM closest QUALIFY meter = min(meter) OVER (PARTITION BY cluster)
 """
+
+EXPLORATION_RUN = f"""
+WITH readings AS (SELECT meter, kwh AS kw FROM usage_history)
+SELECT meter, 'stats' AS section,
+       unnest(['n', 'mean', 'std', 'min', 'q25', 'q50', 'q75', 'max']) AS item,
+       unnest([n, mean_kw, std_kw, min_kw, q25, q50, q75, max_kw]) AS value
+FROM ({DESCRIBE_METERS})
+UNION ALL SELECT meter, 'histogram', bin::VARCHAR, n FROM ({VALUE_HISTOGRAM})
+UNION ALL SELECT meter, unnest(['mean_7', 'mean_30']), day::VARCHAR, unnest([mean_7, mean_30])
+          FROM ({MOVING_AVERAGE})
+UNION ALL SELECT meter, 'weekday', day_name, mean_kwh FROM ({WEEKDAY_PROFILE})
+UNION ALL SELECT meter, 'month', month::VARCHAR, mean_kwh FROM ({MONTH_PROFILE})
+UNION ALL SELECT meter, 'activity', 'zero_ratio', zero_ratio FROM ({METER_ACTIVITY_REPORT})
+"""
