@@ -52,9 +52,8 @@ def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
 
 def _is_wordwise(definition: dict) -> bool:
     stages = [
-        stage
-        for part in ("normalizer", "pre_tokenizer")
-        for stage in (definition[part] or {}).get(f"{part}s", [])
+        *(definition["normalizer"] or {}).get("normalizers", []),
+        *(definition["pre_tokenizer"] or {}).get("pretokenizers", []),
     ]
     added = (re.fullmatch(r"<\S+>", token["content"]) for token in definition["added_tokens"])
     return stages == _WORDWISE_STAGES and all(added) and not definition["model"].get("dropout")
