@@ -83,6 +83,13 @@ def test_salted_join_spreads_the_heavy_key(rows, as_if_large):
     assert largest_share_of_heavy_key(joined, F.spark_partition_id()) <= 0.5
 
 
+def test_salted_join_spreads_the_rows_without_a_key(rows, as_if_large):
+    rows = rows.withColumn("name", F.nullif("key", F.lit("heavy")))
+    joined = skew.join_per_key(rows, rows.select("name").distinct(), "name", "left")
+    assert joined.count() == N_ROWS
+    assert largest_share_of_heavy_key(joined, F.spark_partition_id()) <= 0.5
+
+
 def test_features_need_two_shuffles_and_three_columns(spark, odd_dir, capsys):
     plan = plan_of(features.feature_table(spark, odd_dir), capsys)
     assert plan.count("Exchange") == 2

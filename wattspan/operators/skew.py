@@ -17,7 +17,7 @@ def join_per_key(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner"
 
     Few enough facts are broadcast. Otherwise a frequent-items pass names at most ``MAX_HOT_KEYS``
     keys. Their rows are salted by input partition, which a retried task reproduces, and their
-    facts are repeated for every salt.
+    facts are repeated for every salt. Rows without a key match nothing, and are salted too.
     """
     facts = materialize(facts, "facts")
     if facts.count() <= MAX_BROADCAST_KEYS:
@@ -26,7 +26,8 @@ def join_per_key(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner"
     n_salts = shuffle_partitions(rows.sparkSession)
     frequent = rows.stat.freqItems([key], 1 / min(2 * n_salts, MAX_HOT_KEYS)).first()[0]
     is_hot = F.col(key).isin([value for value in frequent if value is not None])
-    salt = F.when(is_hot, F.pmod(F.spark_partition_id(), F.lit(n_salts))).otherwise(0)
+    is_spread = is_hot | F.col(key).isNull()
+    salt = F.when(is_spread, F.pmod(F.spark_partition_id(), F.lit(n_salts))).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
     repeated = facts.withColumn("_salt", F.explode(salts)).hint("shuffle_hash")
     return rows.withColumn("_salt", salt).join(repeated, [key, "_salt"], how).drop("_salt")
