@@ -80,7 +80,8 @@ def test_scores_equal_the_recursive_formula(spark, trust):
 def test_word_order_counts_in_held_out_texts(spark):
     text = chain_text(999, 300)
     shuffled = " ".join(random.Random(0).sample(text.split(), 300))
-    scores = by_id(score_documents(documents(spark, [*ROWS, (400, text), (404, shuffled)]), held_out()))
+    docs = documents(spark, [*ROWS, (400, text), (404, shuffled)])
+    scores = by_id(score_documents(docs, held_out()))
     assert scores[400]["base_score"] == pytest.approx(scores[404]["base_score"])
     assert scores[400]["score"] > 0.7 * scores[400]["base_score"] > scores[404]["score"]
 

@@ -23,15 +23,27 @@ def alone(html):
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
-        ("<p>Fish &amp; chips&#33; &lt;b&gt; &amp;lt;\n\t caf&eacute; ", "Fish & chips! <b> &lt; café"),
+        (
+            "<p>Fish &amp; chips&#33; &lt;b&gt; &amp;lt;\n\t caf&eacute; ",
+            "Fish & chips! <b> &lt; café",
+        ),
         ("<P>un<b>clo</B>sed<b><br>two<p>three<li>four", "unclosed\ntwo\nthree\nfour"),
-        ('<p title="a>b">1 < 2<!-- <p>no --><script>"</p>no"</script><style>p{}</style>!', "1 < 2!"),
+        (
+            '<p title="a>b">1 < 2<!-- <p>no --><script>"</p>no"</script><style>p{}</style>!',
+            "1 < 2!",
+        ),
         ("Only text", "Only text"),
         (f"<nav>{MENU}</nav><footer>{A}</footer>", ""),
         (f"<header><h1>Site</h1></header><main><p>{A}</main><aside>{B} {B}</aside>", A),
         (f'<form><div class="has-sidebar"><h1>T</h1><p>{A}</p></div></form>', f"T\n{A}"),
-        (f"<div><h1>T</h1><p>Lead</p><div class=text><p>{A}<p>{B}</div></div>", f"T\nLead\n{A}\n{B}"),
-        (f"<div id=x><section id=s1>{A} {A}</section><section id=s2>{B}</section>", f"{A} {A}\n{B}"),
+        (
+            f"<div><h1>T</h1><p>Lead</p><div class=text><p>{A}<p>{B}</div></div>",
+            f"T\nLead\n{A}\n{B}",
+        ),
+        (
+            f"<div id=x><section id=s1>{A} {A}</section><section id=s2>{B}</section>",
+            f"{A} {A}\n{B}",
+        ),
         (
             f"<article><header><h1>T</h1></header><p>{A}<span class=ad>Buy</span></p>"
             f"<div class='inlineAd'>Buy</div><p hidden>No</p>{MENU}<form><p>Sign up</form>"
@@ -46,10 +58,10 @@ def test_a_single_page_gives_its_article(html, expected):
     assert alone(html) == expected
 
 
-FRAGMENTS = "<p> </p> <div> </div> <b> </b> <a> <td> <tr> <li> <h1> <article> <!-- < > \" = & x".split()
+FRAGMENTS = "<p> </p> <div> </div> <b> </b> <a> <td> <tr> <li> <h1> <article> <!-- < > \" = & x"
 
 
-@given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS.split()) | st.text(max_size=3)).map("".join))
 def test_any_markup_gives_trimmed_blocks(html):
     text = alone(html)
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

@@ -53,8 +53,8 @@ def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     rows = [(n, "word", "web" if n < 9000 else "unlisted") for n in range(9100)]
     rows.append((9100, "word " * 50_000, "unlisted"))
     quality = F.get(F.array(F.lit(4.0), F.lit(1.0), F.lit(None)), (F.col("doc_id") % 3).cast("int"))
-    taken = defaultdict(int)
-    for row in records(count_copies(documents(spark, rows), Mix({"web": 1}, 600 / 59_100), quality)):
+    taken, mix = defaultdict(int), Mix({"web": 1}, volume=600 / 59_100)
+    for row in records(count_copies(documents(spark, rows), mix, quality)):
         taken[row["source"], row["doc_id"] % 3] += row["taken"]
     assert taken["web", 0] + taken["web", 1] == sum(taken.values()) == 600
     assert 3 < taken["web", 0] / taken["web", 1] < 5

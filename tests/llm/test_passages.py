@@ -43,7 +43,8 @@ def test_first_and_clean_documents_are_left_alone(result):
 
 
 def test_similar_paragraphs_go_even_if_linked_only_through_another(result):
-    assert [result[n]["text"] for n in (2, 3, 15, None)] == ["Before.\nAfter.", "", "End.", "Nameless"]
+    texts = [result[n]["text"] for n in (2, 3, 15, None)]
+    assert texts == ["Before.\nAfter.", "", "End.", "Nameless"]
     assert result[3]["removed"] == [{"start": 0, "end": 100, "kept_in": 1}]
 
 
@@ -70,7 +71,8 @@ def test_a_crowd_of_variants_gives_the_components_of_all_pairs(spark):
     # With these settings an excerpt is a whole paragraph, so only similarity removes anything.
     rules = PassageRules(min_words=60, stride=1, tile_rows=4)
     found = by_id(dedup_passages(documents(spark, list(enumerate(variants))), rules))
-    assert {n: row["removed"][0]["kept_in"] if row["removed"] else n for n, row in found.items()} == first
+    keepers = {n: row["removed"][0]["kept_in"] if row["removed"] else n for n, row in found.items()}
+    assert keepers == first
 
 
 def test_every_repeat_of_fifty_words_shares_an_excerpt():

@@ -1,5 +1,6 @@
 """The ready-made corpus queries and the pipeline, on the sample tables."""
 
+import math
 from collections import Counter
 
 import duckdb
@@ -31,7 +32,7 @@ def test_query_equals_its_sql(spark, query, sql, table):
 
 
 def test_embeddings_with_missing_or_infinite_components_take_no_part(spark, tmp_path):
-    vectors = [[1.0, -0.01], [0.5, 0.5], [float("nan"), 1.0], [float("-inf"), 1.0], [None, 1.0], None]
+    vectors = [[1.0, -0.01], [0.5, 0.5], [math.nan, 1.0], [-math.inf, 1.0], [None, 1.0], None]
     table = pa.table({"vec_id": range(6), "embedding": pa.array(vectors, pa.list_(pa.float32()))})
     pq.write_table(table, tmp_path / "embeddings.parquet")
     assert tuples(queries.top_products(spark, str(tmp_path))) == [(0, 1, 1, 64 * 32 - 32)]

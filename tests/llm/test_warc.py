@@ -54,7 +54,8 @@ def test_pages_survive_the_round_trip(spark, tmp_path):
 def foreign_record(block=b"hello", stated_length=5, digested=b"hello"):
     digest = base64.b32encode(hashlib.sha1(digested).digest()).decode()
     head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Block-Digest:\r\n sha1:{digest}\r\n"
-    return gzip.compress(f"{head}Content-Length: {stated_length}\r\n\r\n".encode() + block + b"\r\n\r\n")
+    head += f"Content-Length: {stated_length}\r\n\r\n"
+    return gzip.compress(head.encode() + block + b"\r\n\r\n")
 
 
 def test_damage_is_reported_and_reading_goes_on_where_it_can(spark, tmp_path):

@@ -1,9 +1,9 @@
 """Scoring documents with an unpruned n-gram model of the corpus, which no machine has to hold.
 
 Documents are stored as lots of about a million tokens. For each order, a lot sends its distinct
-n-grams and their training counts to shards, by hash, and each shard answers with the totals over all
-lots. However frequent an n-gram is, it thus travels once per lot. A lot then has the part of the
-model that its own texts can reach, builds the automaton for it and walks through them.
+n-grams and their training counts to shards, by hash, and each shard answers with the totals over
+all lots. However frequent an n-gram is, it thus travels once per lot. A lot then has the part of
+the model that its own texts can reach, builds the automaton for it and walks through them.
 
 N-grams are told apart by 64-bit hashes, and travel as packed arrays, one per lot and shard.
 """
@@ -105,7 +105,7 @@ class _Lot:
         return distinct, ends, which
 
     def longer_ngrams(self, counts: Sequence[np.ndarray]) -> Iterator[NGrams]:
-        """The n-grams of order 2 and above, given their counts, tied to those of the order below."""
+        """The n-grams of order 2 and above, given their counts, tied to the order below."""
         shorter = self.labels
         for order, count in enumerate(counts, 2):
             _, ends, which = self.ngrams(order)

@@ -156,8 +156,9 @@ class Outline:
                 stack.append((tag, self.elements[-1], stack[-1][2]))
             elif tag not in ("br", "hr") and (tag == "a" or not attributes.endswith("/")):
                 is_plain = tag == "a" or depths["code"] or depths["pre"]
+                is_marked = not is_plain and _describe(tag, attributes)[-1]
                 depths[tag].append(len(stack))
-                stack.append((tag, holder, shown and (is_plain or not _describe(tag, attributes)[3])))
+                stack.append((tag, holder, shown and not is_marked))
 
     def _mark_furniture(self) -> None:
         """Marked elements and lists of links are furniture, unless they wrap the whole story."""

@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash, found through an inverted index of positional bytes.
 
 Fingerprints that differ in at most d bits agree in at least 8 - d of their 8 bytes. The index
-tallies the bytes that pairs share, keeps the pairs that reach this minimum, and verifies their bits.
+tallies the bytes that pairs share, keeps those that reach this minimum, and verifies their bits.
 
 A list for one byte holds 1/256 of all fingerprints, too many to pair up. Spark therefore first
 deals them by an *anchor*, the positions and values of what may be a pair's first shared bytes, and

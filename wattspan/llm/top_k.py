@@ -2,9 +2,9 @@
 
 This is the method of Teflioudi, Gemulla and Mykytiuk (2015). The longest vectors give each query
 a score that its top k must reach. The query then visits only the buckets long enough to reach it.
-In a bucket, that score becomes a local threshold for the cosine. A high one confines each coordinate
-to a narrow interval, and prunes by coordinates; a low one prunes by length. What is left is
-verified by its product.
+In a bucket, that score becomes a local threshold for the cosine. A high one confines each
+coordinate to a narrow interval, and prunes by coordinates; a low one prunes by length. What is left
+is verified by its product.
 
 Neither side is broadcast: blocks of queries meet buckets in a grid of tasks of bounded size.
 """
