@@ -11,13 +11,14 @@ A feature has only as many cells as it fills; ``starts`` says where those of eac
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count, pairwise
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
 _MIN_BIN_ROWS = 3
 _CELLS_IN_CACHE = 32_768
+_RESIDUAL_STEPS = 1 << 30
 
 
 class TreeSettings(NamedTuple):
@@ -141,13 +142,14 @@ def _grow(cells, starts, series, residual, settings):
     owner, parent, cut, child = np.tile(np.arange(room), (4, 1))
     priority = np.where(np.arange(room) < n_nodes, np.inf, 0)
 
-    # One histogram carries two sums: its whole part counts rows, its fraction adds residuals.
-    unit = 4 * np.bincount(series, np.abs(residual)) + 1e-12
-    weight = 1 + residual / unit[series]
+    # One whole number carries two sums: its low half counts rows, its high half adds residuals.
+    unit = (np.bincount(series, np.abs(residual)) + 1e-12) / _RESIDUAL_STEPS
+    weight = (np.rint(residual / unit[series]).astype(np.int64) << 32) + 1
 
     # ``nodes`` may still split, ``rows`` lie in one of them, and ``slot`` says in which.
     nodes, rows, slot = np.arange(n_nodes), np.arange(len(series)), series
-    sums, node_of_row = _left_sums(cells, starts, weight, rows, slot, n_nodes), series.copy()
+    sums = list(_left_sums(cells, starts, weight, rows, slot, n_nodes))
+    node_of_row = series.copy()
     for depth in count(1):
         gain, best, sizes = _best_cuts(sums, settings.l1 / unit[owner[nodes]], settings)
         priority[nodes] = np.minimum(gain, priority[parent[nodes]])
@@ -173,9 +175,11 @@ def _grow(cells, starts, series, residual, settings):
         carried = np.flatnonzero(is_open.any(axis=1))
         smaller = 2 * carried + sizes[carried].argmin(axis=1)
         counted = _rows_on(smaller, rows, side, len(reached))
-        small_sums = _left_sums(cells, starts, weight, *counted, len(smaller))
-        both_open = is_open.ravel()[smaller]
-        sums = np.concatenate([sums[carried] - small_sums, small_sums[both_open]])
+        sums, both_open = [sums[at] for at in carried.tolist()], is_open.ravel()[smaller]
+        for at, small in enumerate(_left_sums(cells, starts, weight, *counted, len(smaller))):
+            sums[at] -= small
+            if both_open[at]:
+                sums.append(small)
         opened = np.concatenate([smaller ^ 1, smaller[both_open]])
         nodes, (rows, slot) = reached[opened], _rows_on(opened, rows, side, len(reached))
 
@@ -190,16 +194,25 @@ def _grow(cells, starts, series, residual, settings):
 
 
 def _left_sums(cells, starts, weight, rows, slot, n_slots):
-    """For each slot and cut, the total weight of the rows that would go left."""
+    """For each slot in turn, the number and the residuals of the rows left of each cut."""
     n_features, width = cells.shape[1], starts[-1]
-    index = cells.take(rows, axis=0).astype(np.intp)
-    index += (slot * width)[:, None]
-    histogram = np.bincount(index.ravel(), weight[rows].repeat(n_features), n_slots * width)
-    sums = histogram.reshape(n_slots, width)
-    for first, end in pairwise(starts.tolist()):
-        feature = sums[:, first:end]
-        np.add.accumulate(feature, axis=1, out=feature)
-    return sums
+    step = max(1, _CELLS_IN_CACHE // width)
+    order = np.argsort(slot.astype(np.min_scalar_type(n_slots)), kind="stable")
+    rows, slot = rows[order], slot[order]
+    bounds, offsets = np.searchsorted(slot, np.arange(n_slots + 1)), (slot % step * width)[:, None]
+    cells, weight = cells.take(rows, axis=0), weight[rows]
+    totals = np.add.reduceat(weight, bounds[:-1])[:, None]
+    for first in range(0, n_slots, step):
+        end = min(first + step, n_slots)
+        own, sums = slice(bounds[first], bounds[end]), np.zeros((end - first, width), "<i8")
+        index = cells[own].astype(np.intp)
+        index += offsets[own]
+        np.add.at(sums.ravel(), index.ravel(), weight[own].repeat(n_features))
+        # Every feature's cells add up to the total, so taking that off restarts the running sum.
+        sums[:, starts[1:-1]] -= totals[first:end]
+        halves = sums.cumsum(axis=1).view("<i4").reshape(-1, width, 2)
+        for pair in halves:
+            yield pair.T.copy()
 
 
 def _leaf_values(leaf, residual, n_nodes, settings):
@@ -209,27 +222,50 @@ def _leaf_values(leaf, residual, n_nodes, settings):
 
 def _best_cuts(sums, l1, settings):
     """Each node's greatest gain, the cut that gives it, and the rows on either side of it."""
-    step = max(1, _CELLS_IN_CACHE // sums.shape[1])
-    if len(sums) > step:
-        parts = (slice(first, first + step) for first in range(0, len(sums), step))
-        return map(np.concatenate, zip(*(_best_cuts(sums[at], l1[at], settings) for at in parts)))
-    whole = np.rint(sums)
-    n_left, left = whole.astype(np.float32), (sums - whole).astype(np.float32)
-    n_all, total = n_left[:, -1:].copy(), left[:, -1:].copy()
-    n_right, right = n_all - n_left, total - left
-    allowed = np.minimum(n_left, n_right) >= settings.min_leaf_rows
+    step = max(1, _CELLS_IN_CACHE // sums[0].shape[1])
+    parts = [slice(first, first + step) for first in range(0, len(sums), step)]
+    best = np.concatenate([_merits(sums[at], l1[at], settings).argmax(axis=1) for at in parts])
+    n_left, left = np.array([node[:, cut] for node, cut in zip(sums, best.tolist())], float).T
+    n_all, total = np.array([node[:, -1] for node in sums], float).T
+
+    def worth(part, n):
+        return _shrink(part, l1) ** 2 / (n + settings.l2 + 1e-9)
+
+    sizes = np.column_stack([n_left, n_all - n_left])
+    gain = worth(left, n_left) + worth(total - left, sizes[:, 1]) - (1 + 1e-5) * worth(total, n_all)
+    return np.where(sizes.min(axis=1) >= settings.min_leaf_rows, gain, 0), best, sizes
+
+
+def _merits(sums, l1, settings):
+    """Numbers that order each node's cuts as their gains do; 0 where a side is too small."""
+    n_left, left = both = np.empty((2, len(sums), sums[0].shape[1]), np.float32)
+    for at, node in enumerate(sums):
+        both[:, at] = node
+    n_all, total = both[:, :, -1:].copy()
+    n_right = n_all - n_left
+    allowed = n_left >= settings.min_leaf_rows
+    allowed &= n_right >= settings.min_leaf_rows
     if settings.l1:
         l1 = l1[:, None].astype(np.float32)
-        left, right, total = _shrink(left, l1), _shrink(right, l1), _shrink(total, l1)
-    for part, n in ((left, n_left), (right, n_right)):
-        n += settings.l2 + 1e-9
-        part *= part
-        part /= n
-    left += right
+        left, right = _shrink(left, l1), _shrink(total - left, l1)
+        for part, n in ((left, n_left), (right, n_right)):
+            n += settings.l2 + 1e-9
+            part *= part
+            part /= n
+        left += right
+    else:
+        # Without shrinking, the gain grows with how far the left side is from its even share.
+        if settings.l2:
+            n_left += settings.l2
+            n_right += settings.l2
+        n_right *= n_left
+        n_right += 1e-9
+        n_left *= total / (n_all + 2 * settings.l2)
+        left -= n_left
+        left *= left
+        left /= n_right
     left *= allowed
-    node, best = np.arange(len(sums)), left.argmax(axis=1)
-    gain = left[node, best] - (1 + 1e-5) * (total**2 / (n_all + settings.l2)).ravel()
-    return gain, best, np.column_stack([whole[node, best], whole[:, -1] - whole[node, best]])
+    return left
 
 
 def _keep_best(priority, owner, n_splits):
