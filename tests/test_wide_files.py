@@ -11,7 +11,8 @@ import pytest
 from tests.odd_fleet import AWKWARD_NAME, EXPORT_FILES, PANEL_FILES, numbered, write_tables
 from tests.support import assert_same, at, frame, sql_result, tuples, write_files
 from wattspan.functions.fields import COMMA_CSV, RAW_EXPORT
-from wattspan.operators.export_cleaning import clock_changes
+from wattspan.operators import skew
+from wattspan.operators.export_cleaning import ExportCleaning, clock_changes, first_of_equal_lines
 from wattspan.operators.feed_cleaning import CleaningRules
 from wattspan.plans import exports, modelling
 from wattspan.queries import files, files_sql
@@ -102,7 +103,9 @@ def test_text_files_are_numbered_across_splits(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("name", ["convert_export", "inspect_export", "clean_export"])
+@pytest.mark.parametrize(
+    "name", ["convert_export", "inspect_export", "clean_export", "read_panel_csv"]
+)
 def test_files_cut_into_many_blocks_give_the_same_result(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(wide_files, "LINES_PER_BLOCK", 2)
     monkeypatch.setattr(wide_files, "MAX_BROADCAST_HEADER_BYTES", 0)
@@ -156,6 +159,26 @@ def test_cleaning_can_keep_equal_values_at_other_times(spark, out):
     assert tuples(cleaned.where("meter = 'good'"), "kwh") == [(1,), (2,), (2,), (3,), (4,), (5,)]
 
 
+@pytest.mark.parametrize("max_broadcast_keys", [0, 10])
+def test_lines_that_only_share_a_digest_are_no_repeats(spark, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    body = [f"2020-01-01 00:15:00;{cells}" for cells in ("1;", ";1", "1,0;", "2;2", "1")]
+    texts = {"f": ["t;a;b", *body], "g": ["t;c;d", body[0]]}
+    rows = WideFiles(lines_of(spark, texts), RAW_EXPORT).parse_once().rows
+    assert rows.select("digest").distinct().count() == 3
+    firsts = tuples(first_of_equal_lines(rows, True), "file_name", "line_no", "n_repeats")
+    assert firsts == [("f", 2, 2), ("f", 3, 0), ("f", 5, 0), ("g", 2, 0)]
+
+
+def test_small_headers_reach_parsed_lines_without_a_shuffle_of_cells(spark, capsys):
+    parsed = WideFiles(lines_of(spark, {"f": DIRTY}), RAW_EXPORT).parse_once()
+    for table in (parsed.cells("kw"), ExportCleaning(parsed).cleaned()):
+        table.explain("formatted")
+        steps = [step for step in capsys.readouterr().out.split("\n\n") if "cells#" in step]
+        assert sum(") Scan " in step for step in steps) == 1
+        assert not any("Exchange" in step for step in steps)
+
+
 def test_cleaning_can_keep_kw(spark, out):
     rules = CleaningRules(to_kwh=False)
     cleaned = exports.clean_exports(lines_of(spark, {"f": DIRTY}), out, rules, wide_copy=False)

@@ -6,7 +6,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-
 # The folders that this process has named and filled itself. It removes nothing outside them.
 _own_folders: set[str] = set()
 
@@ -39,7 +38,9 @@ class Folder:
 
     def remove_own(self, name: str) -> bool:
         """Remove a folder from ``new_name``, or one within it. Any other is left: False."""
-        return self.owns(name) and self._files.delete(self._child(name), True)
+        removed = self.owns(name) and self._files.delete(self._child(name), True)
+        _own_folders.discard(self._uri(name))
+        return removed
 
     def rename_own(self, name: str, new_name: str) -> None:
         """Give a folder from ``new_name`` a name that nothing has yet."""

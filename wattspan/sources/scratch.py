@@ -5,15 +5,20 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattspan.sources.files import Folder
+
 # A model is one row of a few megabytes. Early size checks keep row groups, and so the memory
 # that a reader needs, small for such tables too.
 PARQUET_OPTIONS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 4}
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under the folder that the cluster names in ``spark.checkpoint.dir``."""
@@ -22,7 +27,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = _local_folder().name
-    return f"{root.rstrip('/')}/wattspan-{label}-{uuid.uuid4().hex}"
+    if removals := _removals.get():
+        folder = Folder(spark, root)
+        name = folder.new_name(f"wattspan-{label}")
+        removals.callback(folder.remove_own, name)
+    else:
+        name = f"wattspan-{label}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/{name}"
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block or function makes, as soon as it ends.
+
+    Whatever it hands on must therefore be stored in a folder that was named outside it.
+    """
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
 
 
 @cache
