@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tests.support import frame, tuples
 from wattspan.plans.deliveries import load_saves
 from wattspan.plans.modelling import model_store
+from wattspan.session import concurrently
 from wattspan.sources.dataset import read_table
 from wattspan.sources.model_store import current_models
-from wattspan.sources.scratch import scratch_folder
+from wattspan.sources.scratch import materialize, scratch_folder, temporary_scratch
 from wattspan.sources.versioned import Versions
 
 ROWS = "key int, value string"
@@ -31,6 +32,18 @@ def test_scratch_space_is_shared_on_a_cluster():
         scratch_folder(session_with("yarn", None), "x")
 
 
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
+    root, earlier = Path(scratch_folder(spark, "x")).parent, materialize(spark.range(3), "earlier")
+    before = set(root.iterdir())
+    with pytest.raises(LookupError), temporary_scratch():
+        outer = materialize(earlier, "outer")
+        with temporary_scratch():
+            concurrently(spark, [lambda: materialize(outer, "inner")])
+        assert (len(set(root.iterdir()) - before), outer.count()) == (1, 3)
+        raise LookupError
+    assert (set(root.iterdir()), earlier.count()) == (before, 3)
+
+
 def test_an_upsert_rewrites_only_its_partitions_and_deletes_nothing(spark, out):
     table = out.table("t", F.floor(F.col("key") / 10))
     table.replace(frame(spark, [(1, "a"), (11, "b"), (12, "c")], ROWS))

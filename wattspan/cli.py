@@ -24,6 +24,7 @@ from wattspan.session import build_session
 from wattspan.sources.dataset import without_nan
 from wattspan.sources.inputs import read_input
 from wattspan.sources.outputs import Outputs, log
+from wattspan.sources.scratch import temporary_scratch
 from wattspan.sources.wide_files import WideFiles
 from wattspan.streaming import feed, history
 
@@ -265,4 +266,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"--kind {args.kind} needs --lookup")
     logging.basicConfig(format="%(asctime)s %(message)s")
     log.setLevel(logging.INFO)
-    args.job(args, Outputs(build_session(), args.output))
+    out = Outputs(build_session(), args.output)
+    with temporary_scratch():
+        args.job(args, out)

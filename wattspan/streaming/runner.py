@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattspan.functions.clock import wall_seconds
 from wattspan.sources.outputs import Outputs
-from wattspan.sources.scratch import scratch_folder
+from wattspan.sources.scratch import scratch_folder, temporary_scratch
 from wattspan.sources.text_lines import write_lines
 from wattspan.sources.wide_files import line_block
 
@@ -32,7 +32,8 @@ def start(
     """
 
     def apply_and_release(rows: DataFrame, batch: int) -> None:
-        apply_batch(rows, batch)
+        with temporary_scratch():
+            apply_batch(rows, batch)
         out.release()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
