@@ -18,9 +18,10 @@ from pyspark.sql.types import StructType
 
 from wattspan.sources.dataset import no_rows
 from wattspan.sources.files import Folder
-from wattspan.sources.scratch import PARQUET_OPTIONS, scratch_folder
+from wattspan.sources.scratch import PARQUET_OPTIONS, cached, scratch_folder
 
 _WHOLE = "all"
+_REVISION = "_revision"
 VERSIONS_KEPT = 2
 
 
@@ -31,8 +32,10 @@ class Fold(NamedTuple):
     newest: str | None = None
 
     def apply(self, rows: DataFrame, *more_keys: str) -> DataFrame:
+        def combine(name: str) -> Column:
+            return F.max_by(name, F.zeroifnull(self.newest)) if self.newest else F.sum(name)
+
         keys = [*self.keys, *more_keys]
-        combine = (lambda name: F.max_by(name, self.newest)) if self.newest else F.sum
         values = (combine(name).alias(name) for name in rows.columns if name not in keys)
         return rows.groupBy(keys).agg(*values).select(rows.columns)
 
@@ -117,7 +120,9 @@ class VersionedTable:
             if partitions is None or name in partitions:
                 (layered if fold and len(current) > 1 else settled).extend(current)
         rows = self._read(settled, schema)
-        return rows.union(Fold(*fold).apply(self._read(layered, schema))) if layered else rows
+        if layered:
+            rows = rows.union(Fold(*fold).apply(self._read(layered, schema)))
+        return rows.drop(_REVISION)
 
     def replace(
         self,
@@ -155,17 +160,28 @@ class VersionedTable:
         A partition is rewritten only once its additions outnumber its other rows, so all writes
         together stay within three times the rows delivered.
         """
-        counts = rows.groupBy(self._partition).count().collect()
-        added, sizes = {str(name): n for name, n in counts}, self.facts().get("sizes", {})
+        added, sizes = self._sizes(rows), self.facts().get("sizes", {})
+        if unmeasured := (added.keys() - sizes.keys()).intersection(self.partitions()):
+            sizes |= {name: (n, 0) for name, n in self._sizes(self.read(unmeasured)).items()}
         for name, n_rows in added.items():
             base, layers = sizes.get(name, (0, 0))
             layers += n_rows
             sizes[name] = (base + layers, 0) if layers > base else (base, layers)
         due = [name for name in added if not sizes[name][1]]
-        folded = fold.apply(self.read(due, like=rows).unionByName(rows))
+        folded = fold.apply(self.read(due, like=rows).unionByName(rows, allowMissingColumns=True))
         self.replace(folded, due, batch, (facts or {}) | {"fold": fold, "sizes": sizes})
         return list(added)
 
+    def amend(self, rows: DataFrame, keys: Sequence[str], facts: dict | None = None) -> None:
+        """``upsert`` at the cost of ``accumulate``: new rows hide older ones with their keys."""
+        if not self.exists():
+            self.replace(rows, facts=facts)
+            return
+        revision = self.facts().get("revision", 0) + 1
+        facts = (facts or {}) | {"revision": revision}
+        with cached(rows.withColumn(_REVISION, F.lit(revision))) as revised:
+            self.accumulate(revised, Fold(keys, newest=_REVISION), None, facts)
+
     @contextmanager
     def appending(self, rows: DataFrame, columns: Sequence[str]) -> Iterator[DataFrame]:
         """Write ``rows`` and lend them out. ``columns`` join the table if the block succeeds."""
@@ -221,6 +237,9 @@ class VersionedTable:
         remove = self._versions.root.remove_own
         return [f"{self.path}/{name}" for name in self.retired_folders(keep) if not remove(name)]
 
+    def _sizes(self, rows: DataFrame) -> dict[str, int]:
+        return {str(name): n for name, n in rows.groupBy(self._partition).count().collect()}
+
     def _read(self, folders: Collection[str], schema: StructType) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
