@@ -12,6 +12,8 @@ from tests.support import assert_same, at, days_from, frame, sql_result, tuples,
 from wattspan.operators.daily import DailyUsage
 from wattspan.operators.features import FeatureSpec, feature_table
 from wattspan.operators.feed_cleaning import fill_gaps
+from wattspan.operators.forecasting import stretches_read
+from wattspan.operators.resample import Span
 from wattspan.plans import deliveries, fleet_reports, study
 from wattspan.queries import features_sql, feed_sql, files_sql, streams_sql, usage_sql
 from wattspan.queries.shared import saved_models
@@ -162,6 +164,20 @@ def test_a_stream_in_shuffled_batches_survives_a_stop(
     assert_same(out.read(result).select(expected.column_names), expected)
 
 
+def test_a_long_lag_reads_one_old_month_and_lengthens_only_its_own_series(spark, out):
+    daily, days = deliveries.daily_totals_table(out), days_from("2023-01-01", 365)
+    totals = [(meter, day, 1.0) for meter in "ab" for day in days]
+    daily.replace(frame(spark, totals, "meter string, day date, kwh double"))
+    features = {"a": ["lag_300", "lag_1825", "holiday"], "b": ["roll_mean_40", "diff_7"]}
+    rows = [(meter, [(name,) for name in names]) for meter, names in features.items()]
+    models = frame(spark, rows, "meter string, features array<struct<feature_name: string>>")
+    stretches = models.select("meter", F.inline(stretches_read()))
+    series = history.recent_series(daily, stretches, Span.of(daily.read(), "day"))
+    months = {path.split("part=")[1][:7] for path in series.inputFiles()}
+    assert months == {"2023-03", "2023-11", "2023-12"}
+    assert tuples(series.groupBy("model_name").count()) == [("a", 300), ("b", 40)]
+
+
 def test_every_export_file_is_ingested_exactly_once(
     spark, odd_dir, out, tmp_path, stop_before_commit
 ):

@@ -38,13 +38,28 @@ def uses_only(names: Sequence[str]) -> Column:
     return F.size(F.array_except("features.feature_name", F.lit(list(names)))) == 0
 
 
+def _size_of(feature: Column) -> Column:
+    return F.regexp_extract(feature, _SIZED_FEATURE, 2).try_cast("double")
+
+
 def history_needed() -> Column:
     """How many of the latest values a model's features can depend on."""
+    return F.coalesce(F.array_max(F.transform("features.feature_name", _size_of)), F.lit(0)) + 1
+
+
+def stretches_read() -> Column:
+    """The values that a model's first step reads: from ``farthest`` to ``nearest`` periods before
+    the latest. That is always one of them, since it stands in for whatever a history lacks.
+    """
 
-    def size(name: Column) -> Column:
-        return F.regexp_extract(name, _SIZED_FEATURE, 2).try_cast("double")
+    def stretch(feature: Column) -> Column:
+        kind = F.regexp_extract(feature, _SIZED_FEATURE, 1)
+        size = F.coalesce(_size_of(feature), F.lit(1))
+        farthest = F.when(kind == "diff", size).otherwise(size - 1)
+        nearest = F.when(kind.startswith("roll"), 0).otherwise(farthest)
+        return F.struct(farthest.alias("farthest"), nearest.alias("nearest"))
 
-    return F.coalesce(F.array_max(F.transform("features.feature_name", size)), F.lit(0)) + 1
+    return F.array_distinct(F.transform(F.array_append("features.feature_name", "lag_1"), stretch))
 
 
 def score_rows(

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattspan.operators.activity import INACTIVE_SHARE, activity_from_counts
-from wattspan.operators.daily import DailyUsage, daily_totals
-from wattspan.operators.forecasting import history_needed
+from wattspan.operators.daily import daily_totals
+from wattspan.operators.forecasting import forecast_ahead, stretches_read
 from wattspan.operators.resample import Span
-from wattspan.plans.deliveries import add_to_totals, daily_totals_table, months_from
-from wattspan.plans.scoring import forecast_meters
+from wattspan.operators.training import NAME, as_series
+from wattspan.plans.deliveries import add_to_totals, daily_totals_table, month_of
+from wattspan.plans.scoring import AS_METER_DAYS
 from wattspan.sources.dataset import SCHEMAS
 from wattspan.sources.outputs import Outputs
-from wattspan.sources.scratch import cached
+from wattspan.sources.scratch import cached, materialize
+from wattspan.sources.versioned import VersionedTable
 from wattspan.streaming.runner import start
 
 _METER_DAY = ["meter", "day"]
@@ -60,10 +60,11 @@ def track_next_day_forecasts(
     """Keep ``next_day_forecasts`` current for every meter that has reads and one of ``models``.
 
     A batch that widens the fleet's span renews all forecasts, any other only those of its own
-    meters. Only as much history is read as the models can look back on.
+    meters. Only the months that those meters' models look at are read.
     """
     daily, forecasts = daily_totals_table(out), out.table("next_day_forecasts")
-    reach = models.agg(F.max(history_needed())).first()[0] or 1
+    stretches = models.select(F.col(NAME).alias("meter"), F.inline(stretches_read()))
+    stretches = materialize(stretches, "stretches")
 
     def apply_batch(reads: DataFrame, batch: int) -> None:
         with cached(daily_totals(reads)) as amounts:
@@ -73,16 +74,28 @@ def track_next_day_forecasts(
             due = amounts.select("meter")
             if span != before:
                 due = due.union(forecasts.read(like=due).select("meter"))
-            due = due.distinct()
-            renewed = forecast_meters(recent_usage(due, span), models, horizon=1).drop("step")
+            series = recent_series(daily, stretches.join(due, "meter", "left_semi"), span)
+            renewed = forecast_ahead(series, models, horizon=1).drop("step")
+            renewed = renewed.withColumnsRenamed(AS_METER_DAYS)
             forecasts.upsert(renewed, ["meter"], batch=batch, facts={"span": span.as_text()})
 
-    def recent_usage(meters: DataFrame, span: Span) -> DailyUsage:
-        if not span.n_days:
-            return DailyUsage(daily.read(), span)
-        first_day = span.last_day - timedelta(min(reach, span.n_days) - 1)
-        recent = daily.read(months_from(daily, first_day)).join(meters, "meter", "left_semi")
-        roll_call = meters.withColumns({"day": F.lit(first_day), "kwh": F.lit(0.0)})
-        return DailyUsage(recent.unionByName(roll_call), span).since(first_day)
-
     return start(_reads(landing, out), apply_batch, out, every)
+
+
+def recent_series(daily: VersionedTable, stretches: DataFrame, span: Span) -> DataFrame:
+    """Each meter's series from its farthest stretch on, right on the days within its stretches.
+
+    Months that hold no stretch are left unread and count as 0, so a lag of years costs one month.
+    """
+    last_day = F.lit(span.last_day).cast("date")
+    first, last = (
+        F.date_sub(last_day, F.least(end, F.lit(span.n_days - 1)).cast("int"))
+        for end in ("farthest", "nearest")
+    )
+    dated = stretches.where(F.col("nearest") < span.n_days)
+    dated = dated.select("meter", first.alias("first"), last.alias("last"))
+    months = F.sequence(month_of("first"), month_of("last"), F.expr("INTERVAL 1 MONTH"))
+    stored = daily.read(daily.partitions_of(dated.select(F.explode(months).alias("day"))))
+    starts = dated.groupBy("meter").agg(F.min("first").alias("first"))
+    days = starts.select("meter", F.explode(F.sequence("first", last_day)).alias("day"))
+    return as_series(days.join(stored, _METER_DAY, "left").fillna({"kwh": 0}), *_METER_DAY, "kwh")
