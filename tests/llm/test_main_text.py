@@ -101,5 +101,17 @@ def test_pages_follow_the_paths_that_their_host_agrees_on(spark):
     assert (paths[20], paths[30]) == (("body>div.item-.k", True), ("body>main", True))
 
 
+def test_a_host_may_have_any_number_of_fixtures(spark):
+    names = [a + b for a in "qxz" for b in "bcdfghjklmnpqrstvwxz"]
+    adverts = "".join(f'<div class="{name}">Try tea {name}</div>' for name in names)
+    cases = [blog_page(n, 80, 0) for n in range(5)]
+    for n in range(10, 15):
+        html = f"<article><p>{prose(n, 200)}</p>{adverts}</article>"
+        cases.append(((n, f"https://busy.example/{n}", html), prose(n, 200)))
+    cases += [cases[-1], ((20, None, f"<p>{A}"), A), ((21, "https://busy.example", None), "")]
+    result = extract_main_text(frame(spark, [page for page, _ in cases], SCHEMA))
+    assert tuples(result, "page_id", "text") == sorted((page[0], text) for page, text in cases)
+
+
 def test_no_pages_give_no_texts(spark):
     assert extract_main_text(frame(spark, [], SCHEMA)).isEmpty()

@@ -29,7 +29,7 @@ _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _MIN_VOTES = 2
 _MIN_FIXTURE_PAGES = 3
 _MAX_FIXTURE_SHARE = 0.25
-_MAX_FIXTURES = 32
+_MAX_LISTED_FIXTURES = 32
 
 
 @frees_shuffles
@@ -51,12 +51,42 @@ def extract_main_text(pages: DataFrame, min_vote_share: float = 0.1) -> DataFram
         _BALLOTS,
     )
     ballots = materialize(ballots, "ballots")
-    layouts = _winners(ballots, min_vote_share).join(_fixtures(ballots), "host", "left")
-    guided = join_per_key(pages, layouts, "host", "left")
+    guided = _with_layouts(pages, _winners(ballots, min_vote_share), _fixtures(ballots))
     guided = guided.select("page_id", "url", "html", "winners", "fixtures")
     return stream_rows(guided, lambda rows: (_extract(*row) for row in rows), _TEXTS)
 
 
+def _with_layouts(pages: DataFrame, winners: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Give every page its host's ``winners`` and ``fixtures``.
+
+    Where a host has too many fixtures for one short list, each page looks up those it contains.
+    """
+    fixtures = materialize(fixtures, "fixtures")
+    crowded = fixtures.groupBy("host").agg(F.count("*").alias("n_fixtures"))
+    crowded = materialize(crowded.where(F.col("n_fixtures") > _MAX_LISTED_FIXTURES), "hosts")
+    paths = F.collect_set("path").alias("fixtures")
+
+    def with_lists(pages: DataFrame, listed: DataFrame) -> DataFrame:
+        layouts = winners.join(listed.groupBy("host").agg(paths), "host", "full")
+        return join_per_key(pages, layouts, "host", "left")
+
+    if crowded.isEmpty():
+        return with_lists(pages, fixtures)
+
+    pages = pages.withColumn("page", F.xxhash64("page_id", "host", "html"))
+    of_crowded = join_per_key(pages, crowded, "host", "left_semi")
+    slots = stream_rows(
+        of_crowded.select("page", "host", "html"),
+        lambda rows: ((page, host, slot) for page, host, html in rows for slot in _slots(html)),
+        "page long, host long, path long",
+    )
+    key = F.xxhash64("host", "path").alias("key")
+    found = join_per_key(slots.select("page", "path", key), fixtures.select(key), "key")
+    of_crowded = of_crowded.join(found.groupBy("page").agg(paths), "page", "left")
+    others = (join_per_key(rows, crowded, "host", "left_anti") for rows in (pages, fixtures))
+    return with_lists(*others).unionByName(join_per_key(of_crowded, winners, "host", "left"))
+
+
 def _winners(ballots: DataFrame, min_vote_share: float) -> DataFrame:
     """Each host's winning general paths by their votes, each after its winning exact forms."""
     votes = ballots.select("host", F.col("paths")[1].alias("family"), F.posexplode("paths"))
@@ -71,7 +101,7 @@ def _winners(ballots: DataFrame, min_vote_share: float) -> DataFrame:
 
 
 def _fixtures(ballots: DataFrame) -> DataFrame:
-    """Each host's commonest paths of small inserts that mostly recur under different articles."""
+    """Each host's paths of small inserts that mostly recur under different articles."""
 
     def total(value: Column | str, name: str) -> Column:
         return F.sum(value).alias(name)
@@ -83,14 +113,11 @@ def _fixtures(ballots: DataFrame) -> DataFrame:
     )
     n_recurring = total(F.when(F.col("recurs"), F.col("n_pages")), "n_recurring")
     paths = contents.groupBy("host", "path").agg(total("n_pages", "n_pages"), n_recurring, *sizes)
-    fixtures = paths.where(
+    return paths.where(
         (F.col("n_recurring") >= _MIN_FIXTURE_PAGES)
         & (2 * F.col("n_recurring") > F.col("n_pages"))
         & (F.col("insert_chars") <= _MAX_FIXTURE_SHARE * F.col("n_chars"))
-    )
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("n_pages"), "path"))
-    commonest = fixtures.withColumn("place", place).where(F.col("place") <= _MAX_FIXTURES)
-    return commonest.groupBy("host").agg(F.collect_list("path").alias("fixtures"))
+    ).select("host", "path")
 
 
 def _ballot(host: int, html: bytes) -> tuple | None:
@@ -106,6 +133,10 @@ def _ballot(host: int, html: bytes) -> tuple | None:
     return host, best.paths, *_summary([text for _, text in blocks]), summaries
 
 
+def _slots(html: bytes) -> set[int]:
+    return {holder.container.slot for holder, *_ in Outline(html.decode(errors="replace")).blocks}
+
+
 def _summary(texts: list[str]) -> tuple[int, int]:
     joined = "\n".join(texts)
     return xxhash.xxh3_64_intdigest(joined.encode()) >> 1, len(joined)
