@@ -16,7 +16,7 @@ from wattspan.operators.export_cleaning import ExportCleaning, clock_changes, fi
 from wattspan.operators.feed_cleaning import CleaningRules
 from wattspan.plans import exports, modelling
 from wattspan.queries import files, files_sql
-from wattspan.sources import wide_files
+from wattspan.sources import text_lines, wide_files
 from wattspan.sources.inputs import read_input
 from wattspan.sources.wide_csv import WideCsv
 from wattspan.sources.wide_files import WideFiles
@@ -90,7 +90,9 @@ def test_time_column_by_name(spark):
         WideFiles(lines, replace(COMMA_CSV, time_column="moment"))
 
 
-def test_text_files_are_numbered_across_splits(spark, tmp_path):
+@pytest.mark.parametrize("max_splits", [0, text_lines.MAX_BROADCAST_SPLITS])
+def test_text_files_are_numbered_across_splits(spark, tmp_path, monkeypatch, max_splits):
+    monkeypatch.setattr(text_lines, "MAX_BROADCAST_SPLITS", max_splits)
     texts = EXPORT_FILES | {"long.txt": [f"line {number}" for number in range(3000)]}
     folder = write_files(tmp_path / "raw", texts)
     spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)

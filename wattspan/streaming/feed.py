@@ -30,18 +30,17 @@ def ingest_exports(landing: str, out: Outputs, every: str | None = None) -> Stre
     """Append new export files to ``export_readings`` in kWh, and bad lines to ``quarantine``."""
     readings, quarantine = out.table("export_readings"), out.table("quarantine")
 
-    def append(lines: DataFrame, batch: int | None) -> None:
-        files = WideFiles(lines, RAW_EXPORT)
-        quarantine.append(files.rejected_lines(), batch)
-        cells = files.cells("kw").withColumn("kwh", kw_to_kwh(F.col("kw"))).drop("kw")
-        readings.append(cells, batch)
+    def append(cells: DataFrame, rejected: DataFrame, batch: int | None) -> None:
+        quarantine.append(rejected, batch)
+        readings.append(cells.withColumn("kwh", kw_to_kwh(F.col("kw"))).drop("kw"), batch)
 
     def apply_batch(text: DataFrame, batch: int) -> None:
-        with cached(number_lines(text)) as lines:
-            append(lines, batch)
+        files = WideFiles(number_lines(text), RAW_EXPORT).parse_once()
+        append(files.cells("kw"), files.rejected_lines, batch)
 
     if not readings.exists():
-        append(no_rows(out.spark, LINE_SCHEMA), None)
+        no_files = WideFiles(no_rows(out.spark, LINE_SCHEMA), RAW_EXPORT)
+        append(no_files.cells("kw"), no_files.rejected_lines(), None)
     return start(scan_text(out.spark.readStream, landing), apply_batch, out, every)
 
 
