@@ -2,6 +2,7 @@ import pytest
 
 from tests import odd_fleet
 from wattspan.session import build_session
+from wattspan.sources import scratch
 from wattspan.sources.outputs import Outputs
 from wattspan.sources.versioned import Versions
 
@@ -26,6 +27,14 @@ def out(spark, tmp_path):
     return Outputs(spark, str(tmp_path / "out"))
 
 
+@pytest.fixture
+def scratch_dir(tmp_path_factory, monkeypatch):
+    """A scratch folder that no other test or application writes to."""
+    folder = tmp_path_factory.mktemp("scratch")
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(folder))
+    return folder
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
     return odd_fleet.write_tables(odd_fleet.TABLES, tmp_path_factory.mktemp("odd"))

@@ -194,7 +194,7 @@ def test_every_export_file_is_ingested_exactly_once(
     assert_same(out.read("quarantine"), sql_result(bad_lines, odd_dir))
 
 
-def test_a_running_stream_picks_up_files_as_they_come(out, tmp_path):
+def test_a_running_stream_picks_up_files_as_they_come(out, tmp_path, scratch_dir):
     landing = write_files(tmp_path / "landing", {})
     running = feed.ingest_exports(landing, out, every="100 milliseconds")
     try:
@@ -206,3 +206,4 @@ def test_a_running_stream_picks_up_files_as_they_come(out, tmp_path):
     finally:
         running.stop()
     assert tuples(out.read("export_readings"), "meter", "kwh") == [("m", 1.5)]
+    assert not list(scratch_dir.iterdir())

@@ -32,16 +32,16 @@ def test_scratch_space_is_shared_on_a_cluster():
         scratch_folder(session_with("yarn", None), "x")
 
 
-def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
-    root, earlier = Path(scratch_folder(spark, "x")).parent, materialize(spark.range(3), "earlier")
-    before = set(root.iterdir())
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark, scratch_dir):
+    earlier = materialize(spark.range(3), "earlier")
+    before = set(scratch_dir.iterdir())
     with pytest.raises(LookupError), temporary_scratch():
         outer = materialize(earlier, "outer")
         with temporary_scratch():
             concurrently(spark, [lambda: materialize(outer, "inner")])
-        assert (len(set(root.iterdir()) - before), outer.count()) == (1, 3)
+        assert (len(set(scratch_dir.iterdir()) - before), outer.count()) == (1, 3)
         raise LookupError
-    assert (set(root.iterdir()), earlier.count()) == (before, 3)
+    assert (set(scratch_dir.iterdir()), earlier.count()) == (before, 3)
 
 
 def test_an_upsert_rewrites_only_its_partitions_and_deletes_nothing(spark, out):

@@ -22,11 +22,7 @@ _removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under the folder that the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = _local_folder().name
+    root = _shared_folder(spark)
     if removals := _removals.get():
         folder = Folder(spark, root)
         name = folder.new_name(f"wattspan-{label}")
@@ -47,6 +43,13 @@ def temporary_scratch() -> Iterator[None]:
         yield
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return root or _local_folder().name
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     """Local mode's stand-in for the shared folder. It lasts as long as this process."""
@@ -59,7 +62,11 @@ def materialize(df: DataFrame, label: str, **options: str) -> DataFrame:
     Besides cutting the lineage, this lets later steps prune columns and tells the planner the
     true size, so it broadcasts the table only if it is small.
     """
-    path = scratch_folder(df.sparkSession, label)
+    return store_at(df, scratch_folder(df.sparkSession, label), **options)
+
+
+def store_at(df: DataFrame, path: str, **options: str) -> DataFrame:
+    """Write ``df`` to a new folder, and give it back as read from there."""
     df.write.options(**PARQUET_OPTIONS, **options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
