@@ -14,7 +14,7 @@ from wattspan.llm.mixing import mix_documents
 from wattspan.llm.quality import keep_good_documents
 from wattspan.llm.queries import TRAINING_MIX, read_corpus_table, training_pieces
 from wattspan.llm.simhash import drop_near_duplicates
-from wattspan.sources.scratch import materialize
+from wattspan.sources.scratch import scratch_folder, store_at, temporary_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +52,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result for the next to read."""
+    """Apply the stages to the folder's ``documents``, storing each result for the next to read.
+
+    A stage's working tables are removed as soon as its result is stored.
+    """
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result_folder = scratch_folder(spark, name)
+        with temporary_scratch():
+            docs = store_at(stage(spark, docs, sf_dir), result_folder)
     return docs

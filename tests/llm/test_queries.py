@@ -64,6 +64,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert Counter(piece["doc_id"] for piece in results[-1] if piece["start"] == 0) == mixed
 
 
-def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
+def test_the_pipeline_takes_an_empty_table_and_leaves_only_results(spark, tmp_path, scratch_dir):
     documents(spark, []).write.parquet(table_path(str(tmp_path), "documents"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    left = [folder.name.split("-")[1] for folder in scratch_dir.iterdir()]
+    assert sorted(left) == sorted(name for name, _ in corpus_pipeline.STAGES)
