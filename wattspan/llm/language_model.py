@@ -5,7 +5,8 @@ n-grams and their training counts to shards, by hash, and each shard answers wit
 all lots. However frequent an n-gram is, it thus travels once per lot. A lot then has the part of
 the model that its own texts can reach, builds the automaton for it and walks through them.
 
-N-grams are told apart by 64-bit hashes, and travel as packed arrays, one per lot and shard.
+N-grams are told apart by 64-bit hashes, and travel as packed arrays, one per lot and shard. The
+hashes of a longer order outweigh the text, so they go in rounds that each free their disk again.
 """
 
 from __future__ import annotations
@@ -31,14 +32,17 @@ _LOTS = (
     "doc_ids array<long>, held_out array<boolean>, n_tokens array<long>, "
     "vocabulary binary, labels binary"
 )
-_QUESTIONS = "lot long, shard long, keys binary, counts binary"
-_ANSWERS = "lot long, shard long, totals binary, n_tokens long, n_distinct long"
+_QUESTIONS = "lot long, shard int, keys binary, counts binary"
+_ANSWERS = "lot long, shard int, small binary, large binary, n_tokens long, n_distinct long"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
 )
 # The token that ends a text. It is white space, so no word equals it.
 _END = b"\n"
+_ROUNDS = 2
+# Most totals fit in a byte. This value stands for the next of those that don't.
+_LARGE = 255
 
 
 @frees_shuffles
@@ -59,20 +63,24 @@ def score_documents(
     rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)), columns.text_bytes())
     lots = stream_rows(rows, lambda rows: map(_pack_lot, in_lots(rows, lot_bytes)), _LOTS, 1)
     lots = materialize(lots.withColumn("lot", F.monotonically_increasing_id()), "token-lots")
-    n_shards = max(lots.count(), n_tasks)
-
-    answers = []
-    for order in range(len(trust) + 1, 0, -1):
-        questions = lots.mapInArrow(partial(_ask, order=order, n_shards=n_shards), _QUESTIONS)
-        shards = questions.repartition(n_tasks, "shard").groupBy("shard")
-        totals = materialize(shards.applyInArrow(_answer, _ANSWERS), "counts", compression="zstd")
-        answers.append(totals.withColumn("order", F.lit(order)))
+    per_round = max(lots.count() // _ROUNDS, n_tasks)
+    n_shards = per_round * _ROUNDS
+
+    def totals(order: int, shards: range) -> DataFrame:
+        ask = partial(_ask, order=order, shards=shards, n_shards=n_shards)
+        questions = lots.mapInArrow(ask, _QUESTIONS).repartitionById(n_tasks, "shard")
+        answered = questions.groupBy("shard").applyInArrow(_answer, _ANSWERS)
+        return materialize(answered, "counts", compression="zstd").withColumn("order", F.lit(order))
+
+    rounds = [range(first, first + per_round) for first in range(0, n_shards, per_round)]
+    answers = [totals(order, shards) for order in range(len(trust) + 1, 1, -1) for shards in rounds]
+    answers.append(totals(1, range(n_shards)))
     n_tokens, n_distinct = answers[-1].agg(F.sum("n_tokens"), F.sum("n_distinct")).first()
 
-    def score(lot: pa.Table, totals: pa.Table) -> pa.Table:
-        return _score(_Lot(lot), totals, trust, n_tokens, n_distinct)
+    def score(lot: pa.Table, answered: pa.Table) -> pa.Table:
+        return _score(_Lot(lot), answered, trust, n_tokens, n_distinct)
 
-    sides = (lots, reduce(DataFrame.union, answers).select("lot", "order", "shard", "totals"))
+    sides = (lots, reduce(DataFrame.union, answers).drop("n_tokens", "n_distinct"))
     lots, answers = (side.repartition(n_tasks, "lot").groupBy("lot") for side in sides)
     return lots.cogroup(answers).applyInArrow(score, _SCORES)
 
@@ -95,20 +103,17 @@ class _Lot:
         self.vocabulary = np.frombuffer(row["vocabulary"][0].as_py(), np.uint64)
         self.labels = np.frombuffer(zstandard.decompress(row["labels"][0].as_py()), np.int32)
 
-    def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sorted distinct hashes, the places in ``labels`` where one ends, and which it is."""
+    def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places in ``labels`` where an n-gram ends, and its hash."""
         ends = np.flatnonzero(ranges(2, self.n_tokens) >= order) + 1
-        if order == 1:
-            return self.vocabulary, ends, self.labels[ends]
-        hashes = window_hashes(self.vocabulary[self.labels], order)[ends - order + 1]
-        distinct, which = distinct_hashes(hashes)
-        return distinct, ends, which
+        return ends, window_hashes(self.vocabulary[self.labels], order)[ends - order + 1]
 
     def longer_ngrams(self, counts: Sequence[np.ndarray]) -> Iterator[NGrams]:
         """The n-grams of order 2 and above, given their counts, tied to the order below."""
         shorter = self.labels
         for order, count in enumerate(counts, 2):
-            _, ends, which = self.ngrams(order)
+            ends, hashes = self.ngrams(order)
+            which = distinct_hashes(hashes)[1]
             example = np.empty(len(count), np.int64)
             example[which] = ends
             yield NGrams(count, shorter[example - 1], shorter[example], self.labels[example])
@@ -116,13 +121,24 @@ class _Lot:
             shorter[ends] = which
 
 
-def _ask(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
+def _ask(
+    batches: Iterator[pa.RecordBatch], order: int, shards: range, n_shards: int
+) -> Iterator[pa.RecordBatch]:
     """Shards are ranges of the hash, so their answers line up with a lot's sorted n-grams."""
+
+    def shard(hashes: np.ndarray) -> np.ndarray:
+        return ((hashes >> 32) * n_shards >> 32).astype(np.int32)
+
     for lot in (_Lot(batch.slice(row, 1)) for batch in batches for row in range(len(batch))):
-        keys, ends, which = lot.ngrams(order)
-        is_training = np.repeat(~lot.held_out, lot.n_tokens)[ends - 1]
+        is_training = np.repeat(~lot.held_out, lot.n_tokens)
+        keys, which = lot.vocabulary, lot.labels[1:]
+        if order > 1:
+            ends, hashes = lot.ngrams(order)
+            homes = shard(hashes)
+            due = np.flatnonzero((homes >= shards.start) & (homes < shards.stop))
+            (keys, which), is_training = distinct_hashes(hashes[due]), is_training[ends[due] - 1]
         counts = np.bincount(which[is_training], minlength=len(keys)).astype(np.int32)
-        shard_of = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).view(np.int64)
+        shard_of = shard(keys)
         starts = np.flatnonzero(np.diff(shard_of, prepend=-1))
         bounds = np.append(starts, len(keys))
         yield pa.record_batch(
@@ -142,24 +158,31 @@ def _answer(questions: pa.Table) -> pa.Table:
     totals = np.bincount(which, _joined(questions["counts"], np.int32)).astype(np.int64)
     bounds = np.append(0, np.cumsum(pc.binary_length(questions["keys"]))) // keys.itemsize
     is_first = np.arange(len(questions)) == 0
+    small = np.minimum(totals, _LARGE).astype(np.uint8)[which]
+    large = np.flatnonzero(small == _LARGE)
     return pa.table(
         {
             "lot": questions["lot"],
             "shard": questions["shard"],
-            "totals": _cut(totals[which], bounds),
+            "small": _cut(small, bounds),
+            "large": _cut(totals[which[large]], np.searchsorted(large, bounds)),
             "n_tokens": is_first * totals.sum(),
             "n_distinct": is_first * np.count_nonzero(totals),
         }
     )
 
 
+def _totals(answers: pa.Table, order: int) -> np.ndarray:
+    answers = answers.filter(pc.field("order") == order).sort_by("shard")
+    totals = _joined(answers["small"], np.uint8).astype(np.int64)
+    totals[totals == _LARGE] = _joined(answers["large"], np.int64)
+    return totals
+
+
 def _score(
     lot: _Lot, answers: pa.Table, trust: Sequence[float], n_tokens: int, n_distinct: int
 ) -> pa.Table:
-    counts, *longer = (
-        _joined(answers.filter(pc.field("order") == order).sort_by("shard")["totals"], np.int64)
-        for order in range(1, len(trust) + 2)
-    )
+    counts, *longer = (_totals(answers, order) for order in range(1, len(trust) + 2))
     base = (counts + 1) / (n_tokens + n_distinct + 1)
     automaton = BackoffAutomaton(counts, base, lot.longer_ngrams(longer), trust, lot.labels[0])
     tokens = lot.labels[1:]
