@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -19,8 +20,8 @@ ROWS = [
     (7, f"{VERSE}\n{prose(7, 9)}"),
     (8, f"Title\n{VERSE.replace('a', 'A')}"),
     (8, f"Title\n{VERSE.replace('a', 'A')}"),
-    (9, f"{prose(9, 60)} {prose('short', 37)}"),
-    (10, f"{prose(10, 60)} {prose('short', 37)}"),
+    (9, f"{prose(9, 60)} {prose('short', 49)}"),
+    (10, f"{prose(10, 60)} {prose('short', 49)}"),
     (11, f"{prose(11, 60)}\n{prose(11, 60)}"),
     (12, None),
     (13, ""),
@@ -49,10 +50,8 @@ def test_similar_paragraphs_go_even_if_linked_only_through_another(result):
 
 
 def test_a_passage_goes_from_inside_a_paragraph_and_across_short_ones(result):
-    (span,) = result[6]["removed"]
-    assert 77 <= span["start"] < 77 + 11 and 128 - 11 < span["end"] <= 128 and span["kept_in"] == 5
-    words = words_of(dict(ROWS)[6])
-    assert result[6]["text"] == " ".join(words[: span["start"]] + words[span["end"] :])
+    assert result[6]["removed"] == [{"start": 77, "end": 128, "kept_in": 5}]
+    assert result[6]["text"] == f"{prose(6, 77)} {prose('tail', 300)}"
     assert (result[8]["text"], result[8]["n_removed_words"]) == ("Title", 60)
 
 
@@ -75,13 +74,45 @@ def test_a_crowd_of_variants_gives_the_components_of_all_pairs(spark):
     assert keepers == first
 
 
-def test_every_repeat_of_fifty_words_shares_an_excerpt():
+@pytest.mark.parametrize("rules", [PassageRules(), PassageRules(min_words=20, stride=3)])
+def test_just_the_words_of_windows_that_an_earlier_document_has_go(spark, rules):
+    draw, width = random.Random(4), rules.min_words
+    stock = words_of(prose("stock", 12 * width))
+
+    def patchwork(seed):
+        """Pieces of the stock around the length of a window, in lines too short to be signed."""
+        words = []
+        for piece in range(draw.randrange(4)):
+            at = draw.randrange(len(stock))
+            words += stock[at : at + width + draw.choice([-9, -1, 0, 1, 7, width])]
+            words += words_of(prose(f"{seed}/{piece}", draw.randrange(3)))
+        return "\n".join(" ".join(words[at : at + 9]) for at in range(0, len(words), 9))
+
+    def windows(words):
+        return enumerate(zip(*(words[offset:] for offset in range(width))))
+
+    rows = [(n // 2, patchwork(n)) for n in range(80)]
+    rows += [*rows[10:14], (90, rows[20][1])]
+    first = {run: n for n, text in sorted(rows)[::-1] for _, run in windows(words_of(text))}
+    expected = Counter()
+    for n, text in rows:
+        words = words_of(text)
+        gone = {at + k for at, run in windows(words) if first[run] < n for k in range(width)}
+        expected[n, len(gone), *(word for at, word in enumerate(words) if at not in gone)] += 1
+    assert 10 < sum(n_gone > 0 for _, n_gone, *_ in expected) < 70
+
+    found = records(dedup_passages(documents(spark, rows), rules))
+    left = ((row["doc_id"], row["n_removed_words"], *words_of(row["text"])) for row in found)
+    assert Counter(left) == expected
+
+
+def test_every_repeat_of_fifty_words_shares_a_core():
     for n in range(200):
         texts = [f"{prose(f'{n}{side}', n % 17 + 3)} {prose(n, 50)} {side}" for side in "ab"]
         batch = pa.record_batch([[0, 1], [0, 0], [it.encode() for it in texts]], names=list("abc"))
         (units,) = passages._cut_units([batch], PassageRules())
-        contents = units["content"].to_pylist()
-        assert len(set(contents)) < len(contents)
+        cores = units["core"].to_pylist()
+        assert len(set(cores)) < len(cores)
 
 
 def test_bands_reach_the_recall_at_the_threshold():

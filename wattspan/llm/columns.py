@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
+ROW = ["doc", "text_key"]
 _NO_ID = 2**63 - 1
 
 

@@ -5,9 +5,7 @@ in a band are verified by their exact Jaccard similarity, and each component of
 only in its first document.
 
 A passage that is quoted inside a longer paragraph, or that runs over several short ones, leaves no
-two paragraphs alike. So the least shingle hash of every stretch of text also picks an *excerpt* of
-that stretch, the same wherever the stretch occurs (mod-sampling; Groot Koerkamp and Pibiri, 2024).
-Equal excerpts are removed like equal paragraphs.
+two paragraphs alike. The same shingles therefore also give *excerpts*, which find such passages.
 """
 
 from __future__ import annotations
@@ -25,14 +23,16 @@ from pyspark.sql import functions as F
 
 from wattspan.llm import columns
 from wattspan.llm.buckets import link_bucket_members
+from wattspan.llm.columns import ROW
+from wattspan.llm.excerpts import core_starts, repeated_spans
 from wattspan.llm.shingles import extend_hashes, lower_words, ranges, window_hashes, word_hashes
 from wattspan.llm.steps import frees_shuffles, in_lots, rows_of, stream_rows
 from wattspan.operators.skew import join_per_key
 from wattspan.sources.scratch import materialize
 
-_ROW = ["doc", "text_key"]
 _UNITS = (
-    "doc long, text_key long, start int, end int, content long, line_no int, bands array<long>"
+    "doc long, text_key long, start int, end int, content long, core long, line_no int, "
+    "bands array<long>"
 )
 _LOT_BYTES = 1 << 20
 _SHINGLES_AT_ONCE = 4096
@@ -44,9 +44,9 @@ class PassageRules:
     """Paragraphs of ``min_words`` or more are alike from a Jaccard ``similarity`` upwards.
 
     Bands of at most ``n_hashes`` in all let a pair right at that similarity collide with the
-    probability ``recall``. Of a verbatim repeat of ``min_words`` or more, fewer than ``stride``
-    words are left at an end that lies within a line, and none at the end of a line.
-    ``tile_rows`` is the number of paragraphs compared together; it doesn't change results.
+    probability ``recall``. Verbatim repeats of ``min_words`` or more go wherever they lie, to the
+    word. ``stride``, the distance between excerpts, and ``tile_rows``, the number of paragraphs
+    compared together, change the cost but not the results.
     """
 
     min_words: int = 50
@@ -74,8 +74,7 @@ class PassageRules:
         return (self.min_words - self.shingle_words + 1) // self.stride * self.stride
 
     @property
-    def excerpt_words(self) -> int:
-        """The shortest repeat that may be removed: 38 words by default."""
+    def core_words(self) -> int:
         return self.stretch_shingles + self.shingle_words - self.stride
 
 
@@ -90,17 +89,15 @@ def dedup_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
     """
     rows = docs.select(*columns.row_keys(), "text")
     cut = partial(_cut_units, rules=rules)
-    units = materialize(rows.select(*_ROW, columns.text_bytes()).mapInArrow(cut, _UNITS), "units")
-
-    copied = units.groupBy("content").agg(F.min("doc").alias("kept_in"), F.max("doc").alias("last"))
-    copied = materialize(copied.where(F.col("kept_in") < F.col("last")).drop("last"), "copied")
-    keepers = copied.unionByName(_similar_paragraphs(rows, units, rules))
-    keepers = keepers.groupBy("content").agg(F.min("kept_in").alias("kept_in"))
-
-    removals = join_per_key(units, keepers, "content").where(F.col("doc") > F.col("kept_in"))
-    spans = F.sort_array(F.collect_list(F.array("start", "end", "kept_in"))).alias("spans")
-    removals = materialize(removals.groupBy(*_ROW).agg(spans), "removals")
-    marked = rows.join(removals.hint("shuffle_hash"), _ROW, "left").select(
+    units = materialize(rows.select(*ROW, columns.text_bytes()).mapInArrow(cut, _UNITS), "units")
+
+    paragraphs = units.where(F.col("line_no").isNotNull())
+    similar = join_per_key(paragraphs, _similar_paragraphs(rows, paragraphs, rules), "content")
+    verbatim = repeated_spans(rows, units, rules.min_words)
+    removals = verbatim.union(similar.where("doc > kept_in").select(verbatim.columns))
+    spans = F.sort_array(F.collect_set(F.array("start", "end", "kept_in"))).alias("spans")
+    removals = materialize(removals.groupBy(*ROW).agg(spans), "removals")
+    marked = rows.join(removals.hint("shuffle_hash"), ROW, "left").select(
         columns.id_of(F.col("doc")), F.col("text").cast("binary"), F.flatten("spans")
     )
     cleaned = stream_rows(
@@ -112,10 +109,10 @@ def dedup_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Dat
     return cleaned.withColumn("text", F.col("text").cast("string"))
 
 
-def _similar_paragraphs(rows: DataFrame, units: DataFrame, rules: PassageRules) -> DataFrame:
+def _similar_paragraphs(rows: DataFrame, sightings: DataFrame, rules: PassageRules) -> DataFrame:
     """For each ``content`` that is linked to another, the first document of its component."""
-    place = F.min(F.struct(*_ROW, "line_no")).alias("place")
-    paragraphs = units.where(F.col("line_no").isNotNull()).groupBy(F.col("content").alias("node"))
+    place = F.min(F.struct(*ROW, "line_no")).alias("place")
+    paragraphs = sightings.groupBy(F.col("content").alias("node"))
     paragraphs = paragraphs.agg(place, F.first("bands").alias("bands"))
     paragraphs = materialize(paragraphs.select("node", "place.*", "bands"), "paragraphs")
 
@@ -123,7 +120,7 @@ def _similar_paragraphs(rows: DataFrame, units: DataFrame, rules: PassageRules)
     shared = banded.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
     members = materialize(join_per_key(banded, shared, "bucket"), "collisions")
 
-    wanted = paragraphs.join(members, "node", "left_semi").groupBy(*_ROW)
+    wanted = paragraphs.join(members, "node", "left_semi").groupBy(*ROW)
     wanted = wanted.agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
     picked = columns.let(
         columns.lines(F.col("text")),
@@ -131,7 +128,7 @@ def _similar_paragraphs(rows: DataFrame, units: DataFrame, rules: PassageRules)
             "wanted", lambda it: it.withField("text", F.get(lines, it["line_no"]).cast("binary"))
         ),
     )
-    texts = rows.join(wanted.hint("shuffle_hash"), _ROW).select(F.inline(picked))
+    texts = rows.join(wanted.hint("shuffle_hash"), ROW).select(F.inline(picked))
     texts = materialize(texts.select("node", "text").dropDuplicates(["node"]), "paragraph-texts")
 
     verify = partial(_similar_pairs, rules=rules)
@@ -145,7 +142,7 @@ def _similar_paragraphs(rows: DataFrame, units: DataFrame, rules: PassageRules)
 def _cut_units(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterator[pa.RecordBatch]:
     """Long paragraphs, which have a ``line_no`` and ``bands``, and excerpts, which have neither.
 
-    A unit's ``content`` is the sum of its shingles' hashes.
+    ``content`` and ``core`` are sums of shingle hashes. A paragraph is its own core.
     """
     for lot in in_lots(rows_of(batches), _LOT_BYTES):
         docs, text_keys, texts = zip(*lot)
@@ -162,9 +159,9 @@ def _cut_units(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterat
         line_nos = pa.array(ranges(0, n_lines)[is_long], pa.int32())
         bands = _band_keys(shingles, starts, ends - overhang, rules)
 
-        excerpts = _excerpt_starts(shingles, line_bounds, doc_bounds, rules)
-        starts, ends = np.append(starts, excerpts), np.append(ends, excerpts + rules.excerpt_words)
-        owner = np.searchsorted(doc_bounds, starts, side="right") - 1
+        excerpts = _excerpts(shingles, doc_bounds, rules)
+        starts, ends, core_from, core_to = np.hstack([[starts, ends, starts, ends], excerpts])
+        owner, n_excerpts = np.searchsorted(doc_bounds, starts, side="right") - 1, excerpts.shape[1]
         yield pa.record_batch(
             {
                 "doc": np.array(docs)[owner],
@@ -172,8 +169,9 @@ def _cut_units(batches: Iterator[pa.RecordBatch], rules: PassageRules) -> Iterat
                 "start": (starts - doc_bounds[owner]).astype(np.int32),
                 "end": (ends - doc_bounds[owner]).astype(np.int32),
                 "content": (sums[ends - overhang] - sums[starts]).view(np.int64),
-                "line_no": pa.concat_arrays([line_nos, pa.nulls(len(excerpts), line_nos.type)]),
-                "bands": pa.concat_arrays([bands, pa.nulls(len(excerpts), bands.type)]),
+                "core": (sums[core_to - overhang] - sums[core_from]).view(np.int64),
+                "line_no": pa.concat_arrays([line_nos, pa.nulls(n_excerpts, line_nos.type)]),
+                "bands": pa.concat_arrays([bands, pa.nulls(n_excerpts, bands.type)]),
             }
         )
 
@@ -196,26 +194,16 @@ def _band_keys(
     return pa.ListArray.from_arrays(offsets, keys.ravel().view(np.int64))
 
 
-def _excerpt_starts(
-    shingles: np.ndarray, line_bounds: np.ndarray, doc_bounds: np.ndarray, rules: PassageRules
-) -> np.ndarray:
-    """The words at which excerpts start: one for every stretch, and those that meet a line end."""
-    low_half = np.uint64(0xFFFFFFFF)
-    least, width = shingles & ~low_half | np.arange(len(shingles), dtype=np.uint64), 1
-    while width < rules.stretch_shingles:
-        step = min(width, rules.stretch_shingles - width)
-        least, width = np.minimum(least[:-step], least[step:]), width + step
-    stretches = np.arange(len(least))
-    picks = stretches + ((least & low_half).view(np.int64) - stretches) % rules.stride
-
-    n_words = doc_bounds[-1]
-    words_left = np.repeat(doc_bounds[1:], np.diff(doc_bounds)) - np.arange(n_words)
-    within_doc = words_left[stretches] >= width + rules.shingle_words - 1
-    at_line_ends = np.concatenate([line_bounds, line_bounds - rules.excerpt_words])
-    is_start = np.zeros(n_words, bool)
-    is_start[picks[within_doc]] = True
-    is_start[at_line_ends[(at_line_ends >= 0) & (at_line_ends < n_words)]] = True
-    return np.flatnonzero(is_start & (words_left >= rules.excerpt_words))
+def _excerpts(shingles: np.ndarray, doc_bounds: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """Four rows: the words at which excerpts start and end, and those at which their cores do."""
+    picks = core_starts(shingles, rules.stretch_shingles, rules.stride)
+    cores = np.flatnonzero(np.bincount(picks))
+    owner = np.searchsorted(doc_bounds, cores, side="right") - 1
+    core_ends = cores + rules.core_words
+    starts = np.maximum(core_ends - rules.min_words, doc_bounds[owner])
+    ends = np.minimum(cores + rules.min_words, doc_bounds[owner + 1])
+    fits = (core_ends <= ends) & (ends - starts >= rules.min_words)
+    return np.stack([starts, ends, cores, core_ends])[:, fits]
 
 
 def _similar_pairs(
