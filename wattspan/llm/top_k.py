@@ -1,28 +1,31 @@
 """Exact top-k search by inner product, over buckets of vectors of similar length.
 
-This is the method of Teflioudi, Gemulla and Mykytiuk (2015). The longest vectors give each query
-a score that its top k must reach. The query then visits only the buckets long enough to reach it.
-In a bucket, that score becomes a local threshold for the cosine. A high one confines each
-coordinate to a narrow interval, and prunes by coordinates; a low one prunes by length. What is left
-is verified by its product.
-
-Neither side is broadcast: blocks of queries meet buckets in a grid of tasks of bounded size.
+This is the method of Teflioudi, Gemulla and Mykytiuk (2015). Buckets are searched from the longest
+down, in waves that grow geometrically. A query's k-th best result so far is the bar for the next
+wave, and it visits only the buckets long enough to reach that. In a bucket, the bar becomes a local
+threshold for the cosine. A high one confines each coordinate to a narrow interval, and prunes by
+coordinates; a low one prunes by length. What is left is verified by its product.
+
+Neither side is broadcast: blocks of queries meet buckets in a grid of tasks of bounded size, and
+only results that beat the bar leave a task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from wattspan.llm.steps import frees_shuffles
 from wattspan.session import shuffle_partitions
 from wattspan.sources.dataset import no_rows
 from wattspan.sources.scratch import materialize
@@ -30,7 +33,7 @@ from wattspan.sources.scratch import materialize
 # Lengths within a band differ by less than this factor, so doubles have under 8,000 bands.
 _BAND_RATIO = 1.1
 _SHORTEST = 1e-150
-_SEED_ROWS = 2048
+_WAVE_GROWTH = 16
 _QUERIES_AT_ONCE = 128
 _COORDINATE_COSINE = 0.8
 _FOCUS_COORDINATES = 4
@@ -38,6 +41,7 @@ _FOCUS_COORDINATES = 4
 _SLACK = 1e-6
 
 
+@frees_shuffles
 def top_k_products(
     queries: DataFrame,
     items: DataFrame,
@@ -58,53 +62,100 @@ def top_k_products(
     kind = "long" if all(isinstance(each, IntegralType) for each in kinds) else "double"
     items = _measured(items.select("vec_id", "vector"), kind)
     queries = _measured(queries.select("vec_id", "vector").distinct(), kind)
-    bands = items.groupBy("band").agg(F.count("*").alias("n"), F.max("length").alias("longest"))
-    bands = bands.toArrow().sort_by([("band", "descending")])
+    bands = items.groupBy("band").count().toArrow().sort_by([("band", "descending")])
     n_blocks = math.ceil(queries.count() / block_rows)
+    best = no_rows(spark, f"query_id long, rank int, vec_id long, score {kind}")
     if not len(bands) or not n_blocks:
-        return no_rows(spark, f"query_id long, rank int, vec_id long, score {kind}")
-
-    n_buckets = -(-bands["n"].to_numpy() // bucket_rows)
-    bounds = np.append(0, np.cumsum(n_buckets))
-    n_seeds = max(_SEED_ROWS, 2 * k)
-    seed_band = min(np.searchsorted(np.cumsum(bands["n"]), n_seeds), len(bands) - 1)
-    seeds = items.where(F.col("band") >= bands["band"][seed_band].as_py()).limit(n_seeds).toArrow()
-    longest = bands["longest"].to_numpy()
-
-    def with_floors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths, floors = batch["length"].to_numpy(), np.full(len(batch), -np.inf)
-            rows, _, scores = _search(batch, floors, seeds, k, skip_same_id)
-            last = np.flatnonzero(_ranks(rows) == k - 1)
-            floors[rows[last]] = scores[last] - _SLACK * np.abs(scores[last])
-            reach = bounds[np.searchsorted(-longest, -_lengths_needed(floors, lengths), "right")]
-            batch = batch.append_column("floor", pa.array(floors))
-            yield batch.append_column("reach", pa.array(reach))
+        return best
+
+    layout = _Layout(bands["band"].to_numpy(), bands["count"].to_numpy(), bucket_rows)
+    buckets = F.broadcast(spark.createDataFrame(layout.buckets_by_band()))
+    bucket = F.col("first") + F.pmod("salt", F.col("end") - F.col("first"))
+    items = items.join(buckets, "band").withColumn("bucket", bucket)
+    queries = queries.withColumn("block", F.pmod("salt", F.lit(n_blocks)))
 
     def search(block: pa.Table, bucket: pa.Table) -> pa.Table:
-        rows, ids, scores = _search(block, block["floor"].to_numpy(), bucket, k, skip_same_id)
-        found = {"query_id": block["vec_id"].to_numpy()[rows], "vec_id": ids, "score": scores}
-        return pa.table(found)
-
-    queries = queries.mapInArrow(with_floors, f"{queries.schema.toDDL()}, floor double, reach long")
-    queries = materialize(queries, "queries")
-    visits = queries.withColumn("block", F.pmod("salt", F.lit(n_blocks)))
-    visits = visits.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
-
-    layout = pa.table({"band": bands["band"], "first": bounds[:-1], "n_buckets": n_buckets})
-    stock = (
-        items.join(F.broadcast(spark.createDataFrame(layout)), "band")
-        .withColumn("bucket", F.col("first") + F.pmod("salt", "n_buckets"))
-        .where(F.col("bucket") < queries.agg(F.max("reach")).first()[0])
-        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1))))
-    )
-    cell, n_tasks = ("block", "bucket"), shuffle_partitions(spark)
-    visits, stock = (side.repartition(n_tasks, *cell).groupBy(*cell) for side in (visits, stock))
-    found = visits.cogroup(stock).applyInArrow(search, f"query_id long, vec_id long, score {kind}")
+        return _search(block, bucket, k, skip_same_id)
+
+    for first, end in layout.waves(k):
+        if first:
+            best = materialize(best, "best-so-far")
+        seekers = _with_bars(queries, best, k, kind, layout.lowest_band).join(buckets, "band")
+        end = min(end, seekers.agg(F.max("end")).first()[0] or 0)
+        if end <= first:
+            break
+        visits = _for_each(seekers, "bucket", first, F.least("end", F.lit(end)))
+        stock = _for_each(items.where(bucket.between(first, end - 1)), "block", 0, F.lit(n_blocks))
+        found = _in_cells(visits, stock, search, f"query_id long, vec_id long, score {kind}")
+        best = _top(found.union(best.drop("rank")), k)
+    return best
+
+
+class _Layout:
+    """Buckets numbered from the longest band down, given each band's number of items."""
+
+    def __init__(self, bands: np.ndarray, n_items: np.ndarray, bucket_rows: int):
+        self._bands, self.lowest_band = bands, int(bands[-1])
+        self._items_before = np.append(0, np.cumsum(n_items))
+        self._buckets_before = np.append(0, np.cumsum(-(-n_items // bucket_rows)))
+
+    def buckets_by_band(self) -> pa.Table:
+        """Each band's buckets, from ``first`` up to ``end``. Empty bands in between are listed."""
+        every = np.arange(self.lowest_band, self._bands[0] + 1)
+        first, end = (
+            self._buckets_before[np.searchsorted(-self._bands, -every, side)]
+            for side in ("left", "right")
+        )
+        return pa.table({"band": every, "first": first, "end": end})
+
+    def waves(self, k: int) -> Iterator[tuple[int, int]]:
+        """Ranges of buckets, each of which multiplies the number of items seen."""
+        seen = [0, max(k, 1) * _WAVE_GROWTH]
+        while seen[-1] < self._items_before[-1]:
+            seen.append(seen[-1] * _WAVE_GROWTH)
+        ends = np.interp(seen, self._items_before, self._buckets_before)
+        return pairwise(sorted(set(map(math.ceil, ends))))
+
+
+def _with_bars(
+    queries: DataFrame, best: DataFrame, k: int, kind: str, lowest_band: int
+) -> DataFrame:
+    """Queries with their k-th best score and id so far, and the last ``band`` that can match it."""
+    bars = best.where(F.col("rank") == k).drop("rank").toDF("vec_id", "bar_id", "bar")
+    no_bar = {"bar_id": 0, "bar": -(2**63) if kind == "long" else -math.inf}
+    barred = queries.join(bars, "vec_id", "left")
+    barred = barred.withColumns({name: F.coalesce(name, F.lit(it)) for name, it in no_bar.items()})
+    needed = F.col("bar") * (1 - _SLACK) / F.greatest("length", F.lit(_SHORTEST))
+    return barred.withColumn("band", F.greatest(_band(needed), F.lit(lowest_band)))
+
+
+def _for_each(rows: DataFrame, name: str, first: int, end: Column) -> DataFrame:
+    numbers = F.sequence(F.lit(first).cast("long"), end - 1)
+    return rows.where(end > first).withColumn(name, F.explode(numbers))
+
+
+def _in_cells(
+    visits: DataFrame,
+    stock: DataFrame,
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    cell, n_tasks = ("block", "bucket"), shuffle_partitions(visits.sparkSession)
+    common = (*cell, "vec_id", "vector", "length")
+    sides = (visits.select(*common, "bar", "bar_id"), stock.select(*common))
+    visits, stock = (side.repartition(n_tasks, *cell).groupBy(*cell) for side in sides)
+    return visits.cogroup(stock).applyInArrow(search, schema)
+
+
+def _top(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _band(length: Column) -> Column:
+    return F.floor(F.log(_BAND_RATIO, F.greatest(length, F.lit(_SHORTEST))))
+
+
 def _measured(rows: DataFrame, kind: str) -> DataFrame:
     """The usable rows with their ``length``, its ``band``, and a ``salt`` that spreads copies."""
     squares = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda s, x: s + x * x)
@@ -115,8 +166,7 @@ def _measured(rows: DataFrame, kind: str) -> DataFrame:
         F.xxhash64(F.monotonically_increasing_id()).alias("salt"),
     )
     usable = rows.where(F.col("length") < (2**31.5 * (1 - _SLACK) if kind == "long" else math.inf))
-    band = F.floor(F.log(_BAND_RATIO, F.greatest("length", F.lit(_SHORTEST))))
-    return materialize(usable.withColumn("band", band), "vectors")
+    return materialize(usable.withColumn("band", _band(F.col("length"))), "vectors")
 
 
 class _Vectors(NamedTuple):
@@ -166,19 +216,14 @@ class _Bucket:
         return order, self._directions[order, coordinate]
 
 
-def _lengths_needed(floors: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """How long an item must be at least to reach each query's floor."""
-    return np.maximum(floors, 0) / np.maximum(lengths, _SHORTEST)
-
-
-def _search(
-    block: pa.Table | pa.RecordBatch, floors: np.ndarray, items: pa.Table, k: int, skip_same: bool
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query rows, item ids and scores of each query's best items that reach its floor."""
+def _search(block: pa.Table, items: pa.Table, k: int, skip_same: bool) -> pa.Table:
+    """Each query's best items in one bucket, as far as they beat its bar."""
     sizes = (pc.max(pc.list_value_length(side["vector"])).as_py() for side in (block, items))
     width = max(size or 0 for size in sizes)
     queries, bucket = _Vectors.of(block, width), _Bucket(_Vectors.of(items, width))
-    needed = _lengths_needed(floors, queries.lengths)
+    bars, bar_ids = block["bar"].to_numpy(), block["bar_id"].to_numpy()
+    floors = bars - _SLACK * np.abs(bars.astype(float))
+    needed = np.maximum(floors, 0) / np.maximum(queries.lengths, _SHORTEST)
     cosines = needed / bucket.vectors.lengths.max(initial=_SHORTEST)
 
     def candidates() -> Iterator[tuple[np.ndarray, _Vectors]]:
@@ -196,7 +241,10 @@ def _search(
         if len(left.ids):
             at, ids, scores = _verify(queries.take(rows), floors[rows], left, k, skip_same)
             found.append((rows[at], ids, scores))
-    return tuple(np.concatenate(column) for column in zip(*found))
+    rows, ids, scores = (np.concatenate(column) for column in zip(*found))
+    beats_bar = (scores > bars[rows]) | (scores == bars[rows]) & (ids < bar_ids[rows])
+    results = pa.table({"query_id": queries.ids[rows], "vec_id": ids, "score": scores})
+    return results.filter(beats_bar)
 
 
 def _verify(
