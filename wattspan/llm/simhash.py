@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from wattspan.llm import columns
 from wattspan.llm.buckets import link_bucket_members
+from wattspan.llm.columns import ROW
 from wattspan.llm.shingles import lower_words, ranges
 from wattspan.llm.steps import frees_shuffles, stream_rows
 from wattspan.operators.skew import join_per_key
@@ -74,11 +75,21 @@ def near_duplicate_groups(docs: DataFrame, simhash: SimHash = SimHash()) -> Data
 
 @frees_shuffles
 def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
-    """Exactly one row of each group of ``near_duplicate_groups``: that with the smallest id."""
-    keys = ["doc", "text_key"]
-    firsts = _with_first_of_group(docs, simhash).where(F.struct(*keys) == F.col("first"))
-    kept = docs.select(*columns.row_keys(), columns.whole_row()).join(firsts, keys, "left_semi")
-    return kept.dropDuplicates(keys).select("row.*")
+    """Exactly one row of each group of ``near_duplicate_groups``: that with the smallest id.
+
+    Only the keys of duplicates travel to the texts. A row that repeats with its id and text is
+    reduced to one in each partition before any shuffle, however often it occurs.
+    """
+    key, is_first = F.concat_ws(":", *ROW).alias("key"), F.struct(*ROW) == F.col("first")
+    verdicts = _with_first_of_group(docs, simhash).groupBy(key, is_first.alias("is_first")).count()
+    duplicates = materialize(verdicts.where("NOT is_first OR count > 1"), "duplicates")
+
+    rows = docs.select(*columns.row_keys(), columns.whole_row()).select(key, "row")
+    kept = join_per_key(rows, duplicates.select("key"), "key", "left_anti")
+    repeated = duplicates.where("is_first").select("key")
+    if not repeated.isEmpty():
+        kept = kept.union(join_per_key(rows, repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _with_first_of_group(docs: DataFrame, simhash: SimHash) -> DataFrame:
@@ -87,7 +98,7 @@ def _with_first_of_group(docs: DataFrame, simhash: SimHash) -> DataFrame:
         lambda rows: ((doc, key, simhash.fingerprint(text)) for doc, key, text in rows),
         "doc long, text_key long, node long",
     )
-    prints, row = materialize(prints, "fingerprints"), F.struct("doc", "text_key")
+    prints, row = materialize(prints, "fingerprints"), F.struct(*ROW)
     nodes = prints.groupBy("node").agg(F.min(row).alias("first"), F.count("*").alias("n_rows"))
     nodes = materialize(nodes, "distinct-fingerprints")
 
