@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import wraps
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROWS_AT_ONCE = 256
+_BYTES_AT_ONCE = 16 << 20
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -41,11 +42,14 @@ def stream_rows(
     schema: str,
     rows_per_batch: int = _ROWS_AT_ONCE,
 ) -> DataFrame:
-    """Pass each partition through a generator of tuples, in Arrow batches both ways."""
+    """Pass each partition through a generator of tuples, in Arrow batches both ways.
+
+    A batch of results ends early once its texts are long, so its memory doesn't grow with them.
+    """
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for results in batched(transform(rows_of(batches)), rows_per_batch):
+        for results in in_lots(transform(rows_of(batches)), _BYTES_AT_ONCE, rows_per_batch):
             yield pa.record_batch([list(column) for column in zip(*results)], schema=fields)
 
     return rows.mapInArrow(run, schema)
@@ -58,13 +62,15 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in columns))
 
 
-def in_lots(rows: Iterable[tuple], lot_bytes: int) -> Iterator[list[tuple]]:
-    """Consecutive rows whose last fields, their texts, add up to about ``lot_bytes``."""
+def in_lots(
+    rows: Iterable[tuple], lot_bytes: int, max_rows: float = math.inf
+) -> Iterator[list[tuple]]:
+    """Up to ``max_rows`` consecutive rows whose texts add up to about ``lot_bytes``."""
     lot, size = [], 0
     for row in rows:
         lot.append(row)
-        size += len(row[-1]) + _ROW_OVERHEAD_BYTES
-        if size >= lot_bytes:
+        size += sum(len(it) for it in row if isinstance(it, (bytes, str))) + _ROW_OVERHEAD_BYTES
+        if size >= lot_bytes or len(lot) >= max_rows:
             yield lot
             lot, size = [], 0
     if lot:
