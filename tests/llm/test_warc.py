@@ -8,6 +8,7 @@ from pyspark.errors import PythonException
 
 from tests.llm.corpus import prose, records
 from tests.support import frame, tuples
+from wattspan.llm import warc
 from wattspan.llm.warc import read_archives, write_archives
 
 SCHEMA = "page_id long, url string, html string, digest string"
@@ -80,6 +81,12 @@ def test_damage_is_reported_and_reading_goes_on_where_it_can(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def test_hadoop_names_for_s3_are_translated():
+    # The bucket is made up.
+    assert warc._arrow_uri("s3a://crawl/a.warc.gz") == "s3://crawl/a.warc.gz"
+    assert warc._arrow_uri("hdfs:///s3a://a") == "hdfs:///s3a://a"
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert write_archives(frame(spark, [], SCHEMA), str(tmp_path / "none")).isEmpty()
     assert read_archives(spark, str(tmp_path / "none")).isEmpty()

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import string
 import uuid
 import zlib
@@ -105,11 +106,16 @@ def read_archives(spark: SparkSession, folder: str, strict: bool = True) -> Data
     return stream_rows(files.select("_metadata.file_path"), read, RECORD_SCHEMA)
 
 
+def _arrow_uri(uri: str) -> str:
+    """Hadoop names S3 after its connectors, which PyArrow doesn't know."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
 def _write_partition(
     rows: Iterator[tuple], folder: str, archive_bytes: int, date: str
 ) -> Iterator[tuple]:
     """An archive gets its name once it is whole, so a retried task replaces it by an equal one."""
-    files, root = FileSystem.from_uri(folder)
+    files, root = FileSystem.from_uri(_arrow_uri(folder))
     members = (zlib.compress(_record(*row, date), wbits=_GZIP) for row in rows)
     for number, first in enumerate(members):
         name = f"part-{TaskContext.get().partitionId():05}-{number:05}{_SUFFIX}"
@@ -161,7 +167,7 @@ def _record(
 
 def _read_archive(uri: str) -> Iterator[tuple]:
     """Each record's fields, followed by its fault and the offset of its gzip member."""
-    files, path = FileSystem.from_uri(uri)
+    files, path = FileSystem.from_uri(_arrow_uri(uri))
     with files.open_input_stream(path, None, _BUFFER_BYTES) as stream:
         offset = 0
         try:
