@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattspan.session import shuffle_partitions
@@ -24,10 +24,16 @@ def join_per_key(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner"
         return rows.join(F.broadcast(facts), key, how)
 
     n_salts = shuffle_partitions(rows.sparkSession)
-    frequent = rows.stat.freqItems([key], 1 / min(2 * n_salts, MAX_HOT_KEYS)).first()[0]
-    is_hot = F.col(key).isin([value for value in frequent if value is not None])
+    is_hot = has_hot_key(rows, key)
     is_spread = is_hot | F.col(key).isNull()
     salt = F.when(is_spread, F.pmod(F.spark_partition_id(), F.lit(n_salts))).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
     repeated = facts.withColumn("_salt", F.explode(salts)).hint("shuffle_hash")
     return rows.withColumn("_salt", salt).join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def has_hot_key(rows: DataFrame, key: str) -> Column:
+    """True for at most ``MAX_HOT_KEYS`` keys, among them any that would overload a task."""
+    share = 1 / min(2 * shuffle_partitions(rows.sparkSession), MAX_HOT_KEYS)
+    frequent = rows.stat.freqItems([key], share).first()[0]
+    return F.col(key).isin([value for value in frequent if value is not None])
