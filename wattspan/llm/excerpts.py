@@ -13,16 +13,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattspan.llm import columns
 from wattspan.llm.columns import ROW
 from wattspan.llm.shingles import lower_words
 from wattspan.llm.steps import stream_rows
-from wattspan.operators.skew import join_per_key
+from wattspan.operators.skew import has_hot_key
 from wattspan.sources.scratch import materialize
 
+_SPAN = [*ROW, "start", "end"]
+_WINDOWS = "doc long, text_key long, start array<int>, content array<long>"
+
 
 def core_starts(shingles: np.ndarray, stretch: int, stride: int) -> np.ndarray:
     """For each run of ``stretch`` shingles, which of its first ``stride`` starts its core."""
@@ -39,57 +42,44 @@ def repeated_spans(rows: DataFrame, excerpts: DataFrame, window: int) -> DataFra
     """Spans that cover just the runs of ``window`` words that an earlier document has as well.
 
     ``excerpts`` has the keys of its row, the words ``start`` and ``end``, and hashes of its
-    ``core`` and whole ``content``. A span's ``kept_in`` is the first document that has any of it.
+    ``core`` and whole ``content``. A span's ``kept_in`` is a document that has it earlier.
     """
-    cores = excerpts.groupBy("core").agg((F.min("doc") < F.max("doc")).alias("is_shared"))
-    shared = join_per_key(excerpts, cores.where("is_shared").select("core"), "core").select(
-        *ROW, "start", "end", "core", F.xxhash64("core", "content").alias("variant")
-    )
-    shared = materialize(shared, "shared-excerpts")
-    first = F.min(F.struct(*ROW, "start", "end")).alias("first")
-    variants = shared.groupBy("core", "variant").agg(first).select("core", "variant", "first.*")
-    variants = materialize(variants, "distinct-excerpts")
-
-    origins = variants.select("variant", F.col("doc").alias("first_doc"))
-    origins = origins.join(_borrowed_parts(rows, variants, window), "variant", "left")
-    start, is_copy = F.col("start"), F.col("doc") > F.col("first_doc")
-    repeats = join_per_key(shared, origins, "variant").where(is_copy | F.col("lender").isNotNull())
-    return repeats.select(
-        *ROW,
-        F.when(is_copy, start).otherwise(start + F.col("part_start")).alias("start"),
-        F.when(is_copy, F.col("end")).otherwise(start + F.col("part_end")).alias("end"),
-        F.least("first_doc", "lender").alias("kept_in"),
-    )
-
-
-def _borrowed_parts(rows: DataFrame, variants: DataFrame, window: int) -> DataFrame:
-    """The part of a variant that even its first document repeats from an earlier one, ``lender``.
-
-    All windows of a variant overlap in its core, so any of them together form one part.
+    is_shared, is_copy = F.col("kept_in") < F.col("last_in"), F.col("kept_in") < F.col("doc")
+    shared = _with_holders(excerpts.select(*_SPAN, "core", "content"), "core").where(is_shared)
+    shared = materialize(shared.drop("kept_in", "last_in"), "shared-excerpts")
+    shared = materialize(_with_holders(shared, "content").drop("last_in"), "compared-excerpts")
+
+    originals = shared.where(~is_copy).select(*_SPAN, "core")
+    forks = _with_holders(originals, "core").where(is_shared)
+    windows = _with_holders(_windows(rows, forks, window), "content")
+    whole, partly = (spans.where(is_copy).select(*_SPAN, "kept_in") for spans in (shared, windows))
+    return whole.union(partly)
+
+
+def _with_holders(spans: DataFrame, key: str) -> DataFrame:
+    """Add the first and last document that have each span's key, in one shuffle.
+
+    Hot keys stay out of it. There is a bounded number of them, so their results are broadcast.
     """
+    holders, is_hot = {"kept_in": F.min("doc"), "last_in": F.max("doc")}, has_hot_key(spans, key)
+    hot, others = spans.where(is_hot), spans.where(~is_hot)
+    of_hot = hot.groupBy(key).agg(*(doc.alias(name) for name, doc in holders.items()))
+    of_others = {name: doc.over(Window.partitionBy(key)) for name, doc in holders.items()}
+    return others.withColumns(of_others).unionByName(hot.join(F.broadcast(of_hot), key))
+
+
+def _windows(rows: DataFrame, spans: DataFrame, window: int) -> DataFrame:
+    """Every run of ``window`` words within the spans, with a hash of its ``content``."""
 
     def hash_windows(texts: Iterator[tuple]) -> Iterator[tuple]:
-        for doc, text, wanted in texts:
+        for doc, text_key, text, wanted in texts:
             words = lower_words(text)
-            for variant, start, end in wanted:
-                runs = (b" ".join(words[at : at + window]) for at in range(start, end - window + 1))
-                yield variant, doc, [xxhash.xxh3_64_intdigest(run) >> 1 for run in runs]
-
-    forks = variants.groupBy("core").count().where(F.col("count") > 1).select("core")
-    wanted = join_per_key(variants, forks, "core").groupBy(*ROW)
-    wanted = wanted.agg(F.collect_list(F.array("variant", "start", "end")).alias("wanted"))
-    texts = rows.join(wanted.hint("shuffle_hash"), ROW)
-    texts = texts.select("doc", columns.text_bytes(), "wanted")
-    hashed = stream_rows(texts, hash_windows, "variant long, doc long, hashes array<long>")
-    windows = materialize(hashed, "excerpt-windows").select(
-        "variant", "doc", F.posexplode("hashes").alias("at", "hash")
-    )
-
-    holders = windows.groupBy("hash").agg(F.min("doc").alias("lender"), F.max("doc").alias("last"))
-    lent = holders.where(F.col("lender") < F.col("last")).drop("last")
-    borrowed = join_per_key(windows, lent, "hash").where(F.col("doc") > F.col("lender"))
-    return borrowed.groupBy("variant").agg(
-        F.min("at").alias("part_start"),
-        (F.max("at") + window).alias("part_end"),
-        F.min("lender").alias("lender"),
-    )
+            starts = sorted({at for start, end in wanted for at in range(start, end - window + 1)})
+            runs = (b" ".join(words[at : at + window]) for at in starts)
+            yield doc, text_key, starts, [xxhash.xxh3_64_intdigest(run) >> 1 for run in runs]
+
+    wanted = spans.groupBy(*ROW).agg(F.collect_set(F.array("start", "end")).alias("wanted"))
+    texts = rows.join(wanted.hint("shuffle_hash"), ROW).select(*ROW, columns.text_bytes(), "wanted")
+    hashed = materialize(stream_rows(texts, hash_windows, _WINDOWS), "windows")
+    windows = hashed.select(*ROW, F.inline(F.arrays_zip("start", "content")))
+    return windows.withColumn("end", F.col("start") + window)

@@ -82,8 +82,8 @@ class PassageRules:
 def dedup_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> DataFrame:
     """Per row: ``doc_id``, the ``text`` that is left, and the spans of words ``removed``.
 
-    A span runs from word ``start`` (from 0) up to ``end``, and ``kept_in`` is the first document
-    that has any of it. Words are compared without regard to the case of A-Z. Repeats within one
+    A span runs from word ``start`` (from 0) up to ``end``, and ``kept_in`` is an earlier document
+    that has some of it. Words are compared without regard to the case of A-Z. Repeats within one
     document stay, and so do short, empty and null texts. Rows that share an id count as one
     document, and each gets its result.
     """
