@@ -59,13 +59,18 @@ def repeated_spans(rows: DataFrame, excerpts: DataFrame, window: int) -> DataFra
 def _with_holders(spans: DataFrame, key: str) -> DataFrame:
     """Add the first and last document that have each span's key, in one shuffle.
 
-    Hot keys stay out of it. There is a bounded number of them, so their results are broadcast.
+    Hot keys are salted in it. Their number is bounded, so their true results are broadcast.
     """
-    holders, is_hot = {"kept_in": F.min("doc"), "last_in": F.max("doc")}, has_hot_key(spans, key)
-    hot, others = spans.where(is_hot), spans.where(~is_hot)
-    of_hot = hot.groupBy(key).agg(*(doc.alias(name) for name, doc in holders.items()))
-    of_others = {name: doc.over(Window.partitionBy(key)) for name, doc in holders.items()}
-    return others.withColumns(of_others).unionByName(hot.join(F.broadcast(of_hot), key))
+    first, last, is_hot = F.min("doc"), F.max("doc"), has_hot_key(spans, key)
+    hot = spans.where(is_hot).groupBy(key).agg(first.alias("kept_in"), last.alias("last_in"))
+    salt = F.when(is_hot, F.xxhash64("doc", F.spark_partition_id()))
+    salted = spans.withColumn("salt", salt).join(F.broadcast(hot), key, "left")
+    group = Window.partitionBy(key, "salt")
+    holders = {
+        "kept_in": F.coalesce("kept_in", first.over(group)),
+        "last_in": F.coalesce("last_in", last.over(group)),
+    }
+    return salted.withColumns(holders).drop("salt")
 
 
 def _windows(rows: DataFrame, spans: DataFrame, window: int) -> DataFrame:
