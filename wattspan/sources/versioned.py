@@ -7,6 +7,7 @@ One job writes to an output at a time.
 
 from __future__ import annotations
 
+import itertools
 import json
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -14,16 +15,23 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
+from wattspan.functions.periods import Days, Seconds
+from wattspan.session import task_count
 from wattspan.sources.dataset import no_rows
 from wattspan.sources.files import Folder
 from wattspan.sources.scratch import PARQUET_OPTIONS, cached, scratch_folder
 
 _WHOLE = "all"
 _REVISION = "_revision"
+_TASK = "_task"
 VERSIONS_KEPT = 2
 
+# Per type of key, the stretch of time whose rows are shuffled together. Neighbouring rows compress
+# to half the size of scattered ones, and a heavy meter is still shared between tasks.
+_STRETCHES = {"date": Days(32), "timestamp_ntz": Seconds(3 * 3600)}
+
 
 class Fold(NamedTuple):
     """How rows with equal ``keys`` become one: the highest ``newest`` wins, or else they add up."""
@@ -39,6 +47,26 @@ class Fold(NamedTuple):
         values = (combine(name).alias(name) for name in rows.columns if name not in keys)
         return rows.groupBy(keys).agg(*values).select(rows.columns)
 
+    def in_tasks(
+        self, rows: DataFrame, sizes: dict[str, int], part: Column | None = None, *more_keys: str
+    ) -> DataFrame:
+        """``apply`` in tasks of bounded size, given about how many rows each partition has.
+
+        With ``part``, a row's partition, a task gets few partitions and so writes few files.
+        """
+        n_rows = sum(sizes.values())
+        n_tasks = task_count(rows.sparkSession, n_rows * len(rows.columns))
+        if n_tasks == 1:
+            return self.apply(rows, *more_keys)
+
+        # The partitions lie end to end. A row of none of them may go anywhere.
+        number = F.lit(0) if part is None else _number_among(list(sizes), rows, part)
+        start = F.get(F.lit([0, 0, *itertools.accumulate(sizes.values())]), number)
+        size = F.get(F.lit([max(n, 1) for n in (n_rows, *sizes.values())]), number)
+        place = start + F.pmod(F.xxhash64(*(_stretch(rows.schema[key]) for key in self.keys)), size)
+        dealt = rows.withColumn(_TASK, (place * n_tasks / n_rows).cast("int"))
+        return self.apply(dealt.repartitionById(n_tasks, _TASK), _TASK, *more_keys).drop(_TASK)
+
 
 class Versions:
     """The numbered commit files of one output."""
@@ -115,13 +143,13 @@ class VersionedTable:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
             return like.where(F.lit(False))
         schema, fold = StructType.fromJson(state["schema"]), state.get("facts", {}).get("fold")
-        settled, layered = [], []
+        settled, layered, sizes = [], [], _layered_sizes(state, partitions)
         for name, current in state["folders"].items():
             if partitions is None or name in partitions:
-                (layered if fold and len(current) > 1 else settled).extend(current)
+                (layered if name in sizes else settled).extend(current)
         rows = self._read(settled, schema)
         if layered:
-            rows = rows.union(Fold(*fold).apply(self._read(layered, schema)))
+            rows = rows.union(Fold(*fold).in_tasks(self._read(layered, schema), sizes))
         return rows.drop(_REVISION)
 
     def replace(
@@ -168,8 +196,13 @@ class VersionedTable:
             layers += n_rows
             sizes[name] = (base + layers, 0) if layers > base else (base, layers)
         due = [name for name in added if not sizes[name][1]]
-        folded = fold.apply(self.read(due, like=rows).unionByName(rows, allowMissingColumns=True))
-        self.replace(folded, due, batch, (facts or {}) | {"fold": fold, "sizes": sizes})
+        # Additions that lie on top of other rows are folded on reading, so they need no shuffle.
+        on_top = sorted((added.keys() - due).intersection(self.partitions()))
+        waits = _number_among(on_top, rows, self._partition) > 0
+        whole = self.read(due, like=rows).unionByName(rows.where(~waits), allowMissingColumns=True)
+        whole_sizes = {name: sum(sizes[name]) for name in sorted(added.keys() - on_top)}
+        written = fold.in_tasks(whole, whole_sizes, self._partition).unionByName(rows.where(waits))
+        self.replace(written, due, batch, (facts or {}) | {"fold": fold, "sizes": sizes})
         return list(added)
 
     def amend(self, rows: DataFrame, keys: Sequence[str], facts: dict | None = None) -> None:
@@ -209,12 +242,12 @@ class VersionedTable:
     def compact(self) -> None:
         """Rewrite the partitions that are folded on reading, without their replaced rows."""
         state, fold = self._versions.latest(), self.facts().get("fold")
-        layered = [name for name, current in state["folders"].items() if len(current) > 1]
-        if fold and layered:
+        if layered := _layered_sizes(state):
             schema = StructType.fromJson(state["schema"])
             folders = [folder for name in layered for folder in state["folders"].pop(name)]
-            part = F.regexp_extract("_metadata.file_path", "/part=([^/]+)/[^/]+$", 1)
-            rows = Fold(*fold).apply(self._read(folders, schema).withColumn("part", part), "part")
+            part = F.substring_index(F.substring_index("_metadata.file_path", "/part=", -1), "/", 1)
+            rows = self._read(folders, schema).withColumn("part", part)
+            rows = Fold(*fold).in_tasks(rows, layered, F.col("part"), "part")
             self._commit(state, self._write(rows, F.col("part")), schema)
 
     def retired_folders(self, keep: int = 1) -> list[str]:
@@ -257,8 +290,8 @@ class VersionedTable:
         if partition is None:
             rows.write.options(**PARQUET_OPTIONS).parquet(target)
             return {_WHOLE: folder}
-        parts = rows.withColumn("part", partition)
-        parts.write.options(**PARQUET_OPTIONS).partitionBy("part").parquet(target)
+        writer = rows.withColumn("part", partition).write.options(**PARQUET_OPTIONS)
+        writer.partitionBy("part").parquet(target, compression="zstd")
         written = Folder(self.spark, target).names("part=*")
         return {name.removeprefix("part="): f"{folder}/{name}" for name in written}
 
@@ -270,6 +303,29 @@ def set_apart(rows: DataFrame, part: Column) -> dict[str, DataFrame]:
     return {name: staged.read([name]) for name in staged.partitions()}
 
 
+def _layered_sizes(state: dict, partitions: Collection[str] | None = None) -> dict[str, int]:
+    """The partitions that are folded on reading, with the rows delivered to each."""
+    facts = state.get("facts", {})
+    return {
+        name: sum(facts.get("sizes", {}).get(name, ()))
+        for name, current in state["folders"].items()
+        if facts.get("fold") and len(current) > 1 and (partitions is None or name in partitions)
+    }
+
+
+def _number_among(names: list[str], rows: DataFrame, part: Column) -> Column:
+    """The position of a row's partition in ``names``, from 1, or else 0."""
+    if not names:
+        return F.lit(0)
+    values = F.lit(names).try_cast(ArrayType(rows.select(part).schema[0].dataType))
+    return F.zeroifnull(F.array_position(values, part)).cast("int")
+
+
+def _stretch(key: StructField) -> Column:
+    periods = _STRETCHES.get(key.dataType.simpleString())
+    return periods.slot(F.col(key.name)) if periods else F.col(key.name)
+
+
 def _holds(state: dict, batch: str | int | None) -> bool:
     if isinstance(batch, int):
         return batch <= state.get("last_batch", -1)
