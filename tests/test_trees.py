@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from wattspan.operators import trees as tree_fitting
 from wattspan.operators.model_rows import Model
 from wattspan.operators.trees import TreeSettings, fit_trees
 
@@ -112,3 +113,15 @@ def test_the_default_bins_find_a_step_that_coarse_ones_miss():
     fine, coarse = (fit_trees([x], [y], it)[0] for it in (stump, stump._replace(n_bins=32)))
     assert fine.predict(x) == pytest.approx(y)
     assert np.abs(coarse.predict(x) - y).max() > 0.9
+
+
+def test_penalized_cuts_are_ranked_without_shrinking_whole_histograms(monkeypatch):
+    def of_nodes_only(total, l1):
+        assert total.ndim == 1
+        return shrink(total, l1)
+
+    (x, y), shrink = sample(4, 300), tree_fitting._shrink
+    monkeypatch.setattr(tree_fitting, "_shrink", of_nodes_only)
+    settings = TreeSettings(n_trees=6, learning_rate=0.4, min_leaf_rows=15, l1=2.0, l2=0.5)
+    (trees,) = fit_trees([x], [y], settings)
+    assert trees.predict(x) == pytest.approx(exhaustive_boosting(x, y, settings))

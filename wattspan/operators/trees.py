@@ -247,8 +247,12 @@ def _merits(sums, l1, settings):
     allowed &= n_right >= settings.min_leaf_rows
     if settings.l1:
         l1 = l1[:, None].astype(np.float32)
-        left, right = _shrink(left, l1), _shrink(total - left, l1)
+        right = total - left
         for part, n in ((left, n_left), (right, n_right)):
+            # Exactly twice the size of the shrunk sum, by steps that NumPy vectorizes.
+            np.abs(part, out=part)
+            part -= l1
+            part += np.abs(part)
             n += settings.l2 + 1e-9
             part *= part
             part /= n
