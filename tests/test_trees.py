@@ -115,6 +115,20 @@ def test_the_default_bins_find_a_step_that_coarse_ones_miss():
     assert np.abs(coarse.predict(x) - y).max() > 0.9
 
 
+def test_no_cuts_are_searched_for_a_constant_label(monkeypatch):
+    def counting(cells, *others):
+        sizes.append(len(cells))
+        return grow(cells, *others)
+
+    (x, y), grow, sizes = sample(1, 100), tree_fitting._grow, []
+    monkeypatch.setattr(tree_fitting, "_grow", counting)
+    constant, _ = fit_trees([x, x], [np.ones(100), y], TreeSettings(n_trees=5))
+    assert sizes == [100] * 5
+    (grown,) = tree_fitting._fit_side_by_side([x], [np.ones(100)], TreeSettings(n_trees=5))
+    rows = [Model(list("abcd"), np.zeros(4), np.ones(4), it).as_row() for it in (constant, grown)]
+    assert pa.table(rows[0]).equals(pa.table(rows[1]))
+
+
 def test_penalized_cuts_are_ranked_without_shrinking_whole_histograms(monkeypatch):
     def of_nodes_only(total, l1):
         assert total.ndim == 1
