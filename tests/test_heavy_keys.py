@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same
+from tests.support import assert_same, days_from, frame, tuples
 from wattspan.operators import skew
 from wattspan.operators.blocks import BLOCK, cut_into_blocks, with_neighbours, with_running_count
+from wattspan.operators.features import FeatureSpec
+from wattspan.operators.training import TrainingSet
 from wattspan.plans import scoring
 from wattspan.queries import features, feed, stored_models, usage
 from wattspan.queries.shared import daily_usage, saved_models
@@ -135,3 +137,22 @@ def test_nothing_that_grows_with_the_fleet_has_to_be_broadcast(
     assert not re.search(
         "Broadcast|Cartesian|SinglePartition", plan_of(query(spark, odd_dir), capsys)
     )
+
+
+def test_the_features_of_trainable_series_are_chosen_without_a_shuffle(spark, as_if_large, capsys):
+    targets = {
+        "good": [1.0] * 6,
+        "negative_in_test": [1.0] * 5 + [-2.0],
+        "negative": [1.0, -1.0] * 3,
+        "infinite": [1.0, float("inf")] * 3,
+        "short": [1.0] * 5,
+        None: [1.0] * 6,
+    }
+    days = days_from("2024-01-01", 6)
+    rows = [(name, *row) for name, values in targets.items() for row in zip(days, values)]
+    series = frame(spark, rows, "model_name string, period date, target double")
+    data = TrainingSet.of(series, FeatureSpec(lags=(1,), frames=(), diffs=()), min_train_rows=4)
+    assert "Exchange" not in plan_of(data.rows, capsys)
+    assert tuples(data.rows.groupBy("model_name").count()) == [("good", 5), ("negative_in_test", 5)]
+    statuses = ["trained"] * 2 + ["bad_target"] * 2 + ["too_short"] * 2
+    assert dict(tuples(data.summary, "model_name", "status")) == dict(zip(targets, statuses))
