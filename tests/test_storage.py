@@ -13,7 +13,7 @@ from wattspan.session import concurrently
 from wattspan.sources.dataset import read_table
 from wattspan.sources.model_store import current_models
 from wattspan.sources.scratch import materialize, scratch_folder, temporary_scratch
-from wattspan.sources.versioned import Versions
+from wattspan.sources.versioned import Versions, set_apart
 
 ROWS = "key int, value string"
 
@@ -90,3 +90,24 @@ def test_the_store_returns_models_unchanged_however_often_saves_come(
     assert tuples(store.broken_saves(), "model_name") == [("shop",), ("twin 1",), ("twin 1",)]
     store.compact()
     assert tuples(store.models()) == tuples(current_models(saves))
+
+
+def test_parts_are_written_while_their_input_is_still_being_read(spark, scratch_dir):
+    def until_files_appear(batches):
+        batch = next(batches)
+        for _ in range(200):
+            yield batch
+            if len(list(scratch_dir.rglob("part=*"))) == 2:
+                return
+        raise AssertionError("the task holds its rows back")
+
+    rows = spark.range(10_000, numPartitions=1).mapInArrow(until_files_appear, "id long")
+    assert list(set_apart(rows, F.col("id") % 2)) == ["0", "1"]
+
+
+def test_many_parts_stay_whole_and_the_session_keeps_its_settings(spark):
+    parts = set_apart(spark.range(90, numPartitions=1), F.col("id") % 30)
+    assert {name: sorted(row.id for row in rows.collect()) for name, rows in parts.items()} == {
+        str(n): [n, n + 30, n + 60] for n in range(30)
+    }
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"

@@ -27,6 +27,8 @@ _WHOLE = "all"
 _REVISION = "_revision"
 _TASK = "_task"
 VERSIONS_KEPT = 2
+# Each open file buffers a row group. A task that meets more parts sorts the rest of its rows.
+_OPEN_FILES_PER_TASK = 24
 
 # Per type of key, the stretch of time whose rows are shuffled together. Neighbouring rows compress
 # to half the size of scattered ones, and a heavy meter is still shared between tasks.
@@ -299,10 +301,23 @@ class VersionedTable:
 def set_apart(rows: DataFrame, part: Column) -> dict[str, DataFrame]:
     """The rows of each value of ``part``, split in one pass so that no part scans the others."""
     staged = VersionedTable(rows.sparkSession, scratch_folder(rows.sparkSession, "parts"), part)
-    staged.replace(rows)
+    with _unsorted_writes(rows.sparkSession):
+        staged.replace(rows)
     return {name: staged.read([name]) for name in staged.partitions()}
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks stream rows to their partitions' files, rather than sort and spill their input."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, max(int(before), _OPEN_FILES_PER_TASK))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _layered_sizes(state: dict, partitions: Collection[str] | None = None) -> dict[str, int]:
     """The partitions that are folded on reading, with the rows delivered to each."""
     facts = state.get("facts", {})
