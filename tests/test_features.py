@@ -102,3 +102,15 @@ def test_scaling_learns_from_training_rows_and_ignores_rounding_noise(spark):
     got = pd.DataFrame(tuples(scaled, *names))
     assert list(got.mean()) == pytest.approx([0, 0], abs=1e-9)
     assert list(got.std(ddof=0)) == pytest.approx([1, 0], abs=1e-9)
+
+
+def test_scalers_are_learnt_without_a_row_per_value_and_skip_nulls(spark, capsys):
+    values = [(1, 5.0, None), (None, 5.0, None), (3, None, None), (3, 5.0, None), (1, 5.0, None)]
+    rows = [(meter, "train", *row) for meter in ("m", None) for row in values]
+    rows += [(meter, "test", 90, 90.0, 90.0) for meter in ("m", "new")]
+    rows = frame(spark, rows, "meter string, split string, a int, b double, c double")
+    scalers = learn_scalers(rows, ["b", "a", "c"])
+    scalers.explain()
+    assert "Generate" not in capsys.readouterr().out
+    expected = [("b", 5, 1), ("a", 2, 1), ("c", None, 1)]
+    assert dict(scalers.collect()) == {"m": expected, None: expected}

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattspan.functions.clock import whole_div
-from wattspan.functions.values import in_order
+from wattspan.operators.model_rows import feature_matrix, one_list
+from wattspan.sources.dataset import MODEL_SCHEMA
 
 TEST_SHARE = 0.2
 N_FOLDS = 3
@@ -56,17 +60,26 @@ def learn_scalers(split_rows: DataFrame, names: Sequence[str], key: str = "meter
     """Per series, ``features``: each one's training mean and divisor, as models store them.
 
     The divisor is the population deviation, or 1 for a feature that never varies in training.
+    Nulls are skipped. A series is no longer than its calendar, so it is taken as one matrix.
     """
-    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in names)))
-    long = split_rows.where(F.col("split") == "train").select(key, values.alias("position", "x"))
-    changes = F.max("x") - F.min("x") > ROUNDING_NOISE * F.abs(F.max("x"))
-    scaler = F.struct(
-        F.get(F.lit(list(names)), "position").alias("feature_name"),
-        F.when(changes, F.avg("x")).otherwise(F.min("x")).alias("center"),
-        F.when(changes, F.stddev_pop("x")).otherwise(1.0).alias("spread"),
-    )
-    features = long.groupBy(key, "position").agg(scaler.alias("scaler"))
-    return features.groupBy(key).agg(in_order("position", "scaler").alias("features"))
+
+    def learn(series: pa.Table) -> pa.Table:
+        x = feature_matrix(series, names)
+        known = np.column_stack([series[name].is_valid().to_numpy() for name in names])
+        low, high = np.fmin.reduce(x), x.max(axis=0, where=known, initial=-np.inf)
+        changes = high - low > ROUNDING_NOISE * np.abs(high)
+        center = np.where(changes, x.mean(axis=0, where=known), low)
+        scalers = {
+            "feature_name": list(names),
+            "center": pa.array(center, mask=~known.any(axis=0)),
+            "spread": np.where(changes, x.std(axis=0, where=known), 1.0),
+        }
+        return pa.table({key: series[key][:1], "features": one_list(scalers)})
+
+    values = (F.col(name).cast("double") for name in names)
+    training = split_rows.where(F.col("split") == "train").select(key, *values)
+    features = StructType.fromDDL(MODEL_SCHEMA)["features"]
+    return training.groupBy(key).applyInArrow(learn, StructType([training.schema[key], features]))
 
 
 def apply_scalers(

@@ -148,7 +148,7 @@ def scale_features(
     test_share: float = TEST_SHARE,
 ) -> DataFrame:
     """Standardize the feature table by training statistics, which are stored in ``scalers``."""
-    rows = chronological_split(feature_table(usage.dense("target"), spec), test_share)
+    rows = chronological_split(feature_table(usage.stored().dense("target"), spec), test_share)
     scalers = out.write("scalers", learn_scalers(rows, spec.names))
     rows = rows.select("meter", "day", "split", "target", *spec.names)
     return apply_scalers(rows, scalers, spec.names)
