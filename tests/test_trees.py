@@ -1,5 +1,7 @@
 """The tree fitting step, against a plain recursive learner that tries every threshold."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -139,3 +141,14 @@ def test_penalized_cuts_are_ranked_without_shrinking_whole_histograms(monkeypatc
     settings = TreeSettings(n_trees=6, learning_rate=0.4, min_leaf_rows=15, l1=2.0, l2=0.5)
     (trees,) = fit_trees([x], [y], settings)
     assert trees.predict(x) == pytest.approx(exhaustive_boosting(x, y, settings))
+
+
+def test_scoring_many_rows_takes_little_memory():
+    x = np.random.default_rng(0).normal(size=(20_000, 3))
+    (model,) = fit_trees([x[:200]], [x[:200].sum(axis=1)], TreeSettings(n_trees=100))
+    tracemalloc.start()
+    scores = model.predict(x)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 << 20
+    assert scores[::97].tolist() == [model.predict(row[None])[0] for row in x[::97]]
